@@ -144,7 +144,7 @@ def approx_split_points(df: DataFrame, columns: Sequence[str], sketch_eps: float
     row = df.agg(
         *[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(c) for c in columns]
     ).first()
-    return {c: list(row[c] or []) for c in columns}
+    return {c: sorted(set(row[c] or [])) for c in columns}
 
 
 def bin_by_cuts(column: Column | str, cuts: Sequence[float]) -> Column:
