@@ -9,6 +9,7 @@ driver: each optimisation step is one distributed aggregate of the gradient
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -25,8 +26,16 @@ class LinearModel:
 
     weights: dict[str, float] = field(default_factory=dict)
     intercept: float = 0.0
+    # Exact decimal arithmetic for short decimal weights over integer features, so that
+    # inputs with mathematically equal logits get equal scores (ties stay ties).
+    exact: bool = False
 
     def logit(self) -> Column:
+        if self.exact:
+            out = F.lit(Decimal(repr(float(self.intercept))))
+            for name, w in self.weights.items():
+                out = out + F.lit(Decimal(repr(float(w)))) * F.col(name).cast("decimal(20,0)")
+            return out.cast("double")
         out = F.lit(float(self.intercept))
         for name, w in self.weights.items():
             out = out + F.lit(float(w)) * F.col(name).cast("double")

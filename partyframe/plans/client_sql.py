@@ -57,7 +57,7 @@ PROFILES_UPSERT_LATEST_SQL = f"WITH {CURRENT_PROFILES_CTE} SELECT * FROM cur_pro
 
 CURRENT_VALID_CONTACTS_SQL = f"WITH {CURRENT_CONTACTS_CTE} SELECT * FROM cur_con"
 
-CLEANED_CLIENT_FEATURES_SQL = f"""WITH {ALIGNED_CTE},
+CLEANED_CTE = f"""{ALIGNED_CTE},
 enc AS (
   SELECT uid, age, job, marital,
          CASE education WHEN 'primary' THEN 1 WHEN 'secondary' THEN 2 WHEN 'tertiary' THEN 3 END AS education,
@@ -72,11 +72,14 @@ modes AS (
   SELECT (SELECT education FROM enc WHERE education IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS m_edu,
          (SELECT credit_default FROM enc WHERE credit_default IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS m_def,
          (SELECT housing FROM enc WHERE housing IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS m_hou,
-         (SELECT loan FROM enc WHERE loan IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS m_loan)
+         (SELECT loan FROM enc WHERE loan IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS m_loan),
+cleaned AS (
 SELECT uid, age, job, marital, coalesce(education, m_edu) AS education, coalesce(credit_default, m_def) AS credit_default,
        balance, coalesce(housing, m_hou) AS housing, coalesce(loan, m_loan) AS loan, contact, day, month, duration,
        campaign, pdays, previous, poutcome, y
-FROM enc, modes"""
+FROM enc, modes)"""
+
+CLEANED_CLIENT_FEATURES_SQL = f"WITH {CLEANED_CTE} SELECT * FROM cleaned"
 
 WOE_JOB_SQL = f"""WITH {ALIGNED_CTE},
 g AS (SELECT job, count(*) AS rows, sum(y) AS positives, count(*) - sum(y) AS negatives FROM aligned GROUP BY job),
