@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partyframe.operators.features import approx_split_points, bin_by_cuts
+from partyframe.session import checkpoint_root
 
 
 @dataclass
@@ -77,6 +78,17 @@ class BoostedTrees:
             return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin(0)))
         return softmax_columns([self.margin(k) for k in range(self.params.num_class)])
 
+    def scored(self, df: DataFrame, keep: Sequence[str], out: str = "prob") -> DataFrame:
+        """``keep`` plus the class probabilities (an array for several classes), margins computed once per row."""
+        binned = self.with_bins(df, keep)
+        margins = binned.select(*keep, F.array(*[self.margin(k) for k in range(self.params.num_class)]).alias("__m"))
+        if self.params.num_class == 1:
+            return margins.select(*keep, (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("__m")[0]))).alias(out))
+        peak = F.array_max("__m")
+        exps = F.transform("__m", lambda v: F.exp(v - peak))
+        total = F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x)
+        return margins.select(*keep, F.transform(exps, lambda e: e / total).alias(out))
+
 
 def softmax_columns(margins: list[Column]) -> Column:
     peak = F.greatest(*margins)
@@ -166,8 +178,26 @@ def best_split(hist: dict, n_features: int, n_bins: int, p: BoostParams, eps: fl
     return best, total_g, total_h
 
 
+def _node_update(node_col: str, splits: dict[int, tuple[int, int]]) -> Column:
+    """Move rows at split nodes to their children (left when bin <= split bin); other rows stay."""
+    out = F.col(node_col)
+    expr = None
+    for node, (f, b) in sorted(splits.items()):
+        child = F.when(F.col(f"__b{f}") <= F.lit(b), F.lit(2 * node + 1)).otherwise(F.lit(2 * node + 2))
+        cond = F.col(node_col) == F.lit(node)
+        expr = F.when(cond, child) if expr is None else expr.when(cond, child)
+    return out if expr is None else expr.otherwise(out)
+
+
 def fit_boosted_trees(df: DataFrame, features: Sequence[str], label: str, params: BoostParams) -> BoostedTrees:
-    """Fit boosted trees; ``label`` is 0/1 for one class, or 0..K-1 with ``params.num_class = K``."""
+    """Fit boosted trees; ``label`` is 0/1 for one class, or 0..K-1 with ``params.num_class = K``.
+
+    Every row carries its margins (one per class) and, while a tree grows,
+    its current node per class. A level is one histogram aggregate plus one
+    projection that moves rows at the new splits to their children, so the
+    expressions stay as small as one level's splits. Each round ends by adding
+    the leaf values to the margins and checkpointing, which cuts the lineage.
+    """
     # Fine base bins from one global sketch; with sketch_eps each node then proposes about 1 / eps
     # candidates from its own hessian-weighted quantiles (the local proposal), while max_bin fixes the bins.
     if params.max_bin is not None:
@@ -178,31 +208,50 @@ def fit_boosted_trees(df: DataFrame, features: Sequence[str], label: str, params
         local_eps = params.sketch_eps
     model = BoostedTrees(list(features), cuts, params)
     n_bins = 2 + max((len(v) for v in cuts.values()), default=0)
-    binned = model.with_bins(df, [F.col(label).cast("int").alias("__y")]).persist(StorageLevel.MEMORY_AND_DISK)
     K = params.num_class
     classes = list(range(K))
-    pairs = F.array(*[F.struct(F.lit(i).alias("f"), F.col(f"__b{i}").alias("b")) for i in range(len(features))])
+    checkpoint_root(df.sparkSession)
+    bins = [f"__b{i}" for i in range(len(features))]
+    table = model.with_bins(df, [F.col(label).cast("int").alias("__y")]).withColumn(
+        "__m", F.array(*[F.lit(model.base_margin()) for _ in classes])
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = F.array(*[F.struct(F.lit(i).alias("f"), F.col(b).alias("b")) for i, b in enumerate(bins)])
     for _ in range(params.rounds):
-        # Gradients from the current margins, one pair per class.
+        # Gradients and hessians from the margins, materialised once per round.
         if K == 1:
-            p = model.predict_proba()
-            g_cols = [p - F.col("__y").cast("double")]
-            h_cols = [p * (F.lit(1.0) - p)]
+            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("__m")[0]))
+            probs = F.array(p)
         else:
-            probs = model.predict_proba()
-            g_cols = [probs[k] - (F.col("__y") == k).cast("double") for k in classes]
-            h_cols = [F.lit(2.0) * probs[k] * (F.lit(1.0) - probs[k]) for k in classes]
+            peak = F.array_max("__m")
+            exps = F.transform("__m", lambda v: F.exp(v - peak))
+            probs = F.transform(exps, lambda e: e / F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x))
+        staged = table.withColumn("__p", probs)
+        grads = {}
+        for k in classes:
+            pk = F.col("__p")[k]
+            yk = F.col("__y").cast("double") if K == 1 else (F.col("__y") == k).cast("double")
+            grads[f"__g{k}"] = pk - yk
+            grads[f"__h{k}"] = pk * (F.lit(1.0) - pk) * (F.lit(1.0) if K == 1 else F.lit(2.0))
+            grads[f"__n{k}"] = F.lit(0)
+        level = staged.select("__y", "__m", *bins, *[v.alias(n) for n, v in grads.items()]).persist(StorageLevel.MEMORY_AND_DISK)
         trees: list[dict] = [dict() for _ in classes]
         for depth in range(params.max_depth + 1):
-            frontier = [F.struct(F.lit(k).alias("k"), frontier_node(trees[k]).alias("node"), g_cols[k].alias("g"), h_cols[k].alias("h")) for k in classes]
-            rows = binned.select(F.inline(F.array(*frontier)), pairs.alias("__pairs")).select("k", "node", "g", "h", F.inline("__pairs"))
             open_nodes = {(k, n) for k in classes for n in _open_nodes(trees[k], depth)}
             if not open_nodes:
                 break
+            frontier = F.array(*[
+                F.struct(F.lit(k).alias("k"), F.col(f"__n{k}").alias("node"), F.col(f"__g{k}").alias("g"), F.col(f"__h{k}").alias("h"))
+                for k in classes
+            ])
+            open_codes = [k * (1 << 20) + n for k, n in open_nodes]
+            rows = level.select(F.inline(frontier), pairs.alias("__pairs")).filter(
+                (F.col("k") * F.lit(1 << 20) + F.col("node")).isin(open_codes)
+            ).select("k", "node", "g", "h", F.inline("__pairs"))
             hist_rows = rows.groupBy("k", "node", "f", "b").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).collect()
             hists: dict = {}
             for r in hist_rows:
                 hists.setdefault((r["k"], r["node"]), {})[(r["f"], r["b"])] = (r["g"], r["h"])
+            new_splits: dict[int, dict[int, tuple[int, int]]] = {k: {} for k in classes}
             for (k, node) in sorted(open_nodes):
                 hist = hists.get((k, node))
                 if not hist:
@@ -213,11 +262,26 @@ def fit_boosted_trees(df: DataFrame, features: Sequence[str], label: str, params
                     trees[k][node] = ("leaf", -params.eta * _soft(g, params.alpha) / (h + params.reg_lambda))
                 else:
                     trees[k][node] = ("split", split[1], split[2])
+                    new_splits[k][node] = (split[1], split[2])
+            if any(new_splits.values()):
+                moved = level.withColumns({f"__n{k}": _node_update(f"__n{k}", new_splits[k]) for k in classes if new_splits[k]})
+                moved = moved.persist(StorageLevel.MEMORY_AND_DISK)
+                level.unpersist()
+                level = moved
         for k in classes:
             for node in list(_open_nodes(trees[k], params.max_depth + 1)):
                 trees[k][node] = ("leaf", 0.0)
         model.trees.append(trees)
-    binned.unpersist()
+        leaf_maps = []
+        for k in classes:
+            leaves = {n: v[1] for n, v in trees[k].items() if v[0] == "leaf"}
+            lookup = F.create_map(*[x for n, v in sorted(leaves.items()) for x in (F.lit(n), F.lit(float(v)))])
+            leaf_maps.append(F.col("__m")[k] + F.coalesce(F.element_at(lookup, F.col(f"__n{k}")), F.lit(0.0)))
+        updated = level.select("__y", *bins, F.array(*leaf_maps).alias("__m")).checkpoint(eager=True)
+        level.unpersist()
+        table.unpersist()
+        table = updated
+    table.unpersist()
     return model
 
 

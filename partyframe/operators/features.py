@@ -29,6 +29,20 @@ def fit_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list
     return sorted(r[0] for r in rows)
 
 
+def fit_levels_many(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list]:
+    """Distinct non-null values of several columns in one job (unpivoted, deduplicated map-side), ascending."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])
+    distinct = df.select(F.inline(pairs)).filter(F.col("v").isNotNull()).distinct()
+    counts = {r["c"]: r["count"] for r in distinct.groupBy("c").count().collect()}
+    too_many = sorted(c for c, n in counts.items() if n > max_levels)
+    if too_many:
+        raise ValueError(f"{too_many} have more than {max_levels} categories")
+    out: dict[str, list] = {c: [] for c in columns}
+    for r in distinct.collect():
+        out[r["c"]].append(r["v"])
+    return {c: sorted(v) for c, v in out.items()}
+
+
 def label_codes(column: Column | str, levels: Sequence) -> Column:
     """0-based position of the value among the fitted levels; null (or unseen) gives null."""
     col = F.col(column) if isinstance(column, str) else column

@@ -7,15 +7,23 @@ tree reduce), and only parameter-sized results come back to the driver.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyframe.functions.hashing import seeded_uniform
-from partyframe.models.linear import gradient_descent
-from partyframe.plans.clients import SPLIT_SEED, TRAIN_SHARE
-from partyframe.plans.lab_jobs import complete_panels
-from partyframe.sources.tables import LAB_FEATURES
+from partyframe.models import networks as nets
+from partyframe.functions.vectors import argmax
+from partyframe.models.boosting import BoostParams, fit_boosted_trees
+from partyframe.models.linear import LinearModel, gradient_descent
+from partyframe.models.local_sgd import fit_by_averaging, matrix, shard_rows
+from partyframe.operators import features as fe
+from partyframe.sources.party_readers import read_mixed
+from partyframe.plans.clients import SPLIT_SEED, TRAIN_SHARE, read_aligned
+from partyframe.plans.lab_jobs import complete_panels, mixed_blocks
+from partyframe.sources.tables import EXAM_FINDINGS, LAB_FEATURES, read_table
 
 GD_EPOCHS = 10
 GD_RATE = 0.01
@@ -51,3 +59,198 @@ def training_history(spark: SparkSession, base_dir: str) -> DataFrame:
         [(h["epoch"], h["loss"], h["val_loss"], h["val_accuracy"]) for h in history],
         "epoch int, train_loss double, val_loss double, val_accuracy double",
     )
+
+
+# ---- shared helpers for the network fits ---------------------------------------------------------
+
+NET_SEED = 1234
+
+
+def score_partitions(df: DataFrame, keep: list[str], params: dict, scorer, schema: str) -> DataFrame:
+    """Apply ``scorer(params, pandas rows) -> pandas DataFrame`` to every Arrow batch with the parameters broadcast."""
+    blob = spark_broadcast(df, params)
+
+    def run(batches):
+        p = blob.value
+        for b in batches:
+            if len(b):
+                yield scorer(p, b)
+
+    return df.select(*keep).mapInPandas(run, schema)
+
+
+def spark_broadcast(df: DataFrame, params: dict):
+    return df.sparkSession.sparkContext.broadcast(params)
+
+
+def _batches(n: int, size: int):
+    for start in range(0, n, size):
+        yield slice(start, min(n, start + size))
+
+
+# ---- dense ReLU network on the lab panel --------------------------------------------------------
+
+MLP_WIDTHS = [30, 15, 8, 1]
+MLP_RATE = 0.01
+MLP_BATCH = 10
+MLP_EPOCHS = 10
+
+
+def _split_panels(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Complete distinct panels standardised on training samples; (train, test, feature columns)."""
+    panels = complete_panels(spark, base_dir).withColumn("u", seeded_uniform("sample_id", SPLIT_SEED))
+    train = panels.filter(F.col("u") < F.lit(TRAIN_SHARE))
+    scaler = fe.fit_standard(train, LAB_FEATURES)
+    scaled = panels.select("sample_id", "u", F.col("label").cast("double").alias("label"),
+                           *[F.coalesce(scaler.column(c), F.lit(0.0)).alias(c) for c in LAB_FEATURES])
+    return scaled.filter(F.col("u") < F.lit(TRAIN_SHARE)), scaled.filter(F.col("u") >= F.lit(TRAIN_SHARE)), LAB_FEATURES
+
+
+def _mlp_epoch(params, rows, epoch):
+    x = matrix(rows, LAB_FEATURES)
+    y = rows["label"].to_numpy(dtype=np.float64)
+    for sl in _batches(len(rows), MLP_BATCH):
+        out, cache = nets.dense_forward(params, "mlp.", x[sl])
+        grad_out = (out[:, 0] - y[sl])[:, None] / (sl.stop - sl.start)
+        grads: dict = {}
+        nets.dense_backward(params, "mlp.", cache, grad_out, grads)
+        nets.sgd_step(params, grads, MLP_RATE)
+    return params
+
+
+def mlp_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dense ReLU network 30-15-8-1 with half squared error, plain SGD in batches of 10; test samples' scores."""
+    train, test, _ = _split_panels(spark, base_dir)
+    sharded = shard_rows(train, "sample_id")
+    params = nets.init_dense(np.random.default_rng(NET_SEED), MLP_WIDTHS, "mlp.")
+    params = fit_by_averaging(sharded, params, _mlp_epoch, MLP_EPOCHS)
+    sharded.unpersist()
+
+    def scorer(p, rows):
+        out, _ = nets.dense_forward(p, "mlp.", matrix(rows, LAB_FEATURES))
+        return pd.DataFrame({"sample_id": rows["sample_id"], "score": out[:, 0]})
+
+    return score_partitions(test, ["sample_id", *LAB_FEATURES], params, scorer, "sample_id long, score double")
+
+
+# ---- logistic regression over the mixed (row blocks x column parties) lab panel -----------------
+
+MIXED_EPOCHS = 3
+MIXED_BATCH = 64
+MIXED_RATE = 0.1
+
+
+def _logistic_epoch(params, rows, epoch):
+    x = matrix(rows, LAB_FEATURES)
+    y = rows["label"].to_numpy(dtype=np.float64)
+    for sl in _batches(len(rows), MIXED_BATCH):
+        p = nets.sigmoid(x[sl] @ params["w"] + params["b"][0])
+        r = (p - y[sl]) / (sl.stop - sl.start)
+        params["w"] = params["w"] - MIXED_RATE * (x[sl].T @ r)
+        params["b"] = params["b"] - MIXED_RATE * np.array([r.sum()])
+    return params
+
+
+def mixed_frame_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logistic SGD on the lab panel held as 3 row blocks x 3 column parties; block models averaged by rows each epoch.
+
+    The blocks are assembled into one keyed table (one join per block), each
+    block trains locally on its own rows, and the block models are averaged
+    weighted by row count. Test samples get score and pred = score > 0.5.
+    """
+    panels = complete_panels(spark, base_dir)
+    table = read_mixed(mixed_blocks(spark, base_dir, panels), "sample_id").withColumn("u", seeded_uniform("sample_id", SPLIT_SEED))
+    train = table.filter(F.col("u") < F.lit(TRAIN_SHARE))
+    scaler = fe.fit_standard(train, LAB_FEATURES)
+    scaled = table.select("sample_id", "block", "u", F.col("label").cast("double").alias("label"),
+                          *[F.coalesce(scaler.column(c), F.lit(0.0)).alias(c) for c in LAB_FEATURES])
+    sharded = shard_rows(scaled.filter(F.col("u") < F.lit(TRAIN_SHARE)), "sample_id", group="block")
+    params = {"w": np.zeros(len(LAB_FEATURES)), "b": np.zeros(1)}
+    params = fit_by_averaging(sharded, params, _logistic_epoch, MIXED_EPOCHS)
+    sharded.unpersist()
+    model = LinearModel(dict(zip(LAB_FEATURES, params["w"].tolist())), float(params["b"][0]))
+    test = scaled.filter(F.col("u") >= F.lit(TRAIN_SHARE))
+    scored = test.select("sample_id", model.score().alias("score"))
+    return scored.select("sample_id", "score", (F.col("score") > 0.5).cast("int").alias("pred"))
+
+
+# ---- softmax boosted trees on clinic exams ------------------------------------------------------
+
+EXAM_BOOST = BoostParams(
+    rounds=6, max_depth=4, eta=0.3, reg_lambda=0.1, alpha=0.0, gamma=0.0, min_child_weight=1.0, max_bin=10, num_class=6
+)
+
+
+def boost_multiclass(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Softmax boosted trees (6 rounds, depth 4, 10 bins) over both clinics' exams; test exams' predicted diagnosis."""
+    exams = read_table(spark, base_dir, "skin_exams").dropDuplicates(["exam_id"])
+    features = [*EXAM_FINDINGS, "age"]
+    filled = exams.select(
+        "exam_id",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in features],
+        (F.col("diagnosis") - 1).cast("int").alias("cls"),
+        seeded_uniform("exam_id", SPLIT_SEED).alias("u"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    train = filled.filter(F.col("u") < F.lit(TRAIN_SHARE))
+    model = fit_boosted_trees(train, features, "cls", EXAM_BOOST)
+    probs = model.scored(filled.filter(F.col("u") >= F.lit(TRAIN_SHARE)), ["exam_id"], out="p")
+    filled.unpersist()
+    return probs.select("exam_id", (argmax(F.col("p")) + 1).cast("int").alias("pred"))
+
+
+# ---- split network over the two bank parties ------------------------------------------------------
+
+ALICE_COLUMNS = ["age", "job", "marital", "education", "credit_default", "balance", "housing", "loan"]
+BOB_COLUMNS = ["contact", "day", "month", "duration", "campaign", "pdays", "previous", "poutcome"]
+CLIENT_CATEGORIES = ["job", "marital", "education", "credit_default", "housing", "loan", "contact", "month", "poutcome"]
+TOWER_WIDTHS = [100, 64]
+HEAD_WIDTHS = [64, 1]
+SPLIT_NET_RATE = 0.001
+SPLIT_NET_BATCH = 128
+SPLIT_NET_EPOCHS = 10
+TOWERS = ["alice.", "bob."]
+
+
+def _split_net_epoch(params, rows, epoch):
+    parts = [matrix(rows, ALICE_COLUMNS), matrix(rows, BOB_COLUMNS)]
+    y = rows["y"].to_numpy(dtype=np.float64)
+    for sl in _batches(len(rows), SPLIT_NET_BATCH):
+        logit, cache = nets.towers_forward(params, [p[sl] for p in parts], TOWERS)
+        grad = (nets.sigmoid(logit) - y[sl]) / (sl.stop - sl.start)
+        grads = nets.towers_backward(params, TOWERS, cache, grad)
+        nets.adam_step(params, grads, SPLIT_NET_RATE)
+    return params
+
+
+def split_network_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two towers (alice's profile columns, bob's contact columns; dense 100, 64) fused by a dense 64 head.
+
+    Categories are label-encoded and every column min-max scaled with levels
+    and ranges fitted on training clients; Adam on binary cross-entropy in
+    batches of 128 for 10 epochs. Returns test clients' probabilities.
+    """
+    aligned = read_aligned(spark, base_dir).withColumn("u", seeded_uniform("uid", SPLIT_SEED))
+    train = aligned.filter(F.col("u") < F.lit(TRAIN_SHARE))
+    levels = fe.fit_levels_many(train, CLIENT_CATEGORIES)
+    coded = aligned.withColumns({c: fe.label_codes(c, levels[c]) for c in CLIENT_CATEGORIES})
+    columns = [*ALICE_COLUMNS, *BOB_COLUMNS]
+    scaler = fe.fit_minmax(coded.filter(F.col("u") < F.lit(TRAIN_SHARE)), columns)
+    scaled = coded.select("uid", "u", F.col("y").cast("double").alias("y"),
+                          *[F.coalesce(scaler.column(c), F.lit(0.0)).alias(c) for c in columns])
+    sharded = shard_rows(scaled.filter(F.col("u") < F.lit(TRAIN_SHARE)), "uid")
+    rng = np.random.default_rng(NET_SEED)
+    params = {
+        **nets.init_dense(rng, [len(ALICE_COLUMNS), *TOWER_WIDTHS], "alice."),
+        **nets.init_dense(rng, [len(BOB_COLUMNS), *TOWER_WIDTHS], "bob."),
+        **nets.init_dense(rng, [2 * TOWER_WIDTHS[-1], *HEAD_WIDTHS], "head."),
+    }
+    params = fit_by_averaging(sharded, params, _split_net_epoch, SPLIT_NET_EPOCHS)
+    sharded.unpersist()
+    weights = {k: v for k, v in params.items() if not k.startswith("opt.")}
+
+    def scorer(p, rows):
+        logit, _ = nets.towers_forward(p, [matrix(rows, ALICE_COLUMNS), matrix(rows, BOB_COLUMNS)], TOWERS)
+        return pd.DataFrame({"uid": rows["uid"], "prob": nets.sigmoid(logit)})
+
+    test = scaled.filter(F.col("u") >= F.lit(TRAIN_SHARE))
+    return score_partitions(test, ["uid", *columns], weights, scorer, "uid long, prob double")
