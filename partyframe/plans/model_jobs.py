@@ -20,8 +20,12 @@ from partyframe.models.boosting import BoostParams, fit_boosted_trees
 from partyframe.models.linear import LinearModel, gradient_descent
 from partyframe.models.local_sgd import fit_by_averaging, matrix, shard_rows
 from partyframe.operators import features as fe
+from partyframe.operators import graph_attention as ga
+from partyframe.sources.graph import clean_edges
 from partyframe.sources.party_readers import read_mixed
 from partyframe.plans.clients import SPLIT_SEED, TRAIN_SHARE, read_aligned
+from partyframe.operators.ordering import global_positions
+from partyframe.plans.image_jobs import complete_images
 from partyframe.plans.lab_jobs import complete_panels, mixed_blocks
 from partyframe.sources.tables import EXAM_FINDINGS, LAB_FEATURES, read_table
 
@@ -254,3 +258,165 @@ def split_network_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
     test = scaled.filter(F.col("u") >= F.lit(TRAIN_SHARE))
     return score_partitions(test, ["uid", *columns], weights, scorer, "uid long, prob double")
+
+
+# ---- convolutional digit classifier trained by federated averaging --------------------------------
+
+DIGIT_SIDE = 28
+CONV_FILTERS = 3
+CONV_KERNEL = 3
+CONV_POOL = 3
+DIGIT_CLASSES = 10
+DIGIT_RATE = 0.01
+DIGIT_BATCH = 32
+DIGIT_EPOCHS = 20
+DIGIT_TRAIN_SHARE = 0.7
+POOLED = ((DIGIT_SIDE - CONV_KERNEL + 1) // CONV_POOL) ** 2 * CONV_FILTERS
+
+
+def _pixels(rows: pd.DataFrame) -> np.ndarray:
+    flat = np.frombuffer(b"".join(bytes(p) for p in rows["pixels"]), dtype=np.uint8)
+    return flat.reshape(len(rows), DIGIT_SIDE, DIGIT_SIDE).astype(np.float64) / 255.0
+
+
+def _digit_epoch(params, rows, epoch):
+    x = _pixels(rows)
+    y = rows["label"].to_numpy(dtype=np.int64)
+    for sl in _batches(len(rows), DIGIT_BATCH):
+        probs, cache = nets.conv_forward(params, x[sl], CONV_KERNEL, CONV_POOL)
+        grad = probs.copy()
+        grad[np.arange(len(grad)), y[sl]] -= 1.0
+        grads = nets.conv_backward(params, cache, grad / len(grad), CONV_POOL)
+        nets.adam_step(params, grads, DIGIT_RATE)
+    return params
+
+
+def labelled_digit_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct complete labelled images with ``split``: per party, the first 70% by image_id train."""
+    images = complete_images(spark, base_dir).filter(F.col("label").isNotNull()).select("image_id", "party", "pixels", "label")
+    sizes = {r["party"]: r["count"] for r in images.groupBy("party").count().collect()}
+    positioned = global_positions(images, ["image_id"], partition_by=["party"])
+    cutoff = F.element_at(F.create_map(*[x for p, n in sizes.items() for x in (F.lit(p), F.lit(int(DIGIT_TRAIN_SHARE * n)))]), F.col("party"))
+    return positioned.withColumn("split", F.when(F.col("position") < cutoff, "train").otherwise("test")).drop("position")
+
+
+def fit_digit_classifier(spark: SparkSession, base_dir: str) -> tuple[dict, DataFrame]:
+    """Train the classifier locally per party; after every local epoch average weights by training rows."""
+    labelled = labelled_digit_split(spark, base_dir)
+    sharded = shard_rows(labelled.filter(F.col("split") == "train"), "image_id", group="party")
+    params = nets.init_conv(np.random.default_rng(NET_SEED), CONV_FILTERS, CONV_KERNEL, POOLED, DIGIT_CLASSES)
+    params = fit_by_averaging(sharded, params, _digit_epoch, DIGIT_EPOCHS)
+    sharded.unpersist()
+    return {k: v for k, v in params.items() if not k.startswith("opt.")}, labelled
+
+
+def _digit_scores(p, rows):
+    probs, _ = nets.conv_forward(p, _pixels(rows), CONV_KERNEL, CONV_POOL)
+    return pd.DataFrame({"image_id": rows["image_id"], "scores": list(probs), "pred": probs.argmax(axis=1).astype("int32")})
+
+
+def federated_average_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each party's test images (the last 30% by image_id) with the averaged model's predicted digit."""
+    params, labelled = fit_digit_classifier(spark, base_dir)
+    test = labelled.filter(F.col("split") == "test")
+    scored = score_partitions(test, ["image_id", "pixels"], params, _digit_scores, "image_id long, scores array<double>, pred int")
+    return scored.select("image_id", "pred")
+
+
+def image_classifier_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct complete image scored in Arrow batches: ten class probabilities and the top class."""
+    params, _ = fit_digit_classifier(spark, base_dir)
+    images = complete_images(spark, base_dir)
+    return score_partitions(images, ["image_id", "pixels"], params, _digit_scores, "image_id long, scores array<double>, pred int")
+
+
+# ---- graph attention over the citation graph ----------------------------------------------------
+
+VOCAB_SIZE = 1433
+PARTY_VOCAB = {"alice": range(0, 716), "bob": range(716, VOCAB_SIZE)}
+ATTENTION_HEADS = 4
+ATTENTION_WIDTH = 8
+GRAPH_SEED = 1234
+
+
+def graph_attention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each paper's 4-head attention-weighted sum of its cited papers' projected word features (itself included).
+
+    Edges are the distinct citations between known papers, self-loops
+    removed and one self-loop per paper added, so a paper citing nothing
+    attends to itself. ``attended`` holds the heads one after another.
+    """
+    nodes = read_table(spark, base_dir, "paper_nodes")
+    edges = clean_edges(nodes, read_table(spark, base_dir, "paper_citations"), symmetric=False)
+    weights = ga.attention_weights(range(VOCAB_SIZE), ATTENTION_HEADS, ATTENTION_WIDTH, GRAPH_SEED)
+    projected = ga.project_nodes(nodes, "word_ids", weights, ATTENTION_HEADS, ATTENTION_WIDTH)
+    return ga.attend(projected, edges, ATTENTION_HEADS, ATTENTION_WIDTH)
+
+
+GNN_WIDTH = 16
+GNN_HIDDEN = [64, 32]
+GNN_CLASSES = 7
+GNN_RATE = 0.001
+GNN_L2 = 0.1
+GNN_BATCH = 32
+GNN_EPOCHS = 10
+
+
+def _gnn_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
+    """Per paper: each party's attention output over its own vocabulary range, side by side, with label and split."""
+    nodes = read_table(spark, base_dir, "paper_nodes")
+    edges = clean_edges(nodes, read_table(spark, base_dir, "paper_citations"), symmetric=True)
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    table = nodes.select("node_id", "label", "split")
+    columns = []
+    for i, (party, vocab) in enumerate(PARTY_VOCAB.items()):
+        weights = ga.attention_weights(vocab, ATTENTION_HEADS, GNN_WIDTH, GRAPH_SEED + i)
+        projected = ga.project_nodes(nodes, "word_ids", weights, ATTENTION_HEADS, GNN_WIDTH)
+        out = ga.attend(projected, edges, ATTENTION_HEADS, GNN_WIDTH)
+        names = [f"{party}_{k}" for k in range(ATTENTION_HEADS * GNN_WIDTH)]
+        table = table.join(out.select("node_id", *[F.col("attended")[k].alias(n) for k, n in enumerate(names)]), "node_id", "left")
+        columns += names
+    return table.fillna(0.0, subset=columns), columns
+
+
+def _gnn_epoch_factory(columns: list[str], n_train: int):
+    def epoch_fn(params, rows, epoch):
+        x = matrix(rows, columns)
+        y = rows["label"].to_numpy(dtype=np.int64)
+        for sl in _batches(len(rows), GNN_BATCH):
+            logits, cache = nets.dense_forward(params, "gnn.", x[sl])
+            grad = nets.softmax_rows(logits)
+            grad[np.arange(len(grad)), y[sl]] -= 1.0
+            grads: dict = {}
+            nets.dense_backward(params, "gnn.", cache, grad / len(grad), grads)
+            for k in grads:
+                if ".W" in k:
+                    grads[k] = grads[k] + (GNN_L2 / n_train) * params[k]
+            nets.adam_step(params, grads, GNN_RATE)
+        return params
+    return epoch_fn
+
+
+def graph_node_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two-party graph attention features into three dense layers with softmax over 7 topics; test papers' topics.
+
+    Each party attends over its own vocabulary range of the symmetric citation
+    graph (4 heads); the attention projections are fixed seeded weights and the
+    dense layers are trained with Adam on the train-mask papers.
+    """
+    table, columns = _gnn_features(spark, base_dir)
+    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    train = table.filter(F.col("split") == "train")
+    sharded = shard_rows(train, "node_id")
+    n_train = max(1, sharded.count())
+    params = nets.init_dense(np.random.default_rng(NET_SEED), [len(columns), *GNN_HIDDEN, GNN_CLASSES], "gnn.")
+    params = fit_by_averaging(sharded, params, _gnn_epoch_factory(columns, n_train), GNN_EPOCHS)
+    sharded.unpersist()
+    weights = {k: v for k, v in params.items() if not k.startswith("opt.")}
+
+    def scorer(p, rows):
+        logits, _ = nets.dense_forward(p, "gnn.", matrix(rows, columns))
+        return pd.DataFrame({"node_id": rows["node_id"], "pred": logits.argmax(axis=1).astype("int32")})
+
+    test = table.filter(F.col("split") == "test")
+    return score_partitions(test, ["node_id", *columns], weights, scorer, "node_id long, pred int")
