@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from partyframe.models.linear import LinearModel
 
 
-def fit_l2_logistic(df: DataFrame, features: Sequence[str], label: str, l2: float, max_iter: int = 200, tol: float = 1e-10) -> LinearModel:
+def fit_l2_logistic(df: DataFrame, features: Sequence[str], label: str, l2: float, max_iter: int = 100, tol: float = 1e-6) -> LinearModel:
     assembled = VectorAssembler(inputCols=list(features), outputCol="__x", handleInvalid="error").transform(
         df.select(*features, label)
     )

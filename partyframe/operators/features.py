@@ -37,9 +37,11 @@ def fit_levels_many(df: DataFrame, columns: Sequence[str], max_levels: int = MAX
     too_many = sorted(c for c, n in counts.items() if n > max_levels)
     if too_many:
         raise ValueError(f"{too_many} have more than {max_levels} categories")
+    types = dict(df.dtypes)
+    convert = {c: int if types[c] in ("tinyint", "smallint", "int", "bigint") else float if types[c] in ("float", "double") else str for c in columns}
     out: dict[str, list] = {c: [] for c in columns}
     for r in distinct.collect():
-        out[r["c"]].append(r["v"])
+        out[r["c"]].append(convert[r["c"]](r["v"]))
     return {c: sorted(v) for c, v in out.items()}
 
 

@@ -46,9 +46,9 @@ def risk_features(aligned: DataFrame) -> RiskFeatures:
     cleaned = cleaned.withColumn("split", F.when(F.col("__u") < TRAIN_SHARE, "train").otherwise("test")).drop("__u")
     train = cleaned.filter(F.col("split") == "train")
     onehots = {}
+    levels = fe.fit_levels_many(train, ONE_HOT)
     for c in ONE_HOT:
-        levels = fe.fit_levels(train, c)
-        onehots.update(fe.one_hot_columns(c, levels))
+        onehots.update(fe.one_hot_columns(c, levels[c]))
     wide = cleaned.withColumns(onehots)
     names = [*NUMERIC_FEATURES, *ORDINAL, *onehots]
     scaler = fe.fit_standard(wide.filter(F.col("split") == "train"), names)
