@@ -44,6 +44,8 @@ def risk_features(aligned: DataFrame) -> RiskFeatures:
     """
     cleaned = cleaned_features(aligned).withColumn("__u", seeded_uniform("uid", SPLIT_SEED))
     cleaned = cleaned.withColumn("split", F.when(F.col("__u") < TRAIN_SHARE, "train").otherwise("test")).drop("__u")
+    # Levels, scaler and the feature table all read the cleaned clients; align and clean them once.
+    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     train = cleaned.filter(F.col("split") == "train")
     onehots = {}
     levels = fe.fit_levels_many(train, ONE_HOT)
