@@ -39,7 +39,7 @@ class BoostParams:
     min_child_weight: float = 1.0
     sketch_eps: float = 0.25
     max_bin: int | None = None
-    base_bins: int = 256
+    base_bins: int = 64
     base_score: float = 0.5
     num_class: int = 1
 
@@ -247,10 +247,10 @@ def fit_boosted_trees(df: DataFrame, features: Sequence[str], label: str, params
             rows = level.select(F.inline(frontier), pairs.alias("__pairs")).filter(
                 (F.col("k") * F.lit(1 << 20) + F.col("node")).isin(open_codes)
             ).select("k", "node", "g", "h", F.inline("__pairs"))
-            hist_rows = rows.groupBy("k", "node", "f", "b").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).collect()
+            hist = rows.groupBy("k", "node", "f", "b").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).toPandas()
             hists: dict = {}
-            for r in hist_rows:
-                hists.setdefault((r["k"], r["node"]), {})[(r["f"], r["b"])] = (r["g"], r["h"])
+            for (k, node), part in hist.groupby(["k", "node"], sort=False):
+                hists[(int(k), int(node))] = dict(zip(zip(part["f"].tolist(), part["b"].tolist()), zip(part["g"].tolist(), part["h"].tolist())))
             new_splits: dict[int, dict[int, tuple[int, int]]] = {k: {} for k in classes}
             for (k, node) in sorted(open_nodes):
                 hist = hists.get((k, node))

@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,20 +73,44 @@ def _margin(features: Sequence[str], w: np.ndarray, b: float) -> Column:
     return out
 
 
+def _logistic_sums(df: DataFrame, features: Sequence[str], label: str, w: np.ndarray, b: float) -> np.ndarray:
+    """[rows, log-loss sum, correct at 0.5, gradient sums (d), intercept gradient sum] over all rows.
+
+    Each partition sums with NumPy over its Arrow batches and the partial
+    vectors are added in a tree reduce. The weights travel in the task
+    closure, so every step runs the same plan (no literal-driven code
+    generation per step).
+    """
+    cols = list(features)
+    weights, bias = np.asarray(w, dtype=float), float(b)
+
+    def partial(batches):
+        acc = np.zeros(len(cols) + 4)
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            x = pdf[cols].to_numpy(dtype=np.float64)
+            y = pdf[label].to_numpy(dtype=np.float64)
+            p = 1.0 / (1.0 + np.exp(-(x @ weights + bias)))
+            r = p - y
+            acc[0] += len(pdf)
+            acc[1] += float(np.sum(-np.log(p * y + (1.0 - p) * (1.0 - y))))
+            acc[2] += float(np.sum((p > 0.5).astype(float) == y))
+            acc[3:-1] += x.T @ r
+            acc[-1] += float(r.sum())
+        yield pd.DataFrame({"sums": [acc.tolist()]})
+
+    parts = df.select(*cols, label).mapInPandas(partial, "sums array<double>")
+    return parts.rdd.map(lambda r: np.asarray(r["sums"])).treeReduce(lambda a, c: a + c, depth=2)
+
+
 def logistic_gradient_step(df: DataFrame, features: Sequence[str], label: str, w: np.ndarray, b: float) -> tuple[float, np.ndarray, float, int]:
-    """Mean log loss, mean gradient of the weights and of the intercept, and the row count, in one aggregate."""
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-_margin(features, w, b)))
-    y = F.col(label).cast("double")
-    likelihood = p * y + (F.lit(1.0) - p) * (F.lit(1.0) - y)
-    resid = p - y
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(-F.log(likelihood)).alias("loss"),
-        F.avg(resid).alias("gb"),
-        *[F.avg(resid * F.col(c).cast("double")).alias(f"g{i}") for i, c in enumerate(features)],
-    ).first()
-    grad = np.array([row[f"g{i}"] for i in range(len(features))], dtype=float)
-    return row["loss"], grad, row["gb"], row["n"]
+    """Mean log loss, mean gradient of the weights and of the intercept, and the row count, in one pass."""
+    sums = _logistic_sums(df, features, label, w, b)
+    n = int(sums[0])
+    if n == 0:
+        return float("nan"), np.zeros(len(features)), 0.0, 0
+    return float(sums[1] / n), sums[3:-1] / n, float(sums[-1] / n), n
 
 
 def gradient_descent(
@@ -111,13 +136,9 @@ def gradient_descent(
 
 
 def evaluate_logistic(df: DataFrame, features: Sequence[str], label: str, w: np.ndarray, b: float, prefix: str = "") -> dict:
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-_margin(features, w, b)))
-    y = F.col(label).cast("double")
-    row = df.agg(
-        F.avg(-F.log(p * y + (F.lit(1.0) - p) * (F.lit(1.0) - y))).alias("loss"),
-        F.avg(((p > 0.5).cast("int") == F.col(label)).cast("double")).alias("accuracy"),
-    ).first()
-    return {f"{prefix}loss": row["loss"], f"{prefix}accuracy": row["accuracy"]}
+    sums = _logistic_sums(df, features, label, w, b)
+    n = sums[0]
+    return {f"{prefix}loss": float(sums[1] / n) if n else None, f"{prefix}accuracy": float(sums[2] / n) if n else None}
 
 
 def newton_logistic(
