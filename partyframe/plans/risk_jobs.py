@@ -35,6 +35,13 @@ BATCH_ROWS = 1024
 class RiskFeatures:
     table: DataFrame
     features: list[str]
+    cleaned: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached feature table and cleaned clients once no lazy result reads them."""
+        self.table.unpersist()
+        if self.cleaned is not None:
+            self.cleaned.unpersist()
 
 
 def risk_features(aligned: DataFrame) -> RiskFeatures:
@@ -58,7 +65,7 @@ def risk_features(aligned: DataFrame) -> RiskFeatures:
         "uid", "y", "split", "duration", *[F.coalesce(scaler.column(c), F.lit(0.0)).alias(f"x_{c}") for c in names]
     )
     # The feature table feeds several passes (fits, scoring, reports); keep it rather than recompute the chain.
-    return RiskFeatures(scaled.persist(StorageLevel.MEMORY_AND_DISK), [f"x_{c}" for c in names])
+    return RiskFeatures(scaled.persist(StorageLevel.MEMORY_AND_DISK), [f"x_{c}" for c in names], cleaned)
 
 
 def _fit_flagship_logistic(rf: RiskFeatures) -> LinearModel:
@@ -78,13 +85,16 @@ def lr_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
     rf = risk_features(read_aligned(spark, base_dir))
     model = _fit_flagship_logistic(rf)
     test = rf.table.filter(F.col("split") == "test").select("uid", "y", model.score().alias("score"))
-    return _report_row(spark, binary_metrics(test, "score", "y"))
+    report = _report_row(spark, binary_metrics(test, "score", "y"))
+    rf.release()
+    return report
 
 
 def logistic_sgd_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """The flagship L2 logistic model's weights by term (intercept and each standardised feature)."""
     rf = risk_features(read_aligned(spark, base_dir))
     model = _fit_flagship_logistic(rf)
+    rf.release()
     table = model.to_table(spark)
     return table.withColumn("term", F.regexp_replace("term", "^x_", ""))
 
@@ -168,6 +178,7 @@ def risk_control_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
         psi = stats.stability_index(binned.filter(F.col("split") == "train"), binned.filter(F.col("split") == "test"), "b").first()
         rows.append((name, m["positives"], m["negatives"], m["auc"], m["ks"], m["f1"], pva, psi["stability_index"]))
     table.unpersist()
+    rf.release()
     return spark.createDataFrame(
         rows,
         "model string, positives bigint, negatives bigint, auc double, ks double, f1 double, pva double, score_stability double",
