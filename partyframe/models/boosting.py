@@ -68,10 +68,8 @@ class BoostedTrees:
         return math.log(p / (1 - p)) if self.params.num_class == 1 else 0.0
 
     def margin(self, k: int = 0) -> Column:
-        out = F.lit(self.base_margin())
-        for round_trees in self.trees:
-            out = out + tree_value(round_trees[k])
-        return out
+        terms = [_double(self.base_margin())] + [f"({tree_sql(round_trees[k])})" for round_trees in self.trees]
+        return F.expr(" + ".join(terms))
 
     def predict_proba(self) -> Column:
         if self.params.num_class == 1:
@@ -99,21 +97,22 @@ def softmax_columns(margins: list[Column]) -> Column:
     return F.array(*[e / total for e in exps])
 
 
-def tree_value(tree: dict, node: int = 0) -> Column:
+def _double(v: float) -> str:
+    return f"CAST({float(v)!r} AS DOUBLE)"
+
+
+def tree_sql(tree: dict, node: int = 0) -> str:
+    """A tree as one SQL CASE expression over the bin columns (left when bin <= split bin)."""
     kind = tree[node]
     if kind[0] == "leaf":
-        return F.lit(float(kind[1]))
+        return _double(kind[1])
     _, f, b = kind
-    return F.when(F.col(f"__b{f}") <= F.lit(b), tree_value(tree, 2 * node + 1)).otherwise(tree_value(tree, 2 * node + 2))
+    return f"CASE WHEN __b{f} <= {int(b)} THEN {tree_sql(tree, 2 * node + 1)} ELSE {tree_sql(tree, 2 * node + 2)} END"
 
 
-def frontier_node(tree: dict, node: int = 0) -> Column:
-    """The node a row reaches following the splits made so far (a frontier or leaf node)."""
-    kind = tree.get(node)
-    if kind is None or kind[0] != "split":
-        return F.lit(node)
-    _, f, b = kind
-    return F.when(F.col(f"__b{f}") <= F.lit(b), frontier_node(tree, 2 * node + 1)).otherwise(frontier_node(tree, 2 * node + 2))
+def tree_value(tree: dict, node: int = 0) -> Column:
+    # Built as SQL text and parsed once in the JVM: one call instead of one per tree node.
+    return F.expr(tree_sql(tree, node))
 
 
 def _soft(g: float, alpha: float) -> float:
@@ -180,13 +179,13 @@ def best_split(hist: dict, n_features: int, n_bins: int, p: BoostParams, eps: fl
 
 def _node_update(node_col: str, splits: dict[int, tuple[int, int]]) -> Column:
     """Move rows at split nodes to their children (left when bin <= split bin); other rows stay."""
-    out = F.col(node_col)
-    expr = None
-    for node, (f, b) in sorted(splits.items()):
-        child = F.when(F.col(f"__b{f}") <= F.lit(b), F.lit(2 * node + 1)).otherwise(F.lit(2 * node + 2))
-        cond = F.col(node_col) == F.lit(node)
-        expr = F.when(cond, child) if expr is None else expr.when(cond, child)
-    return out if expr is None else expr.otherwise(out)
+    if not splits:
+        return F.col(node_col)
+    cases = " ".join(
+        f"WHEN {node_col} = {node} THEN CASE WHEN __b{f} <= {int(b)} THEN {2 * node + 1} ELSE {2 * node + 2} END"
+        for node, (f, b) in sorted(splits.items())
+    )
+    return F.expr(f"CASE {cases} ELSE {node_col} END")
 
 
 def fit_boosted_trees(df: DataFrame, features: Sequence[str], label: str, params: BoostParams) -> BoostedTrees:
