@@ -20,6 +20,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -188,6 +190,63 @@ def _node_update(node_col: str, splits: dict[int, tuple[int, int]]) -> Column:
     return F.expr(f"CASE {cases} ELSE {node_col} END")
 
 
+def _level_histograms(level: DataFrame, bins: list[str], classes: list[int], open_nodes: list[tuple[int, int]], n_bins: int) -> dict:
+    """Gradient and hessian sums per (class, open node, feature, bin): {(k, node): {(f, b): (g, h)}}.
+
+    Each partition fills dense NumPy histograms with ``bincount`` over its
+    Arrow batches; the partial histograms (sized by open nodes, features and
+    bins, never by rows) are added in a tree reduce. Nodes no row reaches are
+    left out.
+    """
+    slots = len(open_nodes)
+    n_features = len(bins)
+    size = slots * n_features * n_bins
+    lookups = {}
+    for i, (k, node) in enumerate(open_nodes):
+        lookups.setdefault(k, {})[node] = i
+    tables = {}
+    for k, nodes in lookups.items():
+        lut = np.full(max(nodes) + 1, -1, dtype=np.int64)
+        for node, i in nodes.items():
+            lut[node] = i
+        tables[k] = lut
+    columns = [*bins, *[f"__{p}{k}" for k in tables for p in ("g", "h", "n")]]
+
+    def partial(batches):
+        g_hist, h_hist, count = np.zeros(size), np.zeros(size), np.zeros(slots)
+        offsets = np.arange(n_features, dtype=np.int64) * n_bins
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            b = pdf[bins].to_numpy(dtype=np.int64)
+            for k, lut in tables.items():
+                nodes = pdf[f"__n{k}"].to_numpy(dtype=np.int64)
+                slot = np.where(nodes < len(lut), lut[np.minimum(nodes, len(lut) - 1)], -1)
+                keep = slot >= 0
+                if not keep.any():
+                    continue
+                idx = (slot[keep][:, None] * (n_features * n_bins) + offsets[None, :] + b[keep]).ravel()
+                g = np.repeat(pdf[f"__g{k}"].to_numpy(dtype=np.float64)[keep], n_features)
+                h = np.repeat(pdf[f"__h{k}"].to_numpy(dtype=np.float64)[keep], n_features)
+                g_hist += np.bincount(idx, weights=g, minlength=size)
+                h_hist += np.bincount(idx, weights=h, minlength=size)
+                count += np.bincount(slot[keep], minlength=slots)
+        yield pd.DataFrame({"g": [g_hist], "h": [h_hist], "n": [count]})
+
+    parts = level.select(*columns).mapInPandas(partial, "g array<double>, h array<double>, n array<double>")
+    g_all, h_all, n_all = parts.rdd.map(lambda r: (np.asarray(r["g"]), np.asarray(r["h"]), np.asarray(r["n"]))).treeReduce(
+        lambda a, c: (a[0] + c[0], a[1] + c[1], a[2] + c[2]), depth=2
+    )
+    g_all = g_all.reshape(slots, n_features, n_bins)
+    h_all = h_all.reshape(slots, n_features, n_bins)
+    out = {}
+    for i, key in enumerate(open_nodes):
+        if n_all[i] <= 0:
+            continue
+        out[key] = {(f, b): (float(g_all[i, f, b]), float(h_all[i, f, b])) for f in range(n_features) for b in range(n_bins)}
+    return out
+
+
 def fit_boosted_trees(df: DataFrame, features: Sequence[str], label: str, params: BoostParams) -> BoostedTrees:
     """Fit boosted trees; ``label`` is 0/1 for one class, or 0..K-1 with ``params.num_class = K``.
 
@@ -214,7 +273,6 @@ def fit_boosted_trees(df: DataFrame, features: Sequence[str], label: str, params
     table = model.with_bins(df, [F.col(label).cast("int").alias("__y")]).withColumn(
         "__m", F.array(*[F.lit(model.base_margin()) for _ in classes])
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    pairs = F.array(*[F.struct(F.lit(i).alias("f"), F.col(b).alias("b")) for i, b in enumerate(bins)])
     for _ in range(params.rounds):
         # Gradients and hessians from the margins, materialised once per round.
         if K == 1:
@@ -238,18 +296,7 @@ def fit_boosted_trees(df: DataFrame, features: Sequence[str], label: str, params
             open_nodes = {(k, n) for k in classes for n in _open_nodes(trees[k], depth)}
             if not open_nodes:
                 break
-            frontier = F.array(*[
-                F.struct(F.lit(k).alias("k"), F.col(f"__n{k}").alias("node"), F.col(f"__g{k}").alias("g"), F.col(f"__h{k}").alias("h"))
-                for k in classes
-            ])
-            open_codes = [k * (1 << 20) + n for k, n in open_nodes]
-            rows = level.select(F.inline(frontier), pairs.alias("__pairs")).filter(
-                (F.col("k") * F.lit(1 << 20) + F.col("node")).isin(open_codes)
-            ).select("k", "node", "g", "h", F.inline("__pairs"))
-            hist = rows.groupBy("k", "node", "f", "b").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).toPandas()
-            hists: dict = {}
-            for (k, node), part in hist.groupby(["k", "node"], sort=False):
-                hists[(int(k), int(node))] = dict(zip(zip(part["f"].tolist(), part["b"].tolist()), zip(part["g"].tolist(), part["h"].tolist())))
+            hists = _level_histograms(level, bins, classes, sorted(open_nodes), n_bins)
             new_splits: dict[int, dict[int, tuple[int, int]]] = {k: {} for k in classes}
             for (k, node) in sorted(open_nodes):
                 hist = hists.get((k, node))
