@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from partyframe.operators.noise import gaussian_embedding_noise as add_embedding_noise
 from partyframe.operators.noise import randomized_response
 from partyframe.plans.lab_jobs import complete_panels, features_array
-from partyframe.plans.stream_jobs import contacts_stream_ingest
+from partyframe.plans.clients import current_contacts
 from partyframe.session import scratch_path
 from partyframe.sources.csv_io import export_and_reload
 from partyframe.sources.tables import read_table
@@ -25,7 +25,7 @@ def gaussian_embedding_noise(spark: SparkSession, base_dir: str, seed: int = NOI
 
 def label_randomized_response(spark: SparkSession, base_dir: str, seed: int = NOISE_SEED) -> DataFrame:
     """Current valid subscription labels randomised with eps = 1 over two classes."""
-    current = contacts_stream_ingest(spark, base_dir)
+    current = current_contacts(read_table(spark, base_dir, "bank_contacts"))
     return current.select("uid", "y", randomized_response(F.col("y"), F.col("uid"), eps=1.0, classes=2, seed=seed).alias("y_noisy"))
 
 
