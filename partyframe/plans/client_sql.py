@@ -175,3 +175,28 @@ r AS (SELECT g.feature, (CASE WHEN pos = 0 THEN 0.5 ELSE pos END) / P AS pr, (CA
       FROM g JOIN t USING (feature)),
 iv AS (SELECT feature, sum((pr - nr) * ln(pr / nr)) AS iv, count(*) AS groups FROM r GROUP BY 1)
 SELECT feature, iv, groups, CAST(rank() OVER (ORDER BY iv DESC) AS INTEGER) AS rank FROM iv"""
+
+STABILITY_INDEX_BALANCE_SQL = f"""WITH {ALIGNED_CTE},
+tr AS (SELECT min(balance) AS lo, max(balance) AS hi FROM aligned WHERE {U_SQL} < 0.8),
+b AS (SELECT CASE WHEN {U_SQL} < 0.8 THEN 1 ELSE 0 END AS is_train,
+             CASE WHEN balance < lo + (hi - lo) / 3.0 THEN 1 WHEN balance < lo + 2 * ((hi - lo) / 3.0) THEN 2 ELSE 3 END AS bin
+      FROM aligned, tr WHERE balance IS NOT NULL),
+n AS (SELECT sum(is_train) AS e_total, sum(1 - is_train) AS a_total FROM b),
+s AS (SELECT bin, greatest(sum(is_train) / any_value(e_total), 1e-6) AS e, greatest(sum(1 - is_train) / any_value(a_total), 1e-6) AS a
+      FROM b, n GROUP BY bin)
+SELECT CAST(e_total AS BIGINT) AS train_rows, CAST(a_total AS BIGINT) AS test_rows,
+       (SELECT sum((a - e) * ln(a / e)) FROM s) AS stability_index
+FROM n"""
+
+_PEARSON_COLUMNS = ["age", "balance", "day", "duration", "campaign", "pdays", "previous"]
+
+PEARSON_MATRIX_SQL = (
+    f"WITH {ALIGNED_CTE}, c AS (SELECT * FROM aligned WHERE "
+    + " AND ".join(f"{x} IS NOT NULL" for x in _PEARSON_COLUMNS)
+    + ") "
+    + " UNION ALL ".join(
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, CAST(corr({a}, {b}) AS DOUBLE) AS r FROM c"
+        for a in _PEARSON_COLUMNS
+        for b in _PEARSON_COLUMNS
+    )
+)
