@@ -200,3 +200,21 @@ PEARSON_MATRIX_SQL = (
         for b in _PEARSON_COLUMNS
     )
 )
+
+_PROFILED = ["age", "balance", "day", "duration", "campaign", "pdays", "previous", "y"]
+
+TABLE_STATISTICS_SQL = (
+    f"WITH {ALIGNED_CTE}, mu AS (SELECT "
+    + ", ".join(f"avg({c}) AS mu_{c}" for c in _PROFILED)
+    + " FROM aligned) "
+    + " UNION ALL ".join(
+        f"""SELECT '{c}' AS "column", count({c}) AS count, count(*) - count({c}) AS nulls,
+  CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max, avg({c}) AS mean,
+  var_samp({c}) AS variance, stddev_samp({c}) AS std,
+  CASE WHEN var_pop({c}) > 0 THEN avg(power({c} - mu_{c}, 3)) / power(var_pop({c}), 1.5) END AS skewness,
+  CASE WHEN var_pop({c}) > 0 THEN avg(power({c} - mu_{c}, 4)) / power(var_pop({c}), 2) - 3 END AS kurtosis,
+  quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median, quantile_cont({c}, 0.75) AS q3
+FROM aligned, mu"""
+        for c in _PROFILED
+    )
+)

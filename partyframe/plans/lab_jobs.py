@@ -203,3 +203,37 @@ def apply_joint(spark: SparkSession, base_dir: str) -> DataFrame:
         return pd.DataFrame({"sample_id": pdf["sample_id"], "margin": np.nansum(x * weights, axis=1), "label": pdf["label"]})
 
     return run_joint({"one": one, "two": two}, "sample_id", joint_margin, "sample_id bigint, margin double, label int")
+
+
+_DISTINCT_PANELS = "WITH d AS (SELECT DISTINCT * FROM lab_panels)"
+_FEATURE_LIST = ", ".join(LAB_FEATURES)
+
+ROW_ID_SQL = f"""{_DISTINCT_PANELS}
+SELECT sample_id, row_number() OVER (ORDER BY sample_id) AS row_no FROM d"""
+
+SPLIT_ROWS_BY_RANGE_SQL = f"""{_DISTINCT_PANELS},
+p AS (SELECT sample_id, row_number() OVER (ORDER BY sample_id) - 1 AS pos FROM d)
+SELECT sample_id, CASE WHEN pos < 200 THEN 'alice' WHEN pos < 400 THEN 'bob' ELSE 'carol' END AS party FROM p"""
+
+CROSS_PARTY_EXTREMA_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, min({c}) AS min_value, max({c}) AS max_value FROM lab_panels" for c in LAB_FEATURES
+)
+
+CONCAT_COLUMNS_SQL = f"""{_DISTINCT_PANELS}
+SELECT sample_id, [{_FEATURE_LIST}]::DOUBLE[] AS features, label FROM d"""
+
+MINMAX_SCALE_SQL = (
+    f"{_DISTINCT_PANELS}, r AS (SELECT "
+    + ", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in LAB_FEATURES)
+    + " FROM d) SELECT sample_id, ["
+    + ", ".join(
+        f"CASE WHEN hi_{c} = lo_{c} THEN CASE WHEN {c} IS NOT NULL THEN 0.0 END ELSE ({c} - lo_{c}) / (hi_{c} - lo_{c}) END"
+        for c in LAB_FEATURES
+    )
+    + "]::DOUBLE[] AS scaled FROM d, r"
+)
+
+ROW_MAX_NORMALIZE_SQL = f"""{_DISTINCT_PANELS},
+v AS (SELECT sample_id, [{_FEATURE_LIST}]::DOUBLE[] AS x FROM d),
+m AS (SELECT sample_id, x, list_max(list_transform(x, lambda e: abs(e))) AS peak FROM v)
+SELECT sample_id, CASE WHEN peak IS NULL OR peak = 0 THEN x ELSE list_transform(x, lambda e: e / peak) END AS normalized FROM m"""
