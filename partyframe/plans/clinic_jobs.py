@@ -38,6 +38,15 @@ WEIGHTED_VECTOR_AVERAGE_SQL = (
     + " UNION ALL ".join(f"SELECT {i} AS pos, avg({c}) AS value FROM d" for i, c in enumerate(EXAM_FINDINGS))
 )
 
+ARGMAX_LABEL_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM skin_exams), a AS (SELECT exam_id, ["
+    + ", ".join(EXAM_FINDINGS)
+    + "] AS v FROM d), p AS (SELECT exam_id, CAST(list_position(v, list_max(v)) - 1 AS INTEGER) AS top FROM a) "
+    + "SELECT exam_id, top, CASE WHEN top IS NOT NULL THEN ["
+    + ", ".join(f"'{c}'" for c in EXAM_FINDINGS)
+    + "][top + 1] END AS name FROM p"
+)
+
 PARTY_SHAPES_SQL = (
     "SELECT clinic, count(*) AS rows, count(DISTINCT exam_id) AS distinct_exams, 37 AS columns, "
     "['bigint', 'string', " + ", ".join(["'int'"] * 35) + "] AS types FROM skin_exams GROUP BY clinic"

@@ -237,3 +237,14 @@ ROW_MAX_NORMALIZE_SQL = f"""{_DISTINCT_PANELS},
 v AS (SELECT sample_id, [{_FEATURE_LIST}]::DOUBLE[] AS x FROM d),
 m AS (SELECT sample_id, x, list_max(list_transform(x, lambda e: abs(e))) AS peak FROM v)
 SELECT sample_id, CASE WHEN peak IS NULL OR peak = 0 THEN x ELSE list_transform(x, lambda e: e / peak) END AS normalized FROM m"""
+
+_DOT = " + ".join(f"{c} * {float(w)!r}" for c, w in zip(LAB_FEATURES[:5], VECTOR_WEIGHTS))
+
+VECTOR_MATH_SQL = f"""{_DISTINCT_PANELS},
+v AS (SELECT sample_id, CAST({_DOT} AS DOUBLE) AS dot, [{", ".join(LAB_FEATURES[:5])}]::DOUBLE[] AS a FROM d
+      WHERE {" AND ".join(f"{c} IS NOT NULL" for c in LAB_FEATURES[:5])}),
+e AS (SELECT *, list_transform(a, lambda x: exp(x - list_max(a))) AS ex FROM v)
+SELECT sample_id, dot, 1.0 / (1.0 + exp(-dot)) AS sig, greatest(dot - {VECTOR_OFFSET!r}, 0.0) AS relu,
+       CASE WHEN dot - {VECTOR_OFFSET!r} >= 0 THEN dot - {VECTOR_OFFSET!r} ELSE 0.2 * (dot - {VECTOR_OFFSET!r}) END AS leaky,
+       list_transform(ex, lambda x: x / list_sum(ex)) AS softmax
+FROM e"""
