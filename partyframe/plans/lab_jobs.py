@@ -248,3 +248,18 @@ SELECT sample_id, dot, 1.0 / (1.0 + exp(-dot)) AS sig, greatest(dot - {VECTOR_OF
        CASE WHEN dot - {VECTOR_OFFSET!r} >= 0 THEN dot - {VECTOR_OFFSET!r} ELSE 0.2 * (dot - {VECTOR_OFFSET!r}) END AS leaky,
        list_transform(ex, lambda x: x / list_sum(ex)) AS softmax
 FROM e"""
+
+SPLIT_COLUMNS_SQL = f"""{_DISTINCT_PANELS}
+SELECT sample_id, 'one' AS party, [{", ".join(FIRST_HALF)}]::DOUBLE[] AS features, CAST(NULL AS INTEGER) AS label FROM d
+UNION ALL
+SELECT sample_id, 'two' AS party, [{", ".join(SECOND_HALF)}]::DOUBLE[] AS features, label FROM d"""
+
+SPLIT_GRID_SQL = f"""{_DISTINCT_PANELS},
+p AS (SELECT *, CASE WHEN row_number() OVER (ORDER BY sample_id) - 1 < 200 THEN 0
+                     WHEN row_number() OVER (ORDER BY sample_id) - 1 < 400 THEN 1 ELSE 2 END AS block FROM d)
+""" + "\nUNION ALL\n".join(
+    f"SELECT sample_id, '{name}' AS party, CAST(block AS INTEGER) AS block, [{', '.join(cols)}]::DOUBLE[] AS features, "
+    + ("label" if has_label else "CAST(NULL AS INTEGER) AS label")
+    + " FROM p"
+    for name, cols, has_label in GRID_PARTIES
+)
