@@ -263,3 +263,11 @@ p AS (SELECT *, CASE WHEN row_number() OVER (ORDER BY sample_id) - 1 < 200 THEN
     + " FROM p"
     for name, cols, has_label in GRID_PARTIES
 )
+
+READ_MIXED_BLOCKS_SQL = f"""{_DISTINCT_PANELS},
+n AS (SELECT count(*) AS n FROM d),
+c AS (SELECT n // 3 + CASE WHEN n % 3 > 0 THEN 1 ELSE 0 END AS b1,
+             2 * (n // 3) + CASE WHEN n % 3 > 0 THEN 1 ELSE 0 END + CASE WHEN n % 3 > 1 THEN 1 ELSE 0 END AS b2 FROM n),
+p AS (SELECT *, row_number() OVER (ORDER BY sample_id) - 1 AS pos FROM d)
+SELECT sample_id, CAST(CASE WHEN pos < b1 THEN 0 WHEN pos < b2 THEN 1 ELSE 2 END AS INTEGER) AS block, {_FEATURE_LIST}, label
+FROM p, c"""
