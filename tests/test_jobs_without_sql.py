@@ -121,3 +121,23 @@ def test_embedding_noise_clips_then_adds_noise(spark, sf_dir):
     # the clipped vector plus zero-mean noise with deviation 0.5 (multiplier 0.5 times clip norm 1)
     assert abs(noise.mean()) < 0.05
     assert noise.std() == pytest.approx(0.5, rel=0.1)
+
+
+def test_quantile_bins_within_the_sketch_error(spark, sf_dir):
+    from partyframe.plans import client_jobs
+    from partyframe.plans.clients import read_aligned
+
+    splits = {}
+    for r in client_jobs.quantile_bins(spark, sf_dir).collect():
+        splits.setdefault(r["feature"], {})[r["k"]] = r["split"]
+    aligned = read_aligned(spark, sf_dir).toPandas()
+    for feature, by_k in splits.items():
+        values = np.sort(aligned[feature].dropna().to_numpy(dtype=float))
+        ks = sorted(by_k)
+        assert [by_k[k] for k in ks] == sorted(by_k[k] for k in ks)
+        for k in ks:
+            split = by_k[k]
+            assert split in set(values)
+            share = np.searchsorted(values, split, side="right") / len(values)
+            exact = values[max(0, int(np.ceil(k / 4 * len(values))) - 1)]
+            assert abs(share - k / 4) <= 0.01 or split == exact
