@@ -141,3 +141,40 @@ def test_quantile_bins_within_the_sketch_error(spark, sf_dir):
             share = np.searchsorted(values, split, side="right") / len(values)
             exact = values[max(0, int(np.ceil(k / 4 * len(values))) - 1)]
             assert abs(share - k / 4) <= 0.01 or split == exact
+
+
+def _chi2(a, b):
+    table = np.array([a, b], dtype=float)
+    total = table.sum()
+    if total == 0:
+        return 0.0
+    expected = table.sum(axis=1, keepdims=True) * table.sum(axis=0, keepdims=True) / total
+    mask = expected > 0
+    return float((((table - expected) ** 2)[mask] / expected[mask]).sum())
+
+
+def test_chimerge_bins_match_a_direct_merge(spark, sf_dir):
+    from partyframe.functions.hashing import seeded_uniform
+    from partyframe.plans import client_jobs
+    from partyframe.plans.clients import read_aligned
+
+    got = sorted((r["bin_no"], r["lo"], r["hi"], r["rows"], r["positives"]) for r in client_jobs.chimerge_bins(spark, sf_dir).collect())
+    train = read_aligned(spark, sf_dir).filter(seeded_uniform("uid") < 0.8).select("duration", "y").toPandas()
+    values = np.sort(train["duration"].dropna().to_numpy(dtype=float))
+    n = len(values)
+    cuts = sorted({values[int(np.ceil(k / 100 * n)) - 1] for k in range(1, 100)})
+    edges = [-np.inf, *cuts, np.inf]
+    bins = []
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        inside = train[(train["duration"] > lo) & (train["duration"] <= hi)]
+        bins.append([lo, hi, int(inside["y"].sum()), int(len(inside) - inside["y"].sum())])
+    while len(bins) > 4:
+        scores = [_chi2(bins[i][2:], bins[i + 1][2:]) for i in range(len(bins) - 1)]
+        i = int(np.argmin(scores))
+        bins[i] = [bins[i][0], bins[i + 1][1], bins[i][2] + bins[i + 1][2], bins[i][3] + bins[i + 1][3]]
+        del bins[i + 1]
+    want = [
+        (k + 1, None if np.isinf(lo) else lo, None if np.isinf(hi) else hi, pos + neg, pos)
+        for k, (lo, hi, pos, neg) in enumerate(bins)
+    ]
+    assert got == want
