@@ -178,3 +178,21 @@ def test_chimerge_bins_match_a_direct_merge(spark, sf_dir):
         for k, (lo, hi, pos, neg) in enumerate(bins)
     ]
     assert got == want
+
+
+def test_woe_substitute_uses_the_training_bins(spark, sf_dir):
+    from partyframe.functions.hashing import seeded_uniform
+    from partyframe.plans import client_jobs
+    from partyframe.plans.clients import read_aligned
+
+    bins = sorted((r["bin_no"], r["lo"], r["hi"], r["rows"], r["positives"]) for r in client_jobs.chimerge_bins(spark, sf_dir).collect())
+    pos = sum(b[4] for b in bins)
+    neg = sum(b[3] - b[4] for b in bins)
+    woe = {b[0]: math.log(((b[4] or 0.5) / pos) / (((b[3] - b[4]) or 0.5) / neg)) for b in bins}
+    aligned = read_aligned(spark, sf_dir).select("uid", "duration").toPandas()
+    got = {r["uid"]: (r["bin_no"], r["duration_woe"]) for r in client_jobs.woe_substitute(spark, sf_dir).collect()}
+    assert len(got) == len(aligned)
+    for uid, d in zip(aligned["uid"], aligned["duration"]):
+        no = next(b[0] for b in bins if (b[1] is None or d > b[1]) and (b[2] is None or d <= b[2]))
+        assert got[uid][0] == no
+        assert got[uid][1] == pytest.approx(woe[no])
