@@ -196,3 +196,21 @@ def test_woe_substitute_uses_the_training_bins(spark, sf_dir):
         no = next(b[0] for b in bins if (b[1] is None or d > b[1]) and (b[2] is None or d <= b[2]))
         assert got[uid][0] == no
         assert got[uid][1] == pytest.approx(woe[no])
+
+
+def test_vif_is_the_diagonal_of_the_inverse_correlation(spark, sf_dir):
+    from partyframe.plans import client_jobs
+    from partyframe.plans.clients import read_aligned
+
+    cols = ["age", "balance", "day", "duration", "campaign", "pdays", "previous"]
+    rows = read_aligned(spark, sf_dir).select(*cols).toPandas().dropna().to_numpy(dtype=float)
+    keep = [i for i in range(len(cols)) if rows[:, i].std() > 0]
+    inv = np.linalg.inv(np.corrcoef(rows[:, keep], rowvar=False))
+    want = {cols[i]: inv[j, j] for j, i in enumerate(keep)}
+    got = {r["column"]: r["vif"] for r in client_jobs.vif(spark, sf_dir).collect()}
+    for c in cols:
+        if c in want:
+            assert got[c] == pytest.approx(want[c], rel=1e-6)
+            assert got[c] >= 1.0 - 1e-9
+        else:
+            assert got[c] is None
