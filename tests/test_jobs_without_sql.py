@@ -214,3 +214,31 @@ def test_vif_is_the_diagonal_of_the_inverse_correlation(spark, sf_dir):
             assert got[c] >= 1.0 - 1e-9
         else:
             assert got[c] is None
+
+
+def test_coefficient_pvalues_match_numpy_newton(spark, sf_dir):
+    from partyframe.functions.hashing import seeded_uniform
+    from partyframe.plans import risk_jobs
+    from partyframe.plans.clients import read_aligned
+
+    cols = ["age", "balance", "duration", "campaign", "pdays", "previous"]
+    pdf = read_aligned(spark, sf_dir).filter(seeded_uniform("uid") >= 0.8).select(*cols, "y").toPandas().dropna()
+    x = pdf[cols].to_numpy(dtype=float)
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+    x = np.column_stack([np.ones(len(x)), x])
+    y = pdf["y"].to_numpy(dtype=float)
+    beta = np.zeros(x.shape[1])
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-x @ beta))
+        fisher = x.T @ (x * (p * (1 - p))[:, None])
+        step = np.linalg.solve(fisher, x.T @ (p - y))
+        beta -= step
+        if np.abs(step).max() < 1e-12:
+            break
+    p = 1 / (1 + np.exp(-x @ beta))
+    se = np.sqrt(np.diag(np.linalg.inv(x.T @ (x * (p * (1 - p))[:, None]))))
+    got = {r["term"]: r for r in risk_jobs.coefficient_pvalues(spark, sf_dir).collect()}
+    for name, b, s in zip(["intercept", *cols], beta, se):
+        assert got[name]["coef"] == pytest.approx(b, rel=1e-5, abs=1e-8)
+        assert got[name]["se"] == pytest.approx(s, rel=1e-5)
+        assert got[name]["p_value"] == pytest.approx(math.erfc(abs(b / s) / math.sqrt(2)), rel=1e-4, abs=1e-12)
