@@ -242,3 +242,27 @@ def test_coefficient_pvalues_match_numpy_newton(spark, sf_dir):
         assert got[name]["coef"] == pytest.approx(b, rel=1e-5, abs=1e-8)
         assert got[name]["se"] == pytest.approx(s, rel=1e-5)
         assert got[name]["p_value"] == pytest.approx(math.erfc(abs(b / s) / math.sqrt(2)), rel=1e-4, abs=1e-12)
+
+
+def test_generated_id_sets_have_the_planned_overlaps(spark, sf_dir):
+    from partyframe.plans import id_jobs
+
+    pdf = id_jobs.generate_id_sets(spark, sf_dir).toPandas()
+    ids = spark.read.parquet(f"{sf_dir}/party_ids.parquet").toPandas()
+    len1 = ids[ids["party"] == "alice"]["id"].nunique()
+    len3 = ids[ids["party"] == "carol"]["id"].nunique()
+    sets = {k: set(g["id"]) for k, g in pdf.groupby("set_no")}
+    assert len(pdf) == len(pdf.drop_duplicates())
+    assert (len(sets[1]), len(sets[2]), len(sets[3])) == (len1, len1, len3)
+    assert len(sets[1] & sets[2]) == len1 // 2 and len(sets[1] & sets[3]) == len3 // 2
+    assert not ((sets[2] - sets[1]) & sets[3])
+    assert pdf["id"].between(10**17, 10**18 - 1).all()
+
+
+def test_tensor_table_round_trips_complete_images(spark, sf_dir):
+    originals = _images(spark, sf_dir)
+    out = image_jobs.tensor_table_export(spark, sf_dir).toPandas()
+    assert set(out["image_id"]) == set(originals)
+    for r in out.itertuples():
+        assert list(r.shape) == [28, 28, 1]
+        assert np.array_equal(np.asarray(r.values, dtype=float), originals[r.image_id])
