@@ -266,3 +266,21 @@ def test_tensor_table_round_trips_complete_images(spark, sf_dir):
     for r in out.itertuples():
         assert list(r.shape) == [28, 28, 1]
         assert np.array_equal(np.asarray(r.values, dtype=float), originals[r.image_id])
+
+
+def test_training_history_matches_numpy_on_the_split(spark, sf_dir):
+    from partyframe.functions.hashing import seeded_uniform
+
+    got = [(r["train_loss"], r["val_loss"], r["val_accuracy"]) for r in model_jobs.training_history(spark, sf_dir).orderBy("epoch").collect()]
+    pdf = lab_jobs.complete_panels(spark, sf_dir).withColumn("u", seeded_uniform("sample_id")).toPandas()
+    x = pdf[[f"f{i:02d}" for i in range(1, 31)]].to_numpy(dtype=float)
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    y = pdf["label"].to_numpy(dtype=float)
+    tr, va = pdf["u"].to_numpy() < 0.8, pdf["u"].to_numpy() >= 0.8
+    w, b = np.zeros(30), 0.0
+    for epoch in range(10):
+        p = 1 / (1 + np.exp(-(x @ w + b)))
+        loss = -np.log(p * y + (1 - p) * (1 - y))
+        want = (loss[tr].mean(), loss[va].mean(), np.mean((p[va] > 0.5) == (y[va] == 1)))
+        assert got[epoch] == pytest.approx(want, rel=1e-9)
+        w, b = w - 0.01 * x[tr].T @ (p[tr] - y[tr]) / tr.sum(), b - 0.01 * np.mean(p[tr] - y[tr])
