@@ -284,3 +284,17 @@ def test_training_history_matches_numpy_on_the_split(spark, sf_dir):
         want = (loss[tr].mean(), loss[va].mean(), np.mean((p[va] > 0.5) == (y[va] == 1)))
         assert got[epoch] == pytest.approx(want, rel=1e-9)
         w, b = w - 0.01 * x[tr].T @ (p[tr] - y[tr]) / tr.sum(), b - 0.01 * np.mean(p[tr] - y[tr])
+
+
+def test_party_functions_see_aligned_rows(spark, sf_dir):
+    pdf = lab_jobs.distinct_panels(spark, sf_dir).toPandas().set_index("sample_id")
+    cols = [f"f{i:02d}" for i in range(1, 31)]
+    norms = {r["sample_id"]: r["norm"] for r in lab_jobs.map_party(spark, sf_dir).collect()}
+    margins = {r["sample_id"]: (r["margin"], r["label"]) for r in lab_jobs.apply_joint(spark, sf_dir).collect()}
+    weights = np.linspace(-1.0, 1.0, 30)
+    assert set(norms) == set(margins) == set(pdf.index)
+    for sid, row in pdf.iterrows():
+        x = row[cols].to_numpy(dtype=float)
+        assert norms[sid] == pytest.approx(np.sqrt(np.nansum(x[:15] ** 2)))
+        assert margins[sid][0] == pytest.approx(np.nansum(x * weights))
+        assert margins[sid][1] == row["label"]
