@@ -298,3 +298,11 @@ def test_party_functions_see_aligned_rows(spark, sf_dir):
         assert norms[sid] == pytest.approx(np.sqrt(np.nansum(x[:15] ** 2)))
         assert margins[sid][0] == pytest.approx(np.nansum(x * weights))
         assert margins[sid][1] == row["label"]
+
+
+def test_batched_search_equals_the_column_search(spark, sf_dir):
+    from partyframe.plans import citation_jobs
+
+    batched = {r["node_id"]: r["position"] for r in citation_jobs.map_batches(spark, sf_dir).collect()}
+    direct = {r["node_id"]: r["position"] for r in citation_jobs.array_search(spark, sf_dir).collect()}
+    assert batched == direct
