@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partyframe.llm.chunking import fingerprint_with_edits
 from partyframe.llm.language import fit_languages, id_remainder, predict_languages
 from partyframe.llm.packing import cut_pieces, pack
 from partyframe.llm.simhash import near_duplicate_components
+from partyframe.llm.token_files import read_token_files, write_token_files
 from partyframe.llm.tokens import vocabulary
+from partyframe.session import scratch_path
 
 SEQUENCE_TOKENS = 2048
 PACKING_END_ID = 0
+DOCUMENT_END_ID = 2
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +40,14 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens, packed into sequences of 2048."""
     pieces = cut_pieces(documents(spark, folder), "doc_id", "text", vocabulary(), PACKING_END_ID, SEQUENCE_TOKENS)
     return pack(spark, pieces.withColumnRenamed("key", "doc_id"), SEQUENCE_TOKENS)
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to binary files, and report each document as read back from them."""
+    files = write_token_files(spark, documents(spark, folder), "doc_id", "text", vocabulary(), DOCUMENT_END_ID, scratch_path(spark, "token-ids"))
+    return read_token_files(spark, files).withColumnRenamed("key", "doc_id")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The chunk fingerprint of every document, beside those of a half-edited copy and of the next document."""
+    return fingerprint_with_edits(spark, documents(spark, folder), "doc_id", "text").withColumnRenamed("key", "doc_id")
