@@ -6,9 +6,18 @@ import re
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partyframe.session import scratch_path
 
+#: Rows of a few numbers each that may be sent to every executor.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df``, a table of short rows, marked for a broadcast if it has at most ``BROADCAST_ROWS``; else Spark shuffles it for a join."""
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+
 
 def materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back: later steps neither recompute it nor depend on executors that ran it."""
