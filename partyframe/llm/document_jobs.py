@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyframe.llm.chunking import fingerprint_with_edits
+from partyframe.llm.decontamination import benchmark_hits
 from partyframe.llm.language import fit_languages, id_remainder, predict_languages
 from partyframe.llm.packing import cut_pieces, pack
+from partyframe.llm.pii import find_personal_data
+from partyframe.llm.quality import fit_quality, score_quality
 from partyframe.llm.simhash import near_duplicate_components
 from partyframe.llm.token_files import read_token_files, write_token_files
 from partyframe.llm.tokens import vocabulary
@@ -16,6 +19,7 @@ from partyframe.session import scratch_path
 SEQUENCE_TOKENS = 2048
 PACKING_END_ID = 0
 DOCUMENT_END_ID = 2
+GOOD_SCORE = 0.7
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +55,30 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """The chunk fingerprint of every document, beside those of a half-edited copy and of the next document."""
     return fingerprint_with_edits(spark, documents(spark, folder), "doc_id", "text").withColumnRenamed("key", "doc_id")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The places of personal data in every document, with counts and a digest for the four commonest kinds."""
+    common = ("email", "ip", "card", "phone")
+    found = documents(spark, folder).select("doc_id", find_personal_data(F.col("text")).alias("found"))
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
+    base = F.array_join(F.transform(F.filter("found", lambda s: s["kind"].isin(*common)), place), ",")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, common), F.sha2(base, 256).alias("base_sha256"), F.array_join(F.transform("found", place), ",").alias("spans"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is in the benchmark, by windows of ten words, and which items it holds."""
+    hits = benchmark_hits(spark, documents(spark, folder), "doc_id", "text", spark.read.parquet(f"{folder}/benchmark.parquet"), "item_id", "text")
+    return hits.select(
+        F.col("key").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learned from the labels of three folds of four (``held_out`` marks the fourth)."""
+    held_out = id_remainder("doc_id", 4) == 2
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    model = fit_quality(docs, labels.where(~held_out), "doc_id", "text", "n_chars", "quality")
+    scored = score_quality(docs.select("doc_id", "text", "n_chars"), model, "text", "n_chars")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
