@@ -26,24 +26,31 @@ def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not total:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     ends = np.minimum(np.arange(1, blocks + 1) * BLOCK, total)
-    end_of = np.repeat(ends, BLOCK)[:total]
-    place = np.arange(total)
-    choice = np.full(total, ESCAPE, np.int8)
+    widths = np.full((blocks, BLOCK + LAYOUTS[0][0]), 255, np.uint8)  # no word reaches over the end of its block
+    flat = np.full(blocks * BLOCK, 255, np.uint8)
+    flat[:total] = np.frexp(numbers.astype(np.float64))[1]
+    widths[:, :BLOCK] = flat.reshape(blocks, BLOCK)
+    widest, reach = {1: widths}, 1  # by count: the bits that so many numbers need from each place on
+    choice = np.full((blocks, BLOCK), ESCAPE, np.int8)
     for selector in range(len(LAYOUTS) - 1, -1, -1):  # the densest that fits stays
         count, bits = LAYOUTS[selector]
-        bad = np.concatenate([[0], np.cumsum(numbers >> np.uint64(bits) > 0, dtype=np.int64)])
-        stop = np.minimum(place + count, total)
-        choice[(place + count <= end_of) & (bad[stop] == bad[place])] = selector
-    at, rows, starts = np.arange(blocks) * BLOCK, [], []
-    live = np.arange(blocks)
+        if count > reach:
+            half = max(n for n in widest if 2 * n >= count)
+            widest[count] = np.maximum(widest[half][:, : half - count or None], widest[half][:, count - half :])
+            reach = count
+        fits = widest[count][:, :BLOCK] <= bits
+        if not fits.any():
+            break
+        choice[fits] = selector
+    choice = choice.reshape(-1)
+    heads = np.zeros(total, bool)
+    at, live = np.arange(blocks) * BLOCK, np.arange(blocks)
     while len(live):  # one word of every unfinished block in each step
-        rows.append(live)
-        starts.append(at[live])
-        at[live] += _COUNTS[choice[at[live]]]
+        start = at[live]
+        heads[start] = True
+        at[live] = start + _COUNTS[choice[start]]
         live = live[at[live] < ends[live]]
-    owner, start = np.concatenate(rows), np.concatenate(starts)
-    order = np.argsort(start, kind="stable")
-    owner, start = owner[order], start[order]
+    start = np.flatnonzero(heads)
     chosen = choice[start]
     size = 1 + (chosen == ESCAPE)
     slot = np.cumsum(size) - size
@@ -51,13 +58,14 @@ def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for selector, (count, bits) in enumerate(LAYOUTS):
         own = np.flatnonzero(chosen == selector)
         if len(own):
-            shifts = np.arange(count, dtype=np.uint64) * np.uint64(bits)
-            values = numbers[start[own][:, None] + np.arange(count)]
-            words[slot[own]] = (np.uint64(selector) << np.uint64(60)) | np.bitwise_or.reduce(values << shifts, axis=1)
+            first, word = start[own], np.full(len(own), selector << 60, np.uint64)
+            for i in range(count):
+                word |= numbers[first + i] << np.uint64(i * bits)
+            words[slot[own]] = word
     own = np.flatnonzero(chosen == ESCAPE)
     words[slot[own]] = np.uint64(ESCAPE) << np.uint64(60)
     words[slot[own] + 1] = numbers[start[own]]
-    return words, slot[np.searchsorted(owner, np.arange(blocks))]
+    return words, slot[np.searchsorted(start, np.arange(blocks) * BLOCK)]
 
 
 def decode(words: np.ndarray, blocks: np.ndarray, total: int) -> np.ndarray:
@@ -79,9 +87,9 @@ def decode(words: np.ndarray, blocks: np.ndarray, total: int) -> np.ndarray:
     for selector, (count, bits) in enumerate(LAYOUTS):
         own = np.flatnonzero(chosen == selector)
         if len(own):
-            shifts = np.arange(count, dtype=np.uint64) * np.uint64(bits)
-            values = (words[heads[own]][:, None] >> shifts) & np.uint64((1 << bits) - 1)
-            numbers[place[own][:, None] + np.arange(count)] = values
+            word, first = words[heads[own]], place[own]
+            for i in range(count):
+                numbers[first + i] = word >> np.uint64(i * bits) & np.uint64((1 << bits) - 1)
     own = np.flatnonzero(chosen == ESCAPE)
     numbers[place[own]] = words[heads[own] + 1]
     return numbers

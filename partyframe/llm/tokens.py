@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -12,13 +13,20 @@ import numpy as np
 _CUT = re.compile(r"(?<=\S) ")
 _WHITE_RUN = re.compile(r"\s ")
 _LONGEST_KEPT = 64
+#: Words of these characters alone are split here as the vocabulary's own pattern splits them: ASCII and Latin letters, digits, signs, white space.
+_PLAIN = re.compile(r"[\n!-~À-ÖØ-öø-ɏ]+")
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[^\sA-Za-zÀ-ÖØ-öø-ɏ0-9]+|\s+(?!\S)|\s+")
+#: A byte-level BPE writes bytes that don't print as characters from U+0100 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_UNPRINTED = [b for b in range(256) if b not in _PRINTED]
+_BYTE_NAMES = [chr(b if b in _PRINTED else 256 + _UNPRINTED.index(b)) for b in range(256)]
 
 
 class WordCachingEncoder:
     """Encodes texts by a byte-level BPE of the tokenizers library.
 
-    Words repeat, so each goes through the library once and its ids are kept,
-    for up to ``keep`` words. The ids are those of the whole text.
+    Words repeat, and so do their parts. Each goes through the library once and its
+    ids are kept, for up to ``keep`` of both. The ids are those of the whole text.
     """
 
     def __init__(self, path: str, keep: int = 500_000):
@@ -29,10 +37,33 @@ class WordCachingEncoder:
         self.tokenizer.encode_special_tokens = True
         self.keep = keep
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
 
     def _fresh(self, pieces: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
+    def _part(self, part: str) -> bytes:
+        named = part.replace(" ", _BYTE_NAMES[32]).replace("\n", _BYTE_NAMES[10]) if part.isascii() else "".join([_BYTE_NAMES[b] for b in part.encode()])
+        ids = array("I", [t.id for t in self.model.tokenize(named)]).tobytes()
+        if len(part) <= _LONGEST_KEPT:
+            self.parts[part] = ids
+        return ids
+
+    def _words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words that each follow a space."""
+        if len(self.parts) > self.keep:
+            self.parts.clear()
+        parts, other, found = self.parts, [], {}
+        for word in words:
+            if word.isascii() and word.isalpha():
+                found[word] = parts.get(" " + word) or self._part(" " + word)
+            elif _PLAIN.fullmatch(word):
+                found[word] = b"".join([parts.get(p) or self._part(p) for p in _PARTS.findall(" " + word)])
+            else:
+                other.append(word)
+        return found | dict(zip(other, self._fresh([" " + w for w in other])))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers; none for a null or empty text."""
         rows = [_CUT.split(t) if _WHITE_RUN.search(t) else t.split(" ") for t in (t or "" for t in texts)]
@@ -41,8 +72,7 @@ class WordCachingEncoder:
         words: set[str] = set()
         for row in rows:
             words.update(row[1:])
-        new = [w for w in words if w not in self.known]
-        ids = dict(zip(new, self._fresh([" " + w for w in new])))
+        ids = self._words([w for w in words if w not in self.known])
         self.known.update((w, i) for w, i in ids.items() if len(w) <= _LONGEST_KEPT)
         known = self.known
         long = {w: i for w, i in ids.items() if len(w) > _LONGEST_KEPT}
