@@ -153,14 +153,14 @@ def approx_split_points(df: DataFrame, columns: Sequence[str], sketch_eps: float
     """About ``1 / sketch_eps`` bins per column: inner cut points from a quantile sketch.
 
     One aggregate of ``percentile_approx`` over all columns; every cut point
-    is a value present in its column.
+    is a value present in its column. A value that fills several bins is repeated.
     """
     n_bins = max(2, int(round(1.0 / sketch_eps)))
     probs = [k / n_bins for k in range(1, n_bins)]
     row = df.agg(
         *[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(c) for c in columns]
     ).first()
-    return {c: sorted(set(row[c] or [])) for c in columns}
+    return {c: list(row[c] or []) for c in columns}
 
 
 def bin_by_cuts(column: Column | str, cuts: Sequence[float]) -> Column:
@@ -195,16 +195,16 @@ def exact_quantile_cuts(df: DataFrame, column: str, steps: int = 100) -> list[fl
 
 
 def woe_expr(pos: Column, neg: Column, pos_total: Column, neg_total: Column) -> Column:
-    """ln((pos / P) / (neg / N)) with a zero count replaced by 0.5."""
+    """ln((pos / P) / (neg / N)) with a zero count replaced by 0.5; null if all labels are the same."""
     p = F.when(pos == 0, F.lit(0.5)).otherwise(pos.cast("double"))
     n = F.when(neg == 0, F.lit(0.5)).otherwise(neg.cast("double"))
-    return F.log((p / pos_total) / (n / neg_total))
+    return F.log(F.try_divide(F.try_divide(p, pos_total), F.try_divide(n, neg_total)))
 
 
 def iv_part_expr(pos: Column, neg: Column, pos_total: Column, neg_total: Column) -> Column:
     p = F.when(pos == 0, F.lit(0.5)).otherwise(pos.cast("double"))
     n = F.when(neg == 0, F.lit(0.5)).otherwise(neg.cast("double"))
-    return (p / pos_total - n / neg_total) * woe_expr(pos, neg, pos_total, neg_total)
+    return (F.try_divide(p, pos_total) - F.try_divide(n, neg_total)) * woe_expr(pos, neg, pos_total, neg_total)
 
 
 def woe_table(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:

@@ -240,7 +240,7 @@ def party_intersection_files(spark: SparkSession, base_dir: str, out_dir: str |
     inputs = both.groupBy("party").agg(F.count(F.lit(1)).alias("input_rows"))
     inputs.join(report, "party").write.parquet(f"{root}/report")
     write_party_csv(alice_rows.sortWithinPartitions("uid").repartitionByRange("uid").sortWithinPartitions("uid"), f"{root}/alice")
-    return read_party_csv(spark, f"{root}/alice", BANK_PROFILES_SCHEMA)
+    return read_party_csv(spark, f"{root}/alice", BANK_PROFILES_SCHEMA).orderBy("uid")
 
 
 def assign_batches(spark: SparkSession, base_dir: str) -> DataFrame:

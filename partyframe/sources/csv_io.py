@@ -24,6 +24,9 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+#: The reader gives an empty field the first of these and a quoted empty one the second, and then nulls the first.
+READ_MARKS = {"nullValue": "\x00null", "emptyValue": ""}
+
 
 def write_party_csv(df: DataFrame, path: str, sep: str = ";") -> None:
     """Write one headed CSV folder for a party (one file per partition)."""
@@ -32,7 +35,7 @@ def write_party_csv(df: DataFrame, path: str, sep: str = ";") -> None:
 
 def read_party_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str = ";") -> DataFrame:
     """Read a headed CSV folder with a declared schema; malformed rows fail the read."""
-    return spark.read.options(**{**CSV_OPTIONS, "sep": sep, "mode": "FAILFAST", "multiLine": "true"}).schema(schema).csv(path)
+    return spark.read.options(**{**CSV_OPTIONS, **READ_MARKS, "sep": sep, "mode": "FAILFAST", "multiLine": "true"}).schema(schema).csv(path)
 
 
 def export_and_reload(spark: SparkSession, df: DataFrame, path: str, sep: str = ";") -> DataFrame:

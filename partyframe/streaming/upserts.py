@@ -3,10 +3,10 @@
 A stream of raw rows is read with a declared schema and applied micro-batch
 by micro-batch with ``foreachBatch``: each batch is cleaned and validated,
 invalid rows go to a quarantine side table with their reason, and valid rows
-are upserted by key into a versioned current table. The batch id is the table
-version, so a batch replayed after a restart rewrites the same version from
-the same input, and Spark's checkpoint records which input each batch read:
-a restart neither loses nor doubles rows. The merge keeps the largest row per
+are upserted by key into a versioned current table. The commit log keeps the
+batch id, so a batch replayed after a restart changes nothing, and Spark's
+checkpoint records which input each batch read: a restart neither loses nor
+doubles rows. The merge keeps the largest row per
 key by its ordering columns, so arrival order and batch sizes never change
 the result, and a late older version never wins.
 """
@@ -45,7 +45,7 @@ def upsert_stream(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         valid, quarantined = prepare(batch)
         sides = {"quarantine": quarantined} if quarantined is not None else None
-        table.merge(valid, version=batch_id, sides=sides)
+        table.merge(valid, batch=batch_id, sides=sides)
 
     query = (
         stream.writeStream.foreachBatch(apply_batch)

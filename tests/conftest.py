@@ -1,6 +1,5 @@
 import os
 
-import duckdb
 import pytest
 
 from partyframe.session import local_session
@@ -26,13 +25,3 @@ def sf_dir(data_root):
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
     return os.path.join(data_root, "odd")
-
-
-def duck_over(folder: str):
-    """A DuckDB connection with every Parquet table of the folder as a view under its name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for f in sorted(os.listdir(folder)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
-    return con
