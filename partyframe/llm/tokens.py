@@ -29,7 +29,7 @@ class WordCachingEncoder:
     ids are kept, for up to ``keep`` of both. The ids are those of the whole text.
     """
 
-    def __init__(self, path: str, keep: int = 500_000):
+    def __init__(self, path: str, keep: int = 150_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
