@@ -1,12 +1,13 @@
 """Second-order gradient-boosted trees on binned features, built level by level with Spark aggregates.
 
 Each feature is cut into a few quantile bins (a sketch over the training
-rows). For every tree level one aggregate sums gradients and hessians per
-(class, node, feature, bin); the features are unpivoted in the JVM and summed
-map-side, so the exchange carries only the small histogram. Split finding over
-that histogram runs on the driver. Trees are kept as column expressions (a
-CASE per split), so the margin of any row is a projection and the cached
-binned table is the only data the loop reads.
+rows). For every tree level one pass over the stored bins and margins sums
+gradients and hessians per (class, node, feature, bin) with NumPy; only these
+small histograms are exchanged. Split finding over them runs on the driver. A
+row's node follows from its bins and the splits so far, so nothing is stored
+between levels. Fitted trees name features and values, not bins: any table
+with the feature columns can be scored in one pass, and the trees can be
+saved as a table of nodes.
 
 Gains follow Chen and Guestrin (2016): ``gain = 1/2 [G_L^2/(H_L+l) + G_R^2/(H_R+l) - G^2/(H+l)] - gamma``,
 leaf ``-eta * T(G) / (H + l)`` with T soft-thresholding by ``alpha``. Gains are
@@ -17,14 +18,16 @@ summation order of the aggregate never changes a split.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from partyframe.operators.features import approx_split_points, bin_by_cuts
 from partyframe.session import checkpoint_root
@@ -46,291 +49,253 @@ class BoostParams:
     num_class: int = 1
 
 
-@dataclass
-class BoostedTrees:
-    """Fitted trees: per round and class, a dict node -> ("split", feature index, bin) or ("leaf", value)."""
-
-    features: list[str]
-    cuts: dict[str, list[float]]
-    params: BoostParams
-    trees: list[list[dict]] = field(default_factory=list)
+NODE_SCHEMA = (
+    "tree int, class int, node int, feature string, split double, left_node int, right_node int, missing_left boolean, value double"
+)
 
-    def bin_columns(self) -> list[Column]:
-        """Bin index per feature: 0 for null, then 1.. in value order under right-closed cuts."""
-        return [
-            F.when(F.col(c).isNull(), F.lit(0)).otherwise(bin_by_cuts(F.col(c).cast("double"), self.cuts[c]) + 1).alias(f"__b{i}")
-            for i, c in enumerate(self.features)
-        ]
 
-    def with_bins(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        return df.select(*keep, *self.bin_columns())
-
-    def base_margin(self) -> float:
-        p = self.params.base_score
-        return math.log(p / (1 - p)) if self.params.num_class == 1 else 0.0
+@dataclass
+class BoostedTrees:
+    """Fitted trees: per round and class, a dict node -> ("split", feature, value) or ("leaf", value).
 
-    def margin(self, k: int = 0) -> Column:
-        terms = [_double(self.base_margin())] + [f"({tree_sql(round_trees[k])})" for round_trees in self.trees]
-        return F.expr(" + ".join(terms))
+    Node ``n`` has the children ``2n + 1`` and ``2n + 2``. A row goes left when
+    its feature is null or at most the split value.
+    """
 
-    def predict_proba(self) -> Column:
-        if self.params.num_class == 1:
-            return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin(0)))
-        return softmax_columns([self.margin(k) for k in range(self.params.num_class)])
+    base_margin: float
+    num_class: int = 1
+    trees: list[list[dict]] = field(default_factory=list)
 
     def scored(self, df: DataFrame, keep: Sequence[str], out: str = "prob") -> DataFrame:
-        """``keep`` plus the class probabilities (an array for several classes), margins computed once per row."""
-        binned = self.with_bins(df, keep)
-        margins = binned.select(*keep, F.array(*[self.margin(k) for k in range(self.params.num_class)]).alias("__m"))
-        if self.params.num_class == 1:
-            return margins.select(*keep, (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("__m")[0]))).alias(out))
-        peak = F.array_max("__m")
-        exps = F.transform("__m", lambda v: F.exp(v - peak))
-        total = F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x)
-        return margins.select(*keep, F.transform(exps, lambda e: e / total).alias(out))
-
-
-def softmax_columns(margins: list[Column]) -> Column:
-    peak = F.greatest(*margins)
-    exps = [F.exp(m - peak) for m in margins]
-    total = exps[0]
-    for e in exps[1:]:
-        total = total + e
-    return F.array(*[e / total for e in exps])
-
-
-def _double(v: float) -> str:
-    return f"CAST({float(v)!r} AS DOUBLE)"
-
-
-def tree_sql(tree: dict, node: int = 0) -> str:
-    """A tree as one SQL CASE expression over the bin columns (left when bin <= split bin)."""
-    kind = tree[node]
-    if kind[0] == "leaf":
-        return _double(kind[1])
-    _, f, b = kind
-    return f"CASE WHEN __b{f} <= {int(b)} THEN {tree_sql(tree, 2 * node + 1)} ELSE {tree_sql(tree, 2 * node + 2)} END"
-
-
-def tree_value(tree: dict, node: int = 0) -> Column:
-    # Built as SQL text and parsed once in the JVM: one call instead of one per tree node.
-    return F.expr(tree_sql(tree, node))
-
-
-def _soft(g: float, alpha: float) -> float:
-    if g > alpha:
-        return g - alpha
-    if g < -alpha:
-        return g + alpha
-    return 0.0
-
-
-def _score(g: float, h: float, p: BoostParams) -> float:
-    t = _soft(g, p.alpha)
-    return t * t / (h + p.reg_lambda)
-
-
-def candidate_bins(hist: dict, f: int, n_bins: int, eps: float) -> list[int]:
-    """Local proposal: split candidates at hessian-weighted quantiles k * eps of the node's rows on feature f.
-
-    ``hist`` holds the node's (g, h) per fine base bin, so the proposal is
-    re-made for every node from the level's histogram without another pass.
-    """
-    hs = [hist.get((f, b), (0.0, 0.0))[1] for b in range(n_bins)]
-    total = sum(hs)
-    if total <= 0:
-        return []
-    steps = max(1, int(round(1.0 / eps)))
-    targets = [k * total / steps for k in range(1, steps)]
-    out, cum, t = [], 0.0, 0
-    for b in range(n_bins - 1):
-        cum += hs[b]
-        while t < len(targets) and cum >= targets[t]:
-            if not out or out[-1] != b:
-                out.append(b)
-            t += 1
-    return out
-
-
-def best_split(hist: dict, n_features: int, n_bins: int, p: BoostParams, eps: float | None = None):
-    """hist[(f, b)] = (g, h) for one node; returns (gain, f, b) of the best left = bins <= b split, or None.
+        """``keep`` plus the class probabilities (an array for several classes), one Arrow batch at a time."""
+        used = sorted({kind[1] for classes in self.trees for tree in classes for kind in tree.values() if kind[0] == "split"})
+        several = self.num_class > 1
+        kept = df.select(*keep).schema
+        schema = T.StructType([*kept.fields, T.StructField(out, T.ArrayType(T.DoubleType()) if several else T.DoubleType())])
+
+        def run(batches):
+            for batch in batches:
+                # A null goes left at every split, as the smallest value would.
+                values = {c: pc.fill_null(batch.column(f"__f{i}"), -math.inf).to_numpy(zero_copy_only=False) for i, c in enumerate(used)}
+                margins = np.full((batch.num_rows, self.num_class), self.base_margin)
+                for classes in self.trees:
+                    for k, tree in enumerate(classes):
+                        margins[:, k] += _leaf_values(tree, values, batch.num_rows)
+                p = _probabilities(margins)
+                result = pa.array(list(p), pa.list_(pa.float64())) if several else pa.array(p[:, 0])
+                yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], result], names=schema.names)
+
+        return df.select(*keep, *[F.col(f"`{c}`").cast("double").alias(f"__f{i}") for i, c in enumerate(used)]).mapInArrow(run, schema)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per node; trees count from 1, classes and nodes from 0."""
+        rows = []
+        for t, classes in enumerate(self.trees, start=1):
+            for k, tree in enumerate(classes):
+                for n, kind in sorted(tree.items()):
+                    inner = (kind[1], float(kind[2]), 2 * n + 1, 2 * n + 2, True, None)
+                    rows.append((t, k, n, *(inner if kind[0] == "split" else (None,) * 5 + (float(kind[1]),))))
+        return spark.createDataFrame(rows, NODE_SCHEMA)
+
+    @classmethod
+    def from_table(cls, nodes: DataFrame, base_margin: float = 0.0) -> BoostedTrees:
+        """Trees from a node table, whose size depends on the model's settings only."""
+        rows = nodes.collect()
+        num_class = 1 + max((r["class"] for r in rows), default=0)
+        trees = [[{} for _ in range(num_class)] for _ in range(max((r["tree"] for r in rows), default=0))]
+        for r in rows:
+            kind = ("leaf", r["value"]) if r["feature"] is None else ("split", r["feature"], r["split"])
+            trees[r["tree"] - 1][r["class"]][r["node"]] = kind
+        return cls(base_margin, num_class, trees)
+
+
+def _probabilities(margins: np.ndarray) -> np.ndarray:
+    """Rows x classes; a single column is the probability of class 1."""
+    if margins.shape[1] == 1:
+        return 1.0 / (1.0 + np.exp(-margins))
+    e = np.exp(margins - margins.max(axis=1, keepdims=True))
+    return e / e.sum(axis=1, keepdims=True)
+
+
+def _soft(g: np.ndarray, alpha: float) -> np.ndarray:
+    return np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0)
+
+
+def _score(g: np.ndarray, h: np.ndarray, p: BoostParams) -> np.ndarray:
+    return _soft(g, p.alpha) ** 2 / np.maximum(h + p.reg_lambda, 1e-300)
+
+
+def candidate_bins(h: np.ndarray, eps: float) -> np.ndarray:
+    """Local proposal per feature: True for bins where the running hessian passes a multiple of ``eps`` of the node's total."""
+    steps = max(1, round(1.0 / eps))
+    total = h.sum(axis=1, keepdims=True)
+    passed = np.floor(np.cumsum(h, axis=1) * steps / np.where(total > 0, total, 1.0) + 1e-9)
+    passed = np.minimum(passed, steps - 1)
+    return np.diff(passed, axis=1, prepend=0.0) > 0
+
+
+def best_split(g: np.ndarray, h: np.ndarray, p: BoostParams, eps: float | None = None) -> tuple[int, int] | None:
+    """Feature and last left bin of a node's best split, from its sums per feature and bin; None if no split gains.
 
     With ``eps`` only the node's locally proposed candidates are tried.
     """
-    total_g = sum(v[0] for (f, _), v in hist.items() if f == 0)
-    total_h = sum(v[1] for (f, _), v in hist.items() if f == 0)
-    parent = _score(total_g, total_h, p)
-    best = None
-    for f in range(n_features):
-        allowed = None if eps is None else set(candidate_bins(hist, f, n_bins, eps))
-        gl = hl = 0.0
-        for b in range(n_bins - 1):
-            g, h = hist.get((f, b), (0.0, 0.0))
-            gl += g
-            hl += h
-            if allowed is not None and b not in allowed:
-                continue
-            gr, hr = total_g - gl, total_h - hl
-            if hl < p.min_child_weight or hr < p.min_child_weight:
-                continue
-            gain = round(0.5 * (_score(gl, hl, p) + _score(gr, hr, p) - parent) - p.gamma, 9)
-            if gain > 0 and (best is None or gain > best[0]):
-                best = (gain, f, b)
-    return best, total_g, total_h
-
-
-def _node_update(node_col: str, splits: dict[int, tuple[int, int]]) -> Column:
-    """Move rows at split nodes to their children (left when bin <= split bin); other rows stay."""
-    if not splits:
-        return F.col(node_col)
-    cases = " ".join(
-        f"WHEN {node_col} = {node} THEN CASE WHEN __b{f} <= {int(b)} THEN {2 * node + 1} ELSE {2 * node + 2} END"
-        for node, (f, b) in sorted(splits.items())
-    )
-    return F.expr(f"CASE {cases} ELSE {node_col} END")
-
-
-def _level_histograms(level: DataFrame, bins: list[str], classes: list[int], open_nodes: list[tuple[int, int]], n_bins: int) -> dict:
-    """Gradient and hessian sums per (class, open node, feature, bin): {(k, node): {(f, b): (g, h)}}.
-
-    Each partition fills dense NumPy histograms with ``bincount`` over its
-    Arrow batches; the partial histograms (sized by open nodes, features and
-    bins, never by rows) are added in a tree reduce. Nodes no row reaches are
-    left out.
+    left_g, left_h = np.cumsum(g, axis=1), np.cumsum(h, axis=1)
+    total_g, total_h = left_g[:, -1:], left_h[:, -1:]
+    right_g, right_h = total_g - left_g, total_h - left_h
+    gain = 0.5 * (_score(left_g, left_h, p) + _score(right_g, right_h, p) - _score(total_g, total_h, p)) - p.gamma
+    allowed = (left_h >= p.min_child_weight) & (right_h >= p.min_child_weight)
+    if eps is not None:
+        allowed &= candidate_bins(h, eps)
+    gain = np.where(allowed, np.round(gain, 9), 0.0)
+    gain[:, -1] = 0.0
+    best = int(np.argmax(gain))
+    return divmod(best, g.shape[1]) if gain.flat[best] > 0 else None
+
+
+def _place(tree: dict, values: Mapping | np.ndarray, rows: int) -> np.ndarray:
+    """The node of each row under the splits so far; ``values`` gives a column per feature."""
+    node = np.zeros(rows, np.int64)
+    for n in sorted(tree):
+        if tree[n][0] == "split":
+            here = np.flatnonzero(node == n)
+            node[here] = 2 * n + np.where(values[tree[n][1]][here] <= tree[n][2], 1, 2)
+    return node
+
+
+def _leaf_values(tree: dict, values: Mapping | np.ndarray, rows: int) -> np.ndarray:
+    leaves = np.zeros(max(tree) + 1)
+    for n, kind in tree.items():
+        if kind[0] == "leaf":
+            leaves[n] = kind[1]
+    return leaves[_place(tree, values, rows)]
+
+
+def _gradients(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradients and hessians (rows x classes) of the log loss."""
+    p = _probabilities(margins)
+    if margins.shape[1] == 1:
+        return p - labels[:, None], p * (1.0 - p)
+    return p - (labels[:, None] == np.arange(margins.shape[1])), 2.0 * p * (1.0 - p)
+
+
+def _stack(batch: pa.RecordBatch, prefix: str, n: int) -> np.ndarray:
+    return np.stack([batch.column(f"{prefix}{i}").to_numpy() for i in range(n)])
+
+
+def _add_trees(table: DataFrame, n_features: int, trees: list[dict]) -> DataFrame:
+    """The table with each row's margins moved by the leaves it falls into."""
+    def run(batches):
+        for batch in batches:
+            bins = _stack(batch, "__b", n_features)
+            for k, tree in enumerate(trees):
+                moved = batch.column(f"__m{k}").to_numpy() + _leaf_values(tree, bins, batch.num_rows)
+                batch = batch.set_column(batch.schema.get_field_index(f"__m{k}"), f"__m{k}", pa.array(moved))
+            yield batch
+
+    return table.mapInArrow(run, table.schema)
+
+
+def _level_histograms(table: DataFrame, n_features: int, trees: list[dict], open_nodes: list[tuple[int, int]], n_bins: int) -> dict:
+    """Gradient and hessian sums per feature and bin: {(class, open node): (g, h)}.
+
+    Each partition adds its Arrow batches into dense histograms, sized by open
+    nodes, features and bins, never by rows; a tree reduce adds these. Nodes
+    that no row reaches are left out.
     """
-    slots = len(open_nodes)
-    n_features = len(bins)
-    size = slots * n_features * n_bins
-    lookups = {}
+    shape = (len(open_nodes), n_features, n_bins)
+    slots: dict[int, dict[int, int]] = {}
     for i, (k, node) in enumerate(open_nodes):
-        lookups.setdefault(k, {})[node] = i
-    tables = {}
-    for k, nodes in lookups.items():
-        lut = np.full(max(nodes) + 1, -1, dtype=np.int64)
-        for node, i in nodes.items():
-            lut[node] = i
-        tables[k] = lut
-    columns = [*bins, *[f"__{p}{k}" for k in tables for p in ("g", "h", "n")]]
+        slots.setdefault(k, {})[node] = i
 
     def partial(batches):
-        g_hist, h_hist, count = np.zeros(size), np.zeros(size), np.zeros(slots)
-        offsets = np.arange(n_features, dtype=np.int64) * n_bins
-        for pdf in batches:
-            if not len(pdf):
+        g_hist, h_hist, count = np.zeros(shape), np.zeros(shape), np.zeros(len(open_nodes))
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            b = pdf[bins].to_numpy(dtype=np.int64)
-            for k, lut in tables.items():
-                nodes = pdf[f"__n{k}"].to_numpy(dtype=np.int64)
-                slot = np.where(nodes < len(lut), lut[np.minimum(nodes, len(lut) - 1)], -1)
-                keep = slot >= 0
-                if not keep.any():
-                    continue
-                idx = (slot[keep][:, None] * (n_features * n_bins) + offsets[None, :] + b[keep]).ravel()
-                g = np.repeat(pdf[f"__g{k}"].to_numpy(dtype=np.float64)[keep], n_features)
-                h = np.repeat(pdf[f"__h{k}"].to_numpy(dtype=np.float64)[keep], n_features)
-                g_hist += np.bincount(idx, weights=g, minlength=size)
-                h_hist += np.bincount(idx, weights=h, minlength=size)
-                count += np.bincount(slot[keep], minlength=slots)
-        yield pd.DataFrame({"g": [g_hist], "h": [h_hist], "n": [count]})
-
-    parts = level.select(*columns).mapInPandas(partial, "g array<double>, h array<double>, n array<double>")
-    g_all, h_all, n_all = parts.rdd.map(lambda r: (np.asarray(r["g"]), np.asarray(r["h"]), np.asarray(r["n"]))).treeReduce(
-        lambda a, c: (a[0] + c[0], a[1] + c[1], a[2] + c[2]), depth=2
-    )
-    g_all = g_all.reshape(slots, n_features, n_bins)
-    h_all = h_all.reshape(slots, n_features, n_bins)
-    out = {}
-    for i, key in enumerate(open_nodes):
-        if n_all[i] <= 0:
-            continue
-        out[key] = {(f, b): (float(g_all[i, f, b]), float(h_all[i, f, b])) for f in range(n_features) for b in range(n_bins)}
-    return out
-
-
-def fit_boosted_trees(df: DataFrame, features: Sequence[str], label: str, params: BoostParams) -> BoostedTrees:
+            bins = _stack(batch, "__b", n_features)
+            g, h = _gradients(_stack(batch, "__m", len(trees)).T, batch.column("__y").to_numpy())
+            for k, nodes in slots.items():
+                placed = _place(trees[k], bins, batch.num_rows)
+                for node, i in nodes.items():
+                    rows = np.flatnonzero(placed == node)
+                    count[i] += len(rows)
+                    for f in range(n_features):
+                        b = bins[f, rows]
+                        g_hist[i, f] += np.bincount(b, weights=g[rows, k], minlength=n_bins)
+                        h_hist[i, f] += np.bincount(b, weights=h[rows, k], minlength=n_bins)
+        yield pa.RecordBatch.from_pydict({"sums": [g_hist.tobytes() + h_hist.tobytes() + count.tobytes()]})
+
+    parts = table.mapInArrow(partial, "sums binary").rdd.map(lambda r: np.frombuffer(bytes(r["sums"])))
+    total = parts.treeReduce(np.add, depth=2)
+    size = math.prod(shape)
+    g_all, h_all, n_all = total[:size].reshape(shape), total[size : 2 * size].reshape(shape), total[2 * size :]
+    return {key: (g_all[i], h_all[i]) for i, key in enumerate(open_nodes) if n_all[i] > 0}
+
+
+def fit_boosted_trees(
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    params: BoostParams,
+    known_cuts: Mapping[str, Sequence[float]] | None = None,
+    keep_going: Callable[[BoostedTrees], bool] | None = None,
+) -> BoostedTrees:
     """Fit boosted trees; ``label`` is 0/1 for one class, or 0..K-1 with ``params.num_class = K``.
 
-    Every row carries its margins (one per class) and, while a tree grows,
-    its current node per class. A level is one histogram aggregate plus one
-    projection that moves rows at the new splits to their children, so the
-    expressions stay as small as one level's splits. Each round ends by adding
-    the leaf values to the margins and checkpointing, which cuts the lineage.
+    ``known_cuts`` gives the cut points of features that need no sketch, such
+    as 0/1 flags. After each round ``keep_going`` sees the trees so far and
+    may end the fit. The table of bins and margins is written to the
+    checkpoint folder once a round, which cuts the lineage.
     """
     # Fine base bins from one global sketch; with sketch_eps each node then proposes about 1 / eps
     # candidates from its own hessian-weighted quantiles (the local proposal), while max_bin fixes the bins.
-    if params.max_bin is not None:
-        cuts = approx_split_points(df, features, 1.0 / params.max_bin)
-        local_eps = None
-    else:
-        cuts = approx_split_points(df, features, 1.0 / params.base_bins)
-        local_eps = params.sketch_eps
-    model = BoostedTrees(list(features), cuts, params)
-    n_bins = 2 + max((len(v) for v in cuts.values()), default=0)
+    known = known_cuts or {}
+    sketched = [c for c in features if c not in known]
+    found = approx_split_points(df, sketched, 1.0 / (params.max_bin or params.base_bins)) if sketched else {}
+    cuts = [sorted(set(known[c] if c in known else found[c])) for c in features]
+    local_eps = params.sketch_eps if params.max_bin is None else None
+    n_bins = 2 + max((len(v) for v in cuts), default=0)
     K = params.num_class
-    classes = list(range(K))
+    base = math.log(params.base_score / (1 - params.base_score)) if K == 1 else 0.0
+    model = BoostedTrees(base, K)
     checkpoint_root(df.sparkSession)
-    bins = [f"__b{i}" for i in range(len(features))]
-    table = model.with_bins(df, [F.col(label).cast("int").alias("__y")]).withColumn(
-        "__m", F.array(*[F.lit(model.base_margin()) for _ in classes])
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    for _ in range(params.rounds):
-        # Gradients and hessians from the margins, materialised once per round.
-        if K == 1:
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("__m")[0]))
-            probs = F.array(p)
-        else:
-            peak = F.array_max("__m")
-            exps = F.transform("__m", lambda v: F.exp(v - peak))
-            probs = F.transform(exps, lambda e: e / F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x))
-        staged = table.withColumn("__p", probs)
-        grads = {}
-        for k in classes:
-            pk = F.col("__p")[k]
-            yk = F.col("__y").cast("double") if K == 1 else (F.col("__y") == k).cast("double")
-            grads[f"__g{k}"] = pk - yk
-            grads[f"__h{k}"] = pk * (F.lit(1.0) - pk) * (F.lit(1.0) if K == 1 else F.lit(2.0))
-            grads[f"__n{k}"] = F.lit(0)
-        level = staged.select("__y", "__m", *bins, *[v.alias(n) for n, v in grads.items()]).persist(StorageLevel.MEMORY_AND_DISK)
-        trees: list[dict] = [dict() for _ in classes]
+    # Bin 0 holds nulls; the others follow in value order.
+    bins = [F.coalesce(bin_by_cuts(F.col(c).cast("double"), v) + 1, F.lit(0)).cast("smallint").alias(f"__b{i}") for i, (c, v) in enumerate(zip(features, cuts))]
+    table = df.select(F.col(label).cast("int").alias("__y"), *bins, *[F.lit(base).alias(f"__m{k}") for k in range(K)])
+    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    for r in range(params.rounds):
+        trees: list[dict] = [{} for _ in range(K)]
         for depth in range(params.max_depth + 1):
-            open_nodes = {(k, n) for k in classes for n in _open_nodes(trees[k], depth)}
+            open_nodes = [(k, n) for k in range(K) for n in _open_nodes(trees[k], depth)]
             if not open_nodes:
                 break
-            hists = _level_histograms(level, bins, classes, sorted(open_nodes), n_bins)
-            new_splits: dict[int, dict[int, tuple[int, int]]] = {k: {} for k in classes}
-            for (k, node) in sorted(open_nodes):
-                hist = hists.get((k, node))
-                if not hist:
+            hists = _level_histograms(table, len(cuts), trees, open_nodes, n_bins)
+            for k, node in open_nodes:
+                if (k, node) not in hists:
                     trees[k][node] = ("leaf", 0.0)
                     continue
-                split, g, h = best_split(hist, len(features), n_bins, params, local_eps)
-                if split is None or depth == params.max_depth:
-                    trees[k][node] = ("leaf", -params.eta * _soft(g, params.alpha) / (h + params.reg_lambda))
+                g, h = hists[k, node]
+                split = best_split(g, h, params, local_eps) if depth < params.max_depth else None
+                if split is None:
+                    trees[k][node] = ("leaf", float(-params.eta * _soft(g[0].sum(), params.alpha) / (h[0].sum() + params.reg_lambda)))
                 else:
-                    trees[k][node] = ("split", split[1], split[2])
-                    new_splits[k][node] = (split[1], split[2])
-            if any(new_splits.values()):
-                moved = level.withColumns({f"__n{k}": _node_update(f"__n{k}", new_splits[k]) for k in classes if new_splits[k]})
-                moved = moved.persist(StorageLevel.MEMORY_AND_DISK)
-                level.unpersist()
-                level = moved
-        for k in classes:
-            for node in list(_open_nodes(trees[k], params.max_depth + 1)):
-                trees[k][node] = ("leaf", 0.0)
-        model.trees.append(trees)
-        leaf_maps = []
-        for k in classes:
-            leaves = {n: v[1] for n, v in trees[k].items() if v[0] == "leaf"}
-            lookup = F.create_map(*[x for n, v in sorted(leaves.items()) for x in (F.lit(n), F.lit(float(v)))])
-            leaf_maps.append(F.col("__m")[k] + F.coalesce(F.element_at(lookup, F.col(f"__n{k}")), F.lit(0.0)))
-        updated = level.select("__y", *bins, F.array(*leaf_maps).alias("__m")).checkpoint(eager=True)
-        level.unpersist()
-        table.unpersist()
-        table = updated
+                    trees[k][node] = ("split", *split)
+        model.trees.append([_by_value(tree, features, cuts) for tree in trees])
+        if keep_going is not None and not keep_going(model):
+            break
+        if r + 1 < params.rounds:
+            moved = _add_trees(table, len(cuts), trees).checkpoint()
+            table.unpersist()
+            table = moved
     table.unpersist()
     return model
 
 
+def _by_value(tree: dict, features: Sequence[str], cuts: list[list[float]]) -> dict:
+    """The tree with feature names and split values; after bin 0 the split is below every value, so only nulls go left."""
+    return {n: ("split", features[k[1]], cuts[k[1]][k[2] - 1] if k[2] else -math.inf) if k[0] == "split" else k for n, k in tree.items()}
+
+
 def _open_nodes(tree: dict, depth: int) -> list[int]:
     """Nodes at ``depth`` reachable through splits and not yet decided."""
     level = [0]

@@ -163,7 +163,6 @@ def newton_logistic(
     converged = False
     n = 0
     hess = np.eye(d)
-    prev_obj = math.inf
     for _ in range(max_iter):
         margin = cols[0] * F.lit(float(theta[0]))
         for j in range(1, d):
@@ -171,7 +170,7 @@ def newton_logistic(
         p = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
         y = F.col(label).cast("double")
         wgt = p * (F.lit(1.0) - p)
-        aggs = [F.count(F.lit(1)).alias("n"), F.sum(-F.log(F.when(y == 1, p).otherwise(F.lit(1.0) - p))).alias("nll")]
+        aggs = [F.count(F.lit(1)).alias("n")]
         aggs += [F.sum((p - y) * cols[j]).alias(f"g{j}") for j in range(d)]
         aggs += [F.sum(wgt * cols[i] * cols[j]).alias(f"h{i}_{j}") for i in range(d) for j in range(i, d)]
         row = df.agg(*aggs).first()
@@ -187,16 +186,16 @@ def newton_logistic(
         penalty[0] = 0.0
         grad = grad + penalty * theta
         h = hess / n + np.diag(penalty)
-        obj = row["nll"] / n + 0.5 * l2 * float(theta[1:] @ theta[1:])
         try:
             step = np.linalg.solve(h, grad)
         except np.linalg.LinAlgError:
             break
         theta = theta - step
-        if np.max(np.abs(step)) < tol or abs(prev_obj - obj) < tol * max(1.0, abs(obj)):
-            converged = bool(np.all(np.isfinite(theta)) and np.max(np.abs(theta)) < 1e6)
+        # Without an optimum the loss flattens while the steps stay long and the information vanishes.
+        if np.max(np.abs(step)) < tol * max(1.0, float(np.max(np.abs(theta)))):
+            eigen = np.linalg.eigvalsh(h)
+            converged = bool(np.all(np.isfinite(theta)) and eigen[0] > 1e-10 * max(1.0, eigen[-1]))
             break
-        prev_obj = obj
     model = LinearModel(dict(zip(features, theta[1:].tolist())), float(theta[0]))
     return model, {"converged": converged, "fisher": hess, "n": n}
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,7 +30,7 @@ def score_histogram(df: DataFrame, score: str, label: str) -> DataFrame:
 
 def binary_metrics(df: DataFrame, score: str, label: str, threshold: float = 0.5) -> dict:
     """Positives, negatives, AUC (ties one half), KS (thresholds at distinct scores, score >= t) and F1 at ``score > threshold``."""
-    hist = score_histogram(df, score, label)
+    hist = score_histogram(df, score, label).persist(StorageLevel.MEMORY_AND_DISK)
     totals = hist.agg(
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
@@ -51,6 +52,7 @@ def binary_metrics(df: DataFrame, score: str, label: str, threshold: float = 0.5
         ).first()
         auc = row["pairs"] / (P * N)
         ks = row["ks"]
+    hist.unpersist()
     fn = P - tp
     f1 = 0.0 if (tp + fp) == 0 or P == 0 else (2 * tp / (2 * tp + fp + fn))
     return {"positives": int(P), "negatives": int(N), "total": int(P + N), "auc": auc, "ks": ks, "f1": f1}
@@ -77,13 +79,14 @@ def bucket_report(df: DataFrame, score: str, label: str, key: str, buckets: int
     """Equal-frequency buckets by score descending (ties by key): counts and cumulative precision, recall, FPR, lift."""
     rows = df.filter(F.col(score).isNotNull() & F.col(label).isNotNull()).select(
         key, F.col(score).cast("double").alias("__s"), F.col(label).alias("__y")
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     n = rows.count()
     if n == 0:
         return df.sparkSession.createDataFrame(
             [], "bucket int, rows bigint, positives bigint, min_score double, precision double, recall double, fpr double, lift double"
         )
     ranked = global_positions(rows, [F.col("__s").desc(), F.col(key).asc()], out="__r")
+    rows.unpersist()  # the positions are in the checkpoint folder
     bucketed = ranked.withColumn("bucket", (F.floor(F.col("__r") * buckets / F.lit(n)) + 1).cast("int"))
     per = bucketed.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -1,8 +1,8 @@
 """Feature engineering as fit (one aggregate, small state) and transform (one projection).
 
 Fitted state is read back to the driver only when its size is bounded by the
-number of columns, bins or categories, never by the number of rows;
-vocabularies are capped and fail clearly above the cap.
+number of columns or bins, or is as wide as the model that uses it. Codes of
+categories stay a table that is joined, so any number of them works.
 """
 
 from __future__ import annotations
@@ -11,62 +11,61 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-MAX_LEVELS = 1024
+from partyframe.operators.ordering import global_positions
 
+#: Level codes that may be sent to every executor; above it Spark shuffles the join.
+BROADCAST_LEVELS = 100_000
 
-# --- categories ---------------------------------------------------------------------------
 
+# --- categories ---------------------------------------------------------------------------
 
-def fit_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list:
-    """Distinct non-null values of a column, ascending (strings by code point)."""
-    rows = df.select(column).filter(F.col(column).isNotNull()).distinct().limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} categories")
-    return sorted(r[0] for r in rows)
 
+def level_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
+    """Rows per value of several columns in one job, values ascending, nulls under None.
 
-def fit_levels_many(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list]:
-    """Distinct non-null values of several columns in one job (unpivoted, deduplicated map-side), ascending."""
+    For one-hot columns, whose number is the width of the model that reads them.
+    """
     pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])
-    distinct = df.select(F.inline(pairs)).filter(F.col("v").isNotNull()).distinct()
-    counts = {r["c"]: r["count"] for r in distinct.groupBy("c").count().collect()}
-    too_many = sorted(c for c, n in counts.items() if n > max_levels)
-    if too_many:
-        raise ValueError(f"{too_many} have more than {max_levels} categories")
     types = dict(df.dtypes)
     convert = {c: int if types[c] in ("tinyint", "smallint", "int", "bigint") else float if types[c] in ("float", "double") else str for c in columns}
-    out: dict[str, list] = {c: [] for c in columns}
-    for r in distinct.collect():
-        out[r["c"]].append(convert[r["c"]](r["v"]))
-    return {c: sorted(v) for c, v in out.items()}
+    out: dict[str, dict] = {c: {} for c in columns}
+    for r in df.select(F.inline(pairs)).groupBy("c", "v").count().collect():
+        out[r["c"]][None if r["v"] is None else convert[r["c"]](r["v"])] = r["count"]
+    return {c: dict(sorted(v.items(), key=lambda kv: (kv[0] is None, kv[0]))) for c, v in out.items()}
 
 
-def label_codes(column: Column | str, levels: Sequence) -> Column:
-    """0-based position of the value among the fitted levels; null (or unseen) gives null."""
-    col = F.col(column) if isinstance(column, str) else column
-    pos = F.array_position(F.array(*[F.lit(v) for v in levels]), col)
-    return F.when(pos > 0, (pos - 1).cast("int"))
+def label_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Codes of text columns as a table (column, value, code): 0-based in code-point order per column, nulls left out."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])
+    levels = df.select(F.inline(pairs)).filter(F.col("value").isNotNull()).distinct()
+    return global_positions(levels, ["value"], partition_by=["column"], out="code")
+
+
+def encode_labels(df: DataFrame, codes: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add the code of each column (name -> new name) by joining ``label_codes``; null and unknown values get null."""
+    small = codes.count() <= BROADCAST_LEVELS
+    for c, out in columns.items():
+        own = codes.filter(F.col("column") == c).select(F.col("value").alias(f"__{c}"), F.col("code").cast("int").alias(f"__{c}_code"))
+        joined = df.join(F.broadcast(own) if small else own, F.col(c) == F.col(f"__{c}"), "left")
+        df = joined.withColumn(out, F.col(f"__{c}_code")).drop(f"__{c}", f"__{c}_code")
+    return df
 
 
-def one_hot_columns(column: str, levels: Sequence, prefix: str | None = None) -> dict[str, Column]:
-    """One 0/1 column ``{prefix}_{level}`` per level; null or unseen gives all zeros."""
-    name = prefix or column
-    return {f"{name}_{v}": F.coalesce((F.col(column) == F.lit(v)).cast("int"), F.lit(0)) for v in levels}
+def one_hot_columns(column: str, levels: Sequence) -> dict[str, Column]:
+    """One 0/1 column ``{column}_{level}`` per level; null or unseen gives all zeros."""
+    return {f"{column}_{v}": F.coalesce((F.col(column) == F.lit(v)).cast("int"), F.lit(0)) for v in levels}
 
 
 def one_hot_long(df: DataFrame, key: str, column: str, levels: Sequence) -> DataFrame:
     """One row per key and level with its 0/1 flag, for long-form output."""
-    flags = F.array(
-        *[
-            F.struct(F.lit(f"{column}_{v}").alias("column"), F.coalesce((F.col(column) == F.lit(v)).cast("int"), F.lit(0)).alias("flag"))
-            for v in levels
-        ]
-    )
-    return df.select(key, F.inline(flags))
+    each = df.select(key, column, F.explode(F.lit(list(levels))).alias("__level"))
+    flag = F.coalesce((F.col(column) == F.col("__level")).cast("int"), F.lit(0))
+    return each.select(key, F.concat(F.lit(f"{column}_"), F.col("__level")).alias("column"), flag.alias("flag"))
 
 
 # --- scaling ------------------------------------------------------------------------------
@@ -285,6 +284,7 @@ def fit_chimerge(df: DataFrame, column: str, label: str, target_bins: int, start
     Returns bins in value order with ``bin_no`` from 1, plus a null bin
     (``bin_no`` 0) when the column has nulls.
     """
+    df = df.select(column, label).persist(StorageLevel.MEMORY_AND_DISK)
     cuts = exact_quantile_cuts(df, column, start_steps)
     prebin = bin_by_cuts(F.col(column).cast("double"), cuts)
     counts = (
@@ -293,6 +293,7 @@ def fit_chimerge(df: DataFrame, column: str, label: str, target_bins: int, start
         .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.when(F.col("y") == 1, 1).otherwise(0)).alias("positives"))
         .collect()
     )
+    df.unpersist()
     by_bin = {r["b"]: (r["rows"], r["positives"]) for r in counts}
     start = []
     for k in range(len(cuts) + 1):
@@ -306,6 +307,21 @@ def fit_chimerge(df: DataFrame, column: str, label: str, target_bins: int, start
     return out
 
 
+def bin_woe(bins: Sequence[Mapping]) -> dict[int, float | None]:
+    """Weight of evidence per ``bin_no``, a zero count replaced by 0.5; null if a class is absent."""
+    pos = sum(b["positives"] for b in bins)
+    neg = sum(b["rows"] - b["positives"] for b in bins)
+    if not pos or not neg:
+        return {b["bin_no"]: None for b in bins}
+    return {b["bin_no"]: math.log(((b["positives"] or 0.5) / pos) / (((b["rows"] - b["positives"]) or 0.5) / neg)) for b in bins}
+
+
+def woe_of_bins(column: Column | str, rules: Sequence[Mapping]) -> Column:
+    """The ``woe`` of the bin that holds a value, from rules with bin_no, lo, hi and woe."""
+    mapping = F.create_map(*[x for r in rules for x in (F.lit(r["bin_no"]), F.lit(r["woe"]).cast("double"))])
+    return F.element_at(mapping, bin_number(column, rules))
+
+
 def bin_number(column: Column | str, bins: Sequence[Mapping]) -> Column:
     """The ``bin_no`` of a value under fitted (lo, hi] bins; outer bins open; null to the null bin if fitted."""
     col = F.col(column) if isinstance(column, str) else column

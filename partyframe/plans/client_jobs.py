@@ -164,14 +164,13 @@ def column_mode(spark: SparkSession, base_dir: str) -> DataFrame:
 def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occupation coded 0..k-1 in code-point order of the cleaned categories."""
     current = current_profiles(read_table(spark, base_dir, "bank_profiles"))
-    levels = fe.fit_levels(current, "job")
-    return current.select("uid", "job", fe.label_codes("job", levels).alias("job_code"))
+    return fe.encode_labels(current.select("uid", "job"), fe.label_codes(current, ["job"]), {"job": "job_code"})
 
 
 def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Marital status one-hot in long form: one row per client and level."""
     current = current_profiles(read_table(spark, base_dir, "bank_profiles"))
-    levels = fe.fit_levels(current, "marital")
+    levels = [v for v in fe.level_counts(current, ["marital"])["marital"] if v is not None]
     return fe.one_hot_long(current, "uid", "marital", levels)
 
 
@@ -262,19 +261,28 @@ def chimerge_bins(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "bin_no int, lo double, hi double, rows bigint, positives bigint")
 
 
+def _duration_rules(aligned: DataFrame) -> list[dict]:
+    bins = _duration_bins(aligned)
+    woe = fe.bin_woe(bins)
+    return [{**b, "woe": woe[b["bin_no"]]} for b in bins]
+
+
 def woe_substitute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each aligned client's duration replaced by the WOE of its ChiMerge bin (fitted on training clients)."""
     aligned = read_aligned(spark, base_dir).select("uid", "duration", "y")
-    bins = _duration_bins(aligned)
-    P = sum(b["positives"] for b in bins)
-    N = sum(b["rows"] - b["positives"] for b in bins)
-    binned = aligned.withColumn("bin_no", fe.bin_number(F.col("duration").cast("double"), bins))
-    import math
-
-    woe = {}
-    for b in bins:
-        pos = b["positives"] or 0.5
-        neg = (b["rows"] - b["positives"]) or 0.5
-        woe[b["bin_no"]] = math.log((pos / P) / (neg / N)) if P and N else None
-    mapping = F.create_map(*[x for k, v in woe.items() for x in (F.lit(k), F.lit(v).cast("double"))])
-    return binned.select("uid", "bin_no", F.element_at(mapping, F.col("bin_no")).alias("duration_woe"))
+    return substitute_duration(aligned, _duration_rules(aligned))
+
+
+def substitute_duration(aligned: DataFrame, rules: list[dict]) -> DataFrame:
+    """uid, bin_no and duration_woe under fitted or reloaded rules."""
+    duration = F.col("duration").cast("double")
+    return aligned.select("uid", fe.bin_number(duration, rules).alias("bin_no"), fe.woe_of_bins(duration, rules).alias("duration_woe"))
+
+
+def woe_rules_export(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The fitted duration rules saved as a table and read back, ready to substitute new clients without a fit."""
+    path = path or scratch_path(spark, "woe_rules")
+    rules = _duration_rules(read_aligned(spark, base_dir).select("uid", "duration", "y"))
+    rows = [("duration", r["bin_no"], r["lo"], r["hi"], r["woe"]) for r in rules]
+    spark.createDataFrame(rows, "feature string, bin_no int, lo double, hi double, woe double").coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)

@@ -18,7 +18,7 @@ from partyframe.models import networks as nets
 from partyframe.functions.vectors import argmax
 from partyframe.models.boosting import BoostParams, fit_boosted_trees
 from partyframe.models.linear import LinearModel, gradient_descent
-from partyframe.models.local_sgd import fit_by_averaging, matrix, shard_rows
+from partyframe.models.local_sgd import SHARDS, fit_by_averaging, matrix, shard_rows
 from partyframe.operators import features as fe
 from partyframe.operators import graph_attention as ga
 from partyframe.sources.graph import clean_edges
@@ -122,10 +122,10 @@ def _mlp_epoch(params, rows, epoch):
     return params
 
 
-def mlp_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+def mlp_fit(spark: SparkSession, base_dir: str, shards: int = SHARDS) -> DataFrame:
     """Dense ReLU network 30-15-8-1 with half squared error, plain SGD in batches of 10; test samples' scores."""
     train, test, _ = _split_panels(spark, base_dir)
-    sharded = shard_rows(train, "sample_id")
+    sharded = shard_rows(train, "sample_id", shards=shards)
     params = nets.init_dense(np.random.default_rng(NET_SEED), MLP_WIDTHS, "mlp.")
     params = fit_by_averaging(sharded, params, _mlp_epoch, MLP_EPOCHS)
     sharded.unpersist()
@@ -155,7 +155,7 @@ def _logistic_epoch(params, rows, epoch):
     return params
 
 
-def mixed_frame_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
+def mixed_frame_logistic(spark: SparkSession, base_dir: str, shards: int = SHARDS) -> DataFrame:
     """Logistic SGD on the lab panel held as 3 row blocks x 3 column parties; block models averaged by rows each epoch.
 
     The blocks are assembled into one keyed table (one join per block), each
@@ -168,7 +168,7 @@ def mixed_frame_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     scaler = fe.fit_standard(train, LAB_FEATURES)
     scaled = table.select("sample_id", "block", "u", F.col("label").cast("double").alias("label"),
                           *[F.coalesce(scaler.column(c), F.lit(0.0)).alias(c) for c in LAB_FEATURES])
-    sharded = shard_rows(scaled.filter(F.col("u") < F.lit(TRAIN_SHARE)), "sample_id", group="block")
+    sharded = shard_rows(scaled.filter(F.col("u") < F.lit(TRAIN_SHARE)), "sample_id", group="block", shards=shards)
     params = {"w": np.zeros(len(LAB_FEATURES)), "b": np.zeros(1)}
     params = fit_by_averaging(sharded, params, _logistic_epoch, MIXED_EPOCHS)
     sharded.unpersist()
@@ -226,7 +226,7 @@ def _split_net_epoch(params, rows, epoch):
     return params
 
 
-def split_network_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+def split_network_fit(spark: SparkSession, base_dir: str, shards: int = SHARDS) -> DataFrame:
     """Two towers (alice's profile columns, bob's contact columns; dense 100, 64) fused by a dense 64 head.
 
     Categories are label-encoded and every column min-max scaled with levels
@@ -235,13 +235,12 @@ def split_network_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     aligned = read_aligned(spark, base_dir).withColumn("u", seeded_uniform("uid", SPLIT_SEED))
     train = aligned.filter(F.col("u") < F.lit(TRAIN_SHARE))
-    levels = fe.fit_levels_many(train, CLIENT_CATEGORIES)
-    coded = aligned.withColumns({c: fe.label_codes(c, levels[c]) for c in CLIENT_CATEGORIES})
+    coded = fe.encode_labels(aligned, fe.label_codes(train, CLIENT_CATEGORIES), {c: c for c in CLIENT_CATEGORIES})
     columns = [*ALICE_COLUMNS, *BOB_COLUMNS]
     scaler = fe.fit_minmax(coded.filter(F.col("u") < F.lit(TRAIN_SHARE)), columns)
     scaled = coded.select("uid", "u", F.col("y").cast("double").alias("y"),
                           *[F.coalesce(scaler.column(c), F.lit(0.0)).alias(c) for c in columns])
-    sharded = shard_rows(scaled.filter(F.col("u") < F.lit(TRAIN_SHARE)), "uid")
+    sharded = shard_rows(scaled.filter(F.col("u") < F.lit(TRAIN_SHARE)), "uid", shards=shards)
     rng = np.random.default_rng(NET_SEED)
     params = {
         **nets.init_dense(rng, [len(ALICE_COLUMNS), *TOWER_WIDTHS], "alice."),
@@ -300,10 +299,10 @@ def labelled_digit_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return positioned.withColumn("split", F.when(F.col("position") < cutoff, "train").otherwise("test")).drop("position")
 
 
-def fit_digit_classifier(spark: SparkSession, base_dir: str) -> tuple[dict, DataFrame]:
+def fit_digit_classifier(spark: SparkSession, base_dir: str, shards: int = SHARDS) -> tuple[dict, DataFrame]:
     """Train the classifier locally per party; after every local epoch average weights by training rows."""
     labelled = labelled_digit_split(spark, base_dir)
-    sharded = shard_rows(labelled.filter(F.col("split") == "train"), "image_id", group="party")
+    sharded = shard_rows(labelled.filter(F.col("split") == "train"), "image_id", group="party", shards=shards)
     params = nets.init_conv(np.random.default_rng(NET_SEED), CONV_FILTERS, CONV_KERNEL, POOLED, DIGIT_CLASSES)
     params = fit_by_averaging(sharded, params, _digit_epoch, DIGIT_EPOCHS)
     sharded.unpersist()
@@ -315,17 +314,17 @@ def _digit_scores(p, rows):
     return pd.DataFrame({"image_id": rows["image_id"], "scores": list(probs), "pred": probs.argmax(axis=1).astype("int32")})
 
 
-def federated_average_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+def federated_average_fit(spark: SparkSession, base_dir: str, shards: int = SHARDS) -> DataFrame:
     """Each party's test images (the last 30% by image_id) with the averaged model's predicted digit."""
-    params, labelled = fit_digit_classifier(spark, base_dir)
+    params, labelled = fit_digit_classifier(spark, base_dir, shards)
     test = labelled.filter(F.col("split") == "test")
     scored = score_partitions(test, ["image_id", "pixels"], params, _digit_scores, "image_id long, scores array<double>, pred int")
     return scored.select("image_id", "pred")
 
 
-def image_classifier_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+def image_classifier_scoring(spark: SparkSession, base_dir: str, shards: int = SHARDS) -> DataFrame:
     """Every distinct complete image scored in Arrow batches: ten class probabilities and the top class."""
-    params, _ = fit_digit_classifier(spark, base_dir)
+    params, _ = fit_digit_classifier(spark, base_dir, shards)
     images = complete_images(spark, base_dir)
     return score_partitions(images, ["image_id", "pixels"], params, _digit_scores, "image_id long, scores array<double>, pred int")
 
@@ -349,11 +348,10 @@ def graph_attention(spark: SparkSession, base_dir: str) -> DataFrame:
     nodes = read_table(spark, base_dir, "paper_nodes")
     edges = clean_edges(nodes, read_table(spark, base_dir, "paper_citations"), symmetric=False)
     weights = ga.attention_weights(range(VOCAB_SIZE), ATTENTION_HEADS, ATTENTION_WIDTH, GRAPH_SEED)
-    projected = ga.project_nodes(nodes, "word_ids", weights, ATTENTION_HEADS, ATTENTION_WIDTH)
-    return ga.attend(projected, edges, ATTENTION_HEADS, ATTENTION_WIDTH)
+    return ga.attend(nodes, "word_ids", edges, weights)
 
 
-GNN_WIDTH = 16
+GNN_WIDTH = 256
 GNN_HIDDEN = [64, 32]
 GNN_CLASSES = 7
 GNN_RATE = 0.001
@@ -362,61 +360,80 @@ GNN_BATCH = 32
 GNN_EPOCHS = 10
 
 
-def _gnn_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
-    """Per paper: each party's attention output over its own vocabulary range, side by side, with label and split."""
-    nodes = read_table(spark, base_dir, "paper_nodes")
-    edges = clean_edges(nodes, read_table(spark, base_dir, "paper_citations"), symmetric=True)
-    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+def _gnn_inputs(rows: pd.DataFrame) -> list[np.ndarray]:
+    """Per party, nodes x (heads * vocabulary): the attention each word gets."""
+    return [
+        ga.share_matrix(rows[f"{party}_words"], rows[f"{party}_shares"], len(vocab), ATTENTION_HEADS).reshape(len(rows), -1)
+        for party, vocab in PARTY_VOCAB.items()
+    ]
+
+
+GNN_TOWERS = [f"{party}." for party in PARTY_VOCAB]
+
+
+def fit_graph_classifier(spark: SparkSession, base_dir: str, shards: int = SHARDS) -> tuple[dict, DataFrame]:
+    """Two parties' attention layers and three dense layers, trained on the training papers; weights and all papers' inputs.
+
+    Each party attends to neighbours' words in its own vocabulary range, with
+    four heads of width 256 that are averaged, a bias and ReLU. How papers
+    weigh their neighbours follows from the seeded first projections; the
+    projections, biases and dense layers are trained.
+    """
+    nodes = read_table(spark, base_dir, "paper_nodes").dropDuplicates(["node_id"])
+    edges = clean_edges(nodes, read_table(spark, base_dir, "paper_citations"), symmetric=True).persist(StorageLevel.MEMORY_AND_DISK)
     table = nodes.select("node_id", "label", "split")
-    columns = []
+    params = nets.init_dense(np.random.default_rng(NET_SEED), [GNN_WIDTH * len(PARTY_VOCAB), *GNN_HIDDEN, GNN_CLASSES], "head.")
     for i, (party, vocab) in enumerate(PARTY_VOCAB.items()):
         weights = ga.attention_weights(vocab, ATTENTION_HEADS, GNN_WIDTH, GRAPH_SEED + i)
-        projected = ga.project_nodes(nodes, "word_ids", weights, ATTENTION_HEADS, GNN_WIDTH)
-        out = ga.attend(projected, edges, ATTENTION_HEADS, GNN_WIDTH)
-        names = [f"{party}_{k}" for k in range(ATTENTION_HEADS * GNN_WIDTH)]
-        table = table.join(out.select("node_id", *[F.col("attended")[k].alias(n) for k, n in enumerate(names)]), "node_id", "left")
-        columns += names
-    return table.fillna(0.0, subset=columns), columns
-
+        words = ga.attended_words(nodes, "word_ids", edges, weights, self_loops=False)
+        table = table.join(words.select("node_id", F.col("words").alias(f"{party}_words"), F.col("shares").alias(f"{party}_shares")), "node_id", "left")
+        by_head = weights["W"].reshape(len(vocab), ATTENTION_HEADS, GNN_WIDTH).transpose(1, 0, 2)
+        params[f"{party}.W0"] = by_head.reshape(-1, GNN_WIDTH) / ATTENTION_HEADS
+        params[f"{party}.b0"] = np.zeros(GNN_WIDTH)
+    params = {k: v.astype(np.float32) for k, v in params.items()}
+    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    sharded = shard_rows(table.filter("split = 'train' and label is not null"), "node_id", shards=shards)
+    n_train = max(1, sharded.count())
 
-def _gnn_epoch_factory(columns: list[str], n_train: int):
     def epoch_fn(params, rows, epoch):
-        x = matrix(rows, columns)
-        y = rows["label"].to_numpy(dtype=np.int64)
+        labels = rows["label"].to_numpy(dtype=np.int64)
         for sl in _batches(len(rows), GNN_BATCH):
-            logits, cache = nets.dense_forward(params, "gnn.", x[sl])
+            logits, cache = nets.towers_forward(params, _gnn_inputs(rows.iloc[sl]), GNN_TOWERS)
             grad = nets.softmax_rows(logits)
-            grad[np.arange(len(grad)), y[sl]] -= 1.0
-            grads: dict = {}
-            nets.dense_backward(params, "gnn.", cache, grad / len(grad), grads)
+            grad[np.arange(len(grad)), labels[sl]] -= 1.0
+            grads = nets.towers_backward(params, GNN_TOWERS, cache, grad / len(grad))
             for k in grads:
                 if ".W" in k:
-                    grads[k] = grads[k] + (GNN_L2 / n_train) * params[k]
+                    grads[k] = grads[k] + np.float32(GNN_L2 / n_train) * params[k]
             nets.adam_step(params, grads, GNN_RATE)
         return params
-    return epoch_fn
 
+    params = fit_by_averaging(sharded, params, epoch_fn, GNN_EPOCHS)
+    sharded.unpersist()
+    edges.unpersist()
+    return {k: v for k, v in params.items() if not k.startswith("opt.")}, table
 
-def graph_node_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Two-party graph attention features into three dense layers with softmax over 7 topics; test papers' topics.
 
-    Each party attends over its own vocabulary range of the symmetric citation
-    graph (4 heads); the attention projections are fixed seeded weights and the
-    dense layers are trained with Adam on the train-mask papers.
-    """
-    table, columns = _gnn_features(spark, base_dir)
-    table = table.persist(StorageLevel.MEMORY_AND_DISK)
-    train = table.filter(F.col("split") == "train")
-    sharded = shard_rows(train, "node_id")
-    n_train = max(1, sharded.count())
-    params = nets.init_dense(np.random.default_rng(NET_SEED), [len(columns), *GNN_HIDDEN, GNN_CLASSES], "gnn.")
-    params = fit_by_averaging(sharded, params, _gnn_epoch_factory(columns, n_train), GNN_EPOCHS)
-    sharded.unpersist()
-    weights = {k: v for k, v in params.items() if not k.startswith("opt.")}
+GNN_COLUMNS = ["node_id", *[f"{party}_{c}" for party in PARTY_VOCAB for c in ("words", "shares")]]
+
+
+def graph_node_classifier(spark: SparkSession, base_dir: str, shards: int = SHARDS) -> DataFrame:
+    """Topics of the test papers by the two-party graph attention classifier."""
+    params, table = fit_graph_classifier(spark, base_dir, shards)
 
     def scorer(p, rows):
-        logits, _ = nets.dense_forward(p, "gnn.", matrix(rows, columns))
+        logits, _ = nets.towers_forward(p, _gnn_inputs(rows), GNN_TOWERS)
         return pd.DataFrame({"node_id": rows["node_id"], "pred": logits.argmax(axis=1).astype("int32")})
 
-    test = table.filter(F.col("split") == "test")
-    return score_partitions(test, ["node_id", *columns], weights, scorer, "node_id long, pred int")
+    return score_partitions(table.filter(F.col("split") == "test"), GNN_COLUMNS, params, scorer, "node_id long, pred int")
+
+
+def paper_embeddings(spark: SparkSession, base_dir: str, shards: int = SHARDS) -> DataFrame:
+    """Every paper's vector from each party's trained attention layer, for search, clustering or other models."""
+    params, table = fit_graph_classifier(spark, base_dir, shards)
+
+    def scorer(p, rows):
+        layers = [nets.dense_forward(p, t, x, relu_last=True)[0] for t, x in zip(GNN_TOWERS, _gnn_inputs(rows))]
+        return pd.DataFrame({"node_id": rows["node_id"], **{party: list(v.astype(float)) for party, v in zip(PARTY_VOCAB, layers)}})
+
+    return score_partitions(table, GNN_COLUMNS, params, scorer, "node_id long, alice array<double>, bob array<double>")

@@ -7,20 +7,21 @@ feature names.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyframe.functions.hashing import seeded_uniform
-from partyframe.models.boosting import BoostParams, fit_boosted_trees
+from partyframe.models.boosting import BoostedTrees, BoostParams, fit_boosted_trees
 from partyframe.models.linear import LinearModel, newton_logistic, wald_table
 from partyframe.models.mllib_logistic import fit_l2_logistic
 from partyframe.operators import features as fe
 from partyframe.operators.evaluate import binary_metrics, prediction_vs_actual, scorecard_points
 from partyframe.operators import stats
-from partyframe.plans.clients import NUMERIC_FEATURES, SPLIT_SEED, TRAIN_SHARE, cleaned_features, read_aligned
+from partyframe.plans.clients import NUMERIC_FEATURES, SPLIT_SEED, TRAIN_SHARE, cleaned_features, read_aligned, with_split
 from partyframe.session import scratch_path
 
 ONE_HOT = ["job", "marital", "contact", "month", "day", "poutcome"]
@@ -33,44 +34,49 @@ BATCH_ROWS = 1024
 
 @dataclass
 class RiskFeatures:
-    table: DataFrame
-    features: list[str]
-    cleaned: DataFrame | None = None
+    """Cleaned clients with their split, cached, and the features that models read from them.
 
-    def release(self) -> None:
-        """Drop the cached feature table and cleaned clients once no lazy result reads them."""
-        self.table.unpersist()
-        if self.cleaned is not None:
-            self.cleaned.unpersist()
+    ``raw`` holds unscaled features for trees, ``scaled`` the standardised ones
+    for linear models; both are projections of the cached clients.
+    """
 
+    clients: DataFrame
+    flags: dict[str, Column]
+    scaler: fe.Scaler
+    numeric: list[str] = field(default_factory=lambda: [*NUMERIC_FEATURES, *ORDINAL])
 
-def risk_features(aligned: DataFrame) -> RiskFeatures:
-    """Cleaned features, the six categoricals one-hot (levels from training rows), all standardised on training rows.
+    @property
+    def names(self) -> list[str]:
+        return [*self.numeric, *self.flags]
 
-    Missing values become 0 after standardising, i.e. the training mean.
-    """
-    cleaned = cleaned_features(aligned).withColumn("__u", seeded_uniform("uid", SPLIT_SEED))
-    cleaned = cleaned.withColumn("split", F.when(F.col("__u") < TRAIN_SHARE, "train").otherwise("test")).drop("__u")
-    # Levels, scaler and the feature table all read the cleaned clients; align and clean them once.
-    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
-    train = cleaned.filter(F.col("split") == "train")
-    onehots = {}
-    levels = fe.fit_levels_many(train, ONE_HOT)
-    for c in ONE_HOT:
-        onehots.update(fe.one_hot_columns(c, levels[c]))
-    wide = cleaned.withColumns(onehots)
-    names = [*NUMERIC_FEATURES, *ORDINAL, *onehots]
-    scaler = fe.fit_standard(wide.filter(F.col("split") == "train"), names)
-    scaled = wide.select(
-        "uid", "y", "split", "duration", *[F.coalesce(scaler.column(c), F.lit(0.0)).alias(f"x_{c}") for c in names]
-    )
-    # The feature table feeds several passes (fits, scoring, reports); keep it rather than recompute the chain.
-    return RiskFeatures(scaled.persist(StorageLevel.MEMORY_AND_DISK), [f"x_{c}" for c in names], cleaned)
+    def raw(self) -> DataFrame:
+        return self.clients.select("uid", "y", "split", *self.numeric, *[v.alias(c) for c, v in self.flags.items()])
 
+    def scaled(self) -> DataFrame:
+        """Missing values become 0, the training mean."""
+        return self.raw().select("uid", "y", "split", *[F.coalesce(self.scaler.column(c), F.lit(0.0)).alias(c) for c in self.names])
 
-def _fit_flagship_logistic(rf: RiskFeatures) -> LinearModel:
-    train = rf.table.filter(F.col("split") == "train")
-    return fit_l2_logistic(train, rf.features, "y", l2=L2_PENALTY / BATCH_ROWS)
+    def fit_logistic(self) -> LinearModel:
+        return fit_l2_logistic(self.scaled().filter("split = 'train'"), self.names, "y", l2=L2_PENALTY / BATCH_ROWS)
+
+    def fit_trees(self) -> BoostedTrees:
+        cuts = {c: [0.0] for c in self.flags}
+        return fit_boosted_trees(self.raw().filter("split = 'train'"), self.names, "y", XGB_PARAMS, known_cuts=cuts)
+
+
+def risk_features(aligned: DataFrame) -> RiskFeatures:
+    """Cleaned features, six categories as 0/1 flags; levels, means and deviations come from training rows."""
+    clients = with_split(cleaned_features(aligned)).drop("u").persist(StorageLevel.MEMORY_AND_DISK)
+    train = clients.filter("split = 'train'")
+    scaler = fe.fit_standard(train, [*NUMERIC_FEATURES, *ORDINAL])
+    flags = {}
+    for c, counts in fe.level_counts(train, ONE_HOT).items():
+        levels = [v for v in counts if v is not None]
+        flags.update(fe.one_hot_columns(c, levels))
+        for v in levels:  # a flag's mean and deviation follow from its share
+            share = counts[v] / sum(counts.values())
+            scaler.centre[f"{c}_{v}"], scaler.scale[f"{c}_{v}"] = share, math.sqrt(share * (1 - share))
+    return RiskFeatures(clients, flags, scaler)
 
 
 def _report_row(spark: SparkSession, m: dict) -> DataFrame:
@@ -83,20 +89,19 @@ def _report_row(spark: SparkSession, m: dict) -> DataFrame:
 def lr_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the L2 logistic model on training clients and report test counts, AUC, KS and F1."""
     rf = risk_features(read_aligned(spark, base_dir))
-    model = _fit_flagship_logistic(rf)
-    test = rf.table.filter(F.col("split") == "test").select("uid", "y", model.score().alias("score"))
+    model = rf.fit_logistic()
+    test = rf.scaled().filter("split = 'test'").select("uid", "y", model.score().alias("score"))
     report = _report_row(spark, binary_metrics(test, "score", "y"))
-    rf.release()
+    rf.clients.unpersist()
     return report
 
 
 def logistic_sgd_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """The flagship L2 logistic model's weights by term (intercept and each standardised feature)."""
     rf = risk_features(read_aligned(spark, base_dir))
-    model = _fit_flagship_logistic(rf)
-    rf.release()
-    table = model.to_table(spark)
-    return table.withColumn("term", F.regexp_replace("term", "^x_", ""))
+    model = rf.fit_logistic()
+    rf.clients.unpersist()
+    return model.to_table(spark)
 
 
 XGB_PARAMS = BoostParams(rounds=3, max_depth=5, eta=0.3, reg_lambda=0.2, base_score=0.5, sketch_eps=0.25)
@@ -105,21 +110,36 @@ XGB_PARAMS = BoostParams(rounds=3, max_depth=5, eta=0.3, reg_lambda=0.2, base_sc
 def xgb_risk_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted trees on training clients; test clients' probabilities and scorecard points."""
     rf = risk_features(read_aligned(spark, base_dir))
-    train = rf.table.filter(F.col("split") == "train")
-    model = fit_boosted_trees(train, rf.features, "y", XGB_PARAMS)
-    test = model.with_bins(rf.table.filter(F.col("split") == "test"), ["uid"]).persist(StorageLevel.MEMORY_AND_DISK)
-    scored = test.select("uid", model.predict_proba().alias("prob"))
+    scored = rf.fit_trees().scored(rf.raw().filter("split = 'test'"), ["uid"])
     return scored.select("uid", "prob", scorecard_points(F.col("prob")).alias("points"))
 
 
+def boosted_trees_export(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The boosted trees saved as a table of nodes and read back.
+
+    Fails if the reloaded trees score a test client differently.
+    """
+    path = path or scratch_path(spark, "trees")
+    rf = risk_features(read_aligned(spark, base_dir))
+    model = rf.fit_trees()
+    model.to_table(spark).coalesce(1).write.parquet(path)
+    nodes = spark.read.parquet(path)
+    reloaded = BoostedTrees.from_table(nodes, model.base_margin)
+    test = rf.raw().filter("split = 'test'")
+    both = reloaded.scored(model.scored(test, ["uid", *rf.names], out="before"), ["before"], out="after")
+    changed = both.filter(~F.col("before").eqNullSafe(F.col("after"))).count()
+    rf.clients.unpersist()
+    if changed:
+        raise ValueError(f"{changed} clients are scored differently by the reloaded trees")
+    return nodes.select("tree", "node", "feature", "split", "left_node", "right_node", "missing_left", "value")
+
+
 def model_export_reload(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Fit the logistic model, save it as a parameter table, reload it and score every aligned client."""
     rf = risk_features(read_aligned(spark, base_dir))
-    model = _fit_flagship_logistic(rf)
     path = path or f"{scratch_path(spark, 'model')}/logistic"
-    model.save(spark, path)
-    reloaded = LinearModel.load(spark, path)
-    return rf.table.select("uid", reloaded.score().alias("score"))
+    rf.fit_logistic().save(spark, path)
+    return rf.scaled().select("uid", LinearModel.load(spark, path).score().alias("score"))
 
 
 PVALUE_FEATURES = ["age", "balance", "duration", "campaign", "pdays", "previous"]
@@ -143,33 +163,23 @@ def risk_control_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     observed rate, and the stability index of the score between training and
     test clients over ten equal-width bins.
     """
-    aligned = read_aligned(spark, base_dir)
-    rf = risk_features(aligned)
-    table = rf.table
-    # Supervised ChiMerge bins of duration, fitted on training rows, as an extra WOE feature.
-    train = table.filter(F.col("split") == "train")
-    bins = fe.fit_chimerge(train, "duration", "y", target_bins=4)
-    P = sum(b["positives"] for b in bins)
-    N = sum(b["rows"] - b["positives"] for b in bins)
-    import math
-
-    woe = {b["bin_no"]: math.log(((b["positives"] or 0.5) / P) / (((b["rows"] - b["positives"]) or 0.5) / N)) for b in bins}
-    woe_map = F.create_map(*[x for k, v in woe.items() for x in (F.lit(k), F.lit(v))])
-    table = table.withColumn("x_duration_woe", F.element_at(woe_map, fe.bin_number(F.col("duration").cast("double"), bins)))
-    features = [*rf.features, "x_duration_woe"]
-    table = table.cache()
-    train = table.filter(F.col("split") == "train")
-    test = table.filter(F.col("split") == "test")
-    lr = fit_l2_logistic(train, features, "y", l2=L2_PENALTY / BATCH_ROWS)
-    xgb = fit_boosted_trees(train, features, "y", XGB_PARAMS)
+    rf = risk_features(read_aligned(spark, base_dir))
+    # Supervised ChiMerge bins of duration, fitted on training rows, as an extra feature.
+    bins = fe.fit_chimerge(rf.clients.filter("split = 'train'"), "duration", "y", target_bins=4)
+    woe = fe.bin_woe(bins)
+    rules = [{**b, "woe": woe[b["bin_no"]]} for b in bins]
+    clients = rf.clients
+    rf.clients = clients.withColumn("duration_woe", fe.woe_of_bins(F.col("duration").cast("double"), rules))
+    rf.numeric.append("duration_woe")
+    rf.scaler.centre["duration_woe"], rf.scaler.scale["duration_woe"] = 0.0, 1.0
+    columns = ["uid", "y", "split"]
     scored = {
-        "logistic": table.select("uid", "y", "split", lr.score().alias("score")),
-        "boosted_trees": xgb.with_bins(table, ["uid", "y", "split"]).persist(StorageLevel.MEMORY_AND_DISK).select(
-            "uid", "y", "split", xgb.predict_proba().alias("score")
-        ),
+        "logistic": rf.scaled().select(*columns, rf.fit_logistic().score().alias("score")),
+        "boosted_trees": rf.fit_trees().scored(rf.raw(), columns, out="score"),
     }
     rows = []
     for name, s in scored.items():
+        s = s.persist(StorageLevel.MEMORY_AND_DISK)
         t = s.filter(F.col("split") == "test")
         m = binary_metrics(t, "score", "y")
         pva = prediction_vs_actual(t, "score", "y").first()["pva"]
@@ -177,8 +187,8 @@ def risk_control_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
         binned = s.withColumn("b", fe.bin_by_edges("score", edges))
         psi = stats.stability_index(binned.filter(F.col("split") == "train"), binned.filter(F.col("split") == "test"), "b").first()
         rows.append((name, m["positives"], m["negatives"], m["auc"], m["ks"], m["f1"], pva, psi["stability_index"]))
-    table.unpersist()
-    rf.release()
+        s.unpersist()
+    clients.unpersist()
     return spark.createDataFrame(
         rows,
         "model string, positives bigint, negatives bigint, auc double, ks double, f1 double, pva double, score_stability double",

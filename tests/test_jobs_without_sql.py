@@ -66,7 +66,7 @@ def test_graph_attention_matches_dense_numpy(spark):
     edges = spark.createDataFrame([(2, 1), (3, 1), (4, 1), (1, 3), (3, 2)], "src long, dst long")
     heads, width = 2, 3
     w = ga.attention_weights(range(4), heads, width, seed=7)
-    got = {r["node_id"]: np.asarray(r["attended"]) for r in ga.attend(ga.project_nodes(nodes, "word_ids", w, heads, width), edges, heads, width).collect()}
+    got = {r["node_id"]: np.asarray(r["attended"]) for r in ga.attend(nodes, "word_ids", edges, w).collect()}
     feats = {1: [0, 2], 2: [1], 3: [2, 3], 4: [0, 1, 3], 5: [3]}
     z = {n: np.eye(4)[ws].sum(axis=0) @ w["W"] for n, ws in feats.items()}
     nbrs = {1: [3, 1], 2: [1, 2], 3: [1, 2, 3], 4: [1, 4], 5: [5]}

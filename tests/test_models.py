@@ -100,7 +100,7 @@ def test_one_shard_is_plain_sequential_training(spark):
     pdf = pd.DataFrame({"k": np.arange(40), "a": rng.normal(size=40), "b": rng.normal(size=40)})
     pdf["y"] = (pdf["a"] + 0.5 * pdf["b"] > 0).astype(float)
     df = spark.createDataFrame(pdf).repartition(4)
-    sharded = shard_rows(df, "k")
+    sharded = shard_rows(df, "k", shards=1)
     start = {"w": np.zeros(2), "b": np.zeros(1)}
     got = fit_by_averaging(sharded, {k: v.copy() for k, v in start.items()}, _sequential_epoch, 3)
     ordered = sharded.toPandas().drop(columns="__shard")
