@@ -93,8 +93,10 @@ class BoostedTrees:
         for t, classes in enumerate(self.trees, start=1):
             for k, tree in enumerate(classes):
                 for n, kind in sorted(tree.items()):
-                    inner = (kind[1], float(kind[2]), 2 * n + 1, 2 * n + 2, True, None)
-                    rows.append((t, k, n, *(inner if kind[0] == "split" else (None,) * 5 + (float(kind[1]),))))
+                    if kind[0] == "split":
+                        rows.append((t, k, n, kind[1], float(kind[2]), 2 * n + 1, 2 * n + 2, True, None))
+                    else:
+                        rows.append((t, k, n, None, None, None, None, None, float(kind[1])))
         return spark.createDataFrame(rows, NODE_SCHEMA)
 
     @classmethod

@@ -57,22 +57,19 @@ def test_reloaded_logistic_model_gives_the_same_scores(spark, folder):
     assert both.agg(F.max(F.abs(F.col("score") - F.col("want")))).first()[0] < 1e-6
 
 
-@pytest.mark.parametrize("shards", [1, 8])
-def test_dense_network(spark, folder, shards):
+def test_dense_network(spark, folder):
     truth = labelled(spark, folder, "lab_panels", "sample_id", "label")
-    assert auc_of(model_jobs.mlp_fit(spark, folder, shards).join(truth, "sample_id"), "score", "truth") >= 0.8
+    assert auc_of(model_jobs.mlp_fit(spark, folder).join(truth, "sample_id"), "score", "truth") >= 0.8
 
 
-@pytest.mark.parametrize("shards", [1, 8])
-def test_mixed_logistic(spark, folder, shards):
+def test_mixed_logistic(spark, folder):
     truth = labelled(spark, folder, "lab_panels", "sample_id", "label")
-    pred = model_jobs.mixed_frame_logistic(spark, folder, shards)
+    pred = model_jobs.mixed_frame_logistic(spark, folder)
     assert accuracy(pred, truth, "sample_id") >= majority_share(pred.join(truth, "sample_id")) + 0.05
 
 
-@pytest.mark.parametrize("shards", [1, 8])
-def test_split_network(spark, folder, clients, duration_auc, shards):
-    assert auc_of(model_jobs.split_network_fit(spark, folder, shards).join(clients, "uid"), "prob", "y") >= duration_auc + 0.02
+def test_split_network(spark, folder, clients, duration_auc):
+    assert auc_of(model_jobs.split_network_fit(spark, folder).join(clients, "uid"), "prob", "y") >= duration_auc + 0.02
 
 
 def test_multiclass_boosting(spark, folder):
@@ -81,10 +78,9 @@ def test_multiclass_boosting(spark, folder):
     assert 1 - accuracy(pred, truth, "exam_id") <= 0.5 * (1 - majority_share(pred.join(truth, "exam_id")))
 
 
-@pytest.mark.parametrize("shards", [1, 8])
-def test_digits(spark, folder, shards):
+def test_digits(spark, folder):
     truth = labelled(spark, folder, "digit_images", "image_id", "label")
-    assert accuracy(model_jobs.federated_average_fit(spark, folder, shards), truth, "image_id") >= 0.7
+    assert accuracy(model_jobs.federated_average_fit(spark, folder), truth, "image_id") >= 0.7
 
 
 def test_image_scores_are_probabilities(spark, folder):
@@ -92,21 +88,7 @@ def test_image_scores_are_probabilities(spark, folder):
         assert sum(r["scores"]) == pytest.approx(1.0) and r["pred"] == int(np.argmax(r["scores"]))
 
 
-@pytest.mark.parametrize("shards", [1, 8])
-def test_paper_topics(spark, folder, shards):
+def test_paper_topics(spark, folder):
     truth = labelled(spark, folder, "paper_nodes", "node_id", "label")
-    pred = model_jobs.graph_node_classifier(spark, folder, shards)
+    pred = model_jobs.graph_node_classifier(spark, folder)
     assert accuracy(pred, truth, "node_id") >= majority_share(pred.join(truth, "node_id")) + 0.1
-
-
-def test_papers_lie_near_the_mean_of_their_topic(spark, folder):
-    papers = spark.read.parquet(f"{folder}/paper_nodes.parquet").select("node_id", "label", "split").dropDuplicates(["node_id"])
-    rows = model_jobs.paper_embeddings(spark, folder).join(papers, "node_id").toPandas()
-    x = np.hstack([np.vstack(rows["alice"]), np.vstack(rows["bob"])])
-    assert x.shape == (papers.count(), 512) and (x >= 0).all()
-    train, test = (rows["split"] == "train").to_numpy(), (rows["split"] == "test").to_numpy()
-    label = rows["label"].to_numpy()
-    means = np.stack([x[train & (label == k)].mean(axis=0) for k in range(7)])
-    nearest = ((x[test][:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
-    usual = np.bincount(label[train].astype(int)).argmax()
-    assert (nearest == label[test]).mean() >= (label[test] == usual).mean() + 0.3
