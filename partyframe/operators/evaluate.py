@@ -10,14 +10,19 @@ all rows in one task.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from partyframe.operators.features import bin_by_edges
 from partyframe.operators.ordering import global_positions, running_totals
 
+#: Smallest share of a bin in a stability index, so that an empty bin has a finite part.
+MIN_SHARE = 1e-6
+
 
 def score_histogram(df: DataFrame, score: str, label: str) -> DataFrame:
     """Distinct scores with their positive and negative counts (rows with a null score or label dropped)."""
@@ -173,8 +178,8 @@ def prediction_vs_actual(df: DataFrame, score: str, label: str, target=1) -> Dat
 
 
 def scorecard_points(prob: Column, base_odds: float = 20.0, base_score: float = 600.0, pdo: float = 20.0) -> Column:
-    """Credit points: base_score + (pdo / ln 2) (ln((1 - p) / p) - ln base_odds), p clipped to [1e-9, 1 - 1e-9]."""
-    p = clip(prob.cast("double"), 1e-9)
+    """Credit points: base_score + (pdo / ln 2) (ln((1 - p) / p) - ln base_odds), p clipped to [1e-9, 1 - 1e-9]; null without p."""
+    p = F.when(prob.isNotNull(), clip(prob.cast("double"), 1e-9))
     return F.lit(base_score) + F.lit(pdo / math.log(2)) * (F.log((F.lit(1.0) - p) / p) - F.lit(math.log(base_odds)))
 
 
@@ -190,5 +195,54 @@ def multiclass_report(df: DataFrame, label: str, pred: str) -> DataFrame:
     )
 
 
+def shift_parts(expected: Sequence[int], actual: Sequence[int]) -> list[float]:
+    """Each bin's part of the stability index, from counts per bin; shares are floored at ``MIN_SHARE``."""
+    e, a = ([max(n / sum(counts), MIN_SHARE) for n in counts] for counts in (expected, actual))
+    return [(y - x) * math.log(y / x) for x, y in zip(e, a)]
+
+
+def ranking_by_group(df: DataFrame, group: str, score: str, label: str, edges: Sequence[float], expected: Sequence[int]) -> DataFrame:
+    """Per group: rows, positives, mean score, actual rate, AUC, area under precision and recall, and score shift.
+
+    The shift compares the group's scores, binned by ``edges``, with the
+    ``expected`` counts per bin; it is null if those are all 0. Running totals go
+    over all groups at once, so a group that holds most rows is spread over tasks;
+    what stood before a group is then subtracted.
+    """
+    hist = df.groupBy(group, F.col(score).alias("s")).agg(
+        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"), F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).alias("neg")
+    )
+    cum = running_totals(hist, [F.col(group), F.col("s").desc()], ["pos", "neg"]).persist(StorageLevel.MEMORY_AND_DISK)
+    n = F.col("pos") + F.col("neg")
+    bins = bin_by_edges("s", edges)
+    groups = cum.groupBy(group).agg(
+        F.sum("pos").alias("P"),
+        F.sum("neg").alias("N"),
+        (F.sum(F.col("s") * n) / F.sum(n)).alias("mean_score"),
+        F.min(F.col("pos_cum") - F.col("pos")).alias("pos_before"),
+        F.min(F.col("neg_cum") - F.col("neg")).alias("neg_before"),
+        F.array(*[F.sum(F.when(bins == b, n).otherwise(0)) for b in range(1, len(expected) + 1)]).alias("bins"),
+    )
+    tp, fp = F.col("pos_cum") - F.col("pos_before"), F.col("neg_cum") - F.col("neg_before")
+    areas = cum.join(groups.select(group, "pos_before", "neg_before"), group).groupBy(group).agg(
+        F.sum(F.col("neg") * (tp - F.col("pos") / 2)).alias("pairs"), F.sum(tp / (tp + fp) * F.col("pos")).alias("precision")
+    )
+    shift = F.lit(None).cast("double")
+    if sum(expected):
+        share = lambda b: F.greatest(F.col("bins")[b] / (F.col("P") + F.col("N")), F.lit(MIN_SHARE))
+        shares = [max(e / sum(expected), MIN_SHARE) for e in expected]
+        shift = sum(((share(b) - e) * F.log(share(b) / e) for b, e in enumerate(shares)), F.lit(0.0))
+    return groups.join(areas, group).select(
+        group,
+        (F.col("P") + F.col("N")).alias("rows"),
+        F.col("P").alias("positives"),
+        "mean_score",
+        (F.col("P") / (F.col("P") + F.col("N"))).alias("actual_rate"),
+        F.try_divide("pairs", F.col("P").cast("double") * F.col("N")).alias("auc"),
+        F.try_divide("precision", F.col("P").cast("double")).alias("pr_area"),
+        shift.alias("stability_index"),
+    )
+
+
 def auc_of(df: DataFrame, score: str, label: str) -> float | None:
     return binary_metrics(df, score, label)["auc"]

@@ -84,15 +84,19 @@ def current_contacts(contacts: DataFrame) -> DataFrame:
     return latest.select("uid", *CONTACT_COLUMNS, "loaded_at")
 
 
-def aligned_clients(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
-    """One row per uid held by both parties, with both parties' current columns."""
+def aligned_clients(profiles: DataFrame, contacts: DataFrame, contact_time: str | None = None) -> DataFrame:
+    """One row per uid held by both parties, with both parties' current columns.
+
+    ``contact_time`` names an extra column for when the current contact was loaded.
+    """
     left = current_profiles(profiles).drop("loaded_at")
-    right = current_contacts(contacts).drop("loaded_at")
-    return align_on_key(left, right, "uid").select(*ALIGNED_COLUMNS)
+    right = current_contacts(contacts)
+    right = right.withColumnRenamed("loaded_at", contact_time) if contact_time else right.drop("loaded_at")
+    return align_on_key(left, right, "uid").select(*ALIGNED_COLUMNS, *([contact_time] if contact_time else []))
 
 
-def read_aligned(spark: SparkSession, base_dir: str) -> DataFrame:
-    return aligned_clients(read_table(spark, base_dir, "bank_profiles"), read_table(spark, base_dir, "bank_contacts"))
+def read_aligned(spark: SparkSession, base_dir: str, contact_time: str | None = None) -> DataFrame:
+    return aligned_clients(read_table(spark, base_dir, "bank_profiles"), read_table(spark, base_dir, "bank_contacts"), contact_time)
 
 
 def encode_client_categories(aligned: DataFrame) -> DataFrame:
@@ -114,7 +118,7 @@ def cleaned_features(aligned: DataFrame) -> DataFrame:
     from partyframe.operators.clean import fill_mode
 
     encoded = encode_client_categories(aligned)
-    return fill_mode(encoded, ["education", *FLAG_COLUMNS]).select(*ALIGNED_COLUMNS)
+    return fill_mode(encoded, ["education", *FLAG_COLUMNS]).select(*aligned.columns)
 
 
 def with_split(df: DataFrame, key: str = "uid") -> DataFrame:

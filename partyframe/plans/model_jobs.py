@@ -7,6 +7,9 @@ tree reduce), and only parameter-sized results come back to the driver.
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from partyframe.functions.hashing import seeded_uniform
 from partyframe.models import networks as nets
 from partyframe.functions.vectors import argmax
-from partyframe.models.boosting import BoostParams, fit_boosted_trees
+from partyframe.models.boosting import BoostedTrees, BoostParams, fit_boosted_trees
 from partyframe.models.linear import LinearModel, gradient_descent
 from partyframe.models.local_sgd import SHARDS, fit_by_averaging, matrix, shard_rows
 from partyframe.operators import features as fe
@@ -185,18 +188,55 @@ EXAM_BOOST = BoostParams(
 )
 
 
-def boost_multiclass(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Softmax boosted trees (6 rounds, depth 4, 10 bins) over both clinics' exams; test exams' predicted diagnosis."""
+EXAM_FEATURES = [*EXAM_FINDINGS, "age"]
+EARLY_STOP_ROUNDS = 4
+EARLY_STOP_PATIENCE = 2
+
+
+def _filled_exams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct exams with missing features as 0, the class from 0 and the seeded split value u; cached."""
     exams = read_table(spark, base_dir, "skin_exams").dropDuplicates(["exam_id"])
-    features = [*EXAM_FINDINGS, "age"]
-    filled = exams.select(
+    return exams.select(
         "exam_id",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in features],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in EXAM_FEATURES],
         (F.col("diagnosis") - 1).cast("int").alias("cls"),
         seeded_uniform("exam_id", SPLIT_SEED).alias("u"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def boost_early_stopping(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error and log loss of the exam trees after each round, on training and held-out exams.
+
+    Training stops after two rounds in a row that do not lower the held-out error;
+    ``kept`` marks the round whose trees make the model.
+    """
+    filled = _filled_exams(spark, base_dir)
+    train = F.col("u") < F.lit(TRAIN_SHARE)
+    rounds: list[dict] = []
+
+    def keep_going(model: BoostedTrees) -> bool:
+        scored = model.scored(filled.withColumn("train", train), ["train", "cls"], out="p")
+        wrong = (argmax(F.col("p")) != F.col("cls")).cast("double")
+        loss = -F.log(F.greatest(F.get("p", F.col("cls")), F.lit(1e-15)))
+        rounds.append({r["train"]: (r["merror"], r["mlogloss"]) for r in scored.groupBy("train").agg(F.avg(wrong).alias("merror"), F.avg(loss).alias("mlogloss")).collect()})
+        return len(rounds) - 1 - best() < EARLY_STOP_PATIENCE
+
+    def best() -> int:
+        """The first round with the lowest held-out error."""
+        return min(range(len(rounds)), key=lambda i: rounds[i].get(False, (math.inf, None))[0])
+
+    fit_boosted_trees(filled.filter(train), EXAM_FEATURES, "cls", replace(EXAM_BOOST, rounds=EARLY_STOP_ROUNDS), keep_going=keep_going)
+    filled.unpersist()
+    none = (None, None)
+    rows = [(i + 1, r.get(True, none)[0], r.get(False, none)[0], r.get(True, none)[1], r.get(False, none)[1], i == best()) for i, r in enumerate(rounds)]
+    return spark.createDataFrame(rows, "round int, train_merror double, test_merror double, train_mlogloss double, test_mlogloss double, kept boolean")
+
+
+def boost_multiclass(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Softmax boosted trees (6 rounds, depth 4, 10 bins) over both clinics' exams; test exams' predicted diagnosis."""
+    filled = _filled_exams(spark, base_dir)
     train = filled.filter(F.col("u") < F.lit(TRAIN_SHARE))
-    model = fit_boosted_trees(train, features, "cls", EXAM_BOOST)
+    model = fit_boosted_trees(train, EXAM_FEATURES, "cls", EXAM_BOOST)
     probs = model.scored(filled.filter(F.col("u") >= F.lit(TRAIN_SHARE)), ["exam_id"], out="p")
     filled.unpersist()
     return probs.select("exam_id", (argmax(F.col("p")) + 1).cast("int").alias("pred"))
