@@ -390,72 +390,3 @@ def graph_attention(spark: SparkSession, base_dir: str) -> DataFrame:
     weights = ga.attention_weights(range(VOCAB_SIZE), ATTENTION_HEADS, ATTENTION_WIDTH, GRAPH_SEED)
     projected = ga.project_nodes(nodes, "word_ids", weights, ATTENTION_HEADS, ATTENTION_WIDTH)
     return ga.attend(projected, edges, ATTENTION_HEADS, ATTENTION_WIDTH)
-
-
-GNN_WIDTH = 16
-GNN_HIDDEN = [64, 32]
-GNN_CLASSES = 7
-GNN_RATE = 0.001
-GNN_L2 = 0.1
-GNN_BATCH = 32
-GNN_EPOCHS = 10
-
-
-def _gnn_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
-    """Per paper: each party's attention output over its own vocabulary range, side by side, with label and split."""
-    nodes = read_table(spark, base_dir, "paper_nodes")
-    edges = clean_edges(nodes, read_table(spark, base_dir, "paper_citations"), symmetric=True)
-    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
-    table = nodes.select("node_id", "label", "split")
-    columns = []
-    for i, (party, vocab) in enumerate(PARTY_VOCAB.items()):
-        weights = ga.attention_weights(vocab, ATTENTION_HEADS, GNN_WIDTH, GRAPH_SEED + i)
-        projected = ga.project_nodes(nodes, "word_ids", weights, ATTENTION_HEADS, GNN_WIDTH)
-        out = ga.attend(projected, edges, ATTENTION_HEADS, GNN_WIDTH)
-        names = [f"{party}_{k}" for k in range(ATTENTION_HEADS * GNN_WIDTH)]
-        table = table.join(out.select("node_id", *[F.col("attended")[k].alias(n) for k, n in enumerate(names)]), "node_id", "left")
-        columns += names
-    return table.fillna(0.0, subset=columns), columns
-
-
-def _gnn_epoch_factory(columns: list[str], n_train: int):
-    def epoch_fn(params, rows, epoch):
-        x = matrix(rows, columns)
-        y = rows["label"].to_numpy(dtype=np.int64)
-        for sl in _batches(len(rows), GNN_BATCH):
-            logits, cache = nets.dense_forward(params, "gnn.", x[sl])
-            grad = nets.softmax_rows(logits)
-            grad[np.arange(len(grad)), y[sl]] -= 1.0
-            grads: dict = {}
-            nets.dense_backward(params, "gnn.", cache, grad / len(grad), grads)
-            for k in grads:
-                if ".W" in k:
-                    grads[k] = grads[k] + (GNN_L2 / n_train) * params[k]
-            nets.adam_step(params, grads, GNN_RATE)
-        return params
-    return epoch_fn
-
-
-def graph_node_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Two-party graph attention features into three dense layers with softmax over 7 topics; test papers' topics.
-
-    Each party attends over its own vocabulary range of the symmetric citation
-    graph (4 heads); the attention projections are fixed seeded weights and the
-    dense layers are trained with Adam on the train-mask papers.
-    """
-    table, columns = _gnn_features(spark, base_dir)
-    table = table.persist(StorageLevel.MEMORY_AND_DISK)
-    train = table.filter(F.col("split") == "train")
-    sharded = shard_rows(train, "node_id")
-    n_train = max(1, sharded.count())
-    params = nets.init_dense(np.random.default_rng(NET_SEED), [len(columns), *GNN_HIDDEN, GNN_CLASSES], "gnn.")
-    params = fit_by_averaging(sharded, params, _gnn_epoch_factory(columns, n_train), GNN_EPOCHS)
-    sharded.unpersist()
-    weights = {k: v for k, v in params.items() if not k.startswith("opt.")}
-
-    def scorer(p, rows):
-        logits, _ = nets.dense_forward(p, "gnn.", matrix(rows, columns))
-        return pd.DataFrame({"node_id": rows["node_id"], "pred": logits.argmax(axis=1).astype("int32")})
-
-    test = table.filter(F.col("split") == "test")
-    return score_partitions(test, ["node_id", *columns], weights, scorer, "node_id long, pred int")

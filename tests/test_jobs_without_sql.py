@@ -306,3 +306,23 @@ def test_batched_search_equals_the_column_search(spark, sf_dir):
     batched = {r["node_id"]: r["position"] for r in citation_jobs.map_batches(spark, sf_dir).collect()}
     direct = {r["node_id"]: r["position"] for r in citation_jobs.array_search(spark, sf_dir).collect()}
     assert batched == direct
+
+
+def test_attended_words_are_softmax_weighted_sums(spark):
+    words = {1: [0, 2], 2: [1, 3, 4], 3: [2, 4], 4: [0, 1, 2, 3, 4], 5: [1]}
+    pairs = [(1, 2), (1, 3), (2, 1), (3, 4), (4, 4), (1, 4)]
+    nodes = spark.createDataFrame(list(words.items()), "node_id long, word_ids array<int>")
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    parts = [ga.attention_weights(range(0, 3), 2, 4, 1), ga.attention_weights(range(3, 5), 2, 4, 2)]
+    got = {r["node_id"]: dict(zip(r["words"], np.reshape(r["shares"], (-1, 2)))) for r in ga.attend_words(nodes, "word_ids", edges, parts, 2, 4).collect()}
+    assert set(got) == {s for s, _ in pairs}
+    for p, w in enumerate(parts):
+        project = lambda n: sum((w["W"][t - w["vocab"][0]].reshape(2, 4) for t in words[n] if t in w["vocab"]), np.zeros((2, 4)))
+        for src in got:
+            near = [d for s, d in pairs if s == src]
+            e = np.array([(project(src) * w["a_l"]).sum(axis=1) + (project(d) * w["a_r"]).sum(axis=1) for d in near])
+            weight = np.exp(np.where(e >= 0, e, ga.LEAKY_SLOPE * e))
+            weight /= weight.sum(axis=0)
+            for t in w["vocab"]:
+                want = sum((weight[i] for i, d in enumerate(near) if t in words[d]), np.zeros(2))
+                assert np.allclose(got[src].get(t, np.zeros(2)) / got[src][-1 - p], want)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from partyframe.operators.evaluate import auc_of
-from partyframe.plans import model_jobs, risk_jobs
+from partyframe.plans import model_jobs, risk_jobs, topic_jobs
 from partyframe.plans.clients import read_aligned
 
 
@@ -90,5 +90,19 @@ def test_image_scores_are_probabilities(spark, folder):
 
 def test_paper_topics(spark, folder):
     truth = labelled(spark, folder, "paper_nodes", "node_id", "label")
-    pred = model_jobs.graph_node_classifier(spark, folder)
+    pred = topic_jobs.graph_node_classifier(spark, folder)
     assert accuracy(pred, truth, "node_id") >= majority_share(pred.join(truth, "node_id")) + 0.1
+
+
+def test_paper_embeddings_separate_topics(spark, folder):
+    vectors = topic_jobs.paper_embeddings(spark, folder).toPandas().set_index("node_id")
+    papers = spark.read.parquet(f"{folder}/paper_nodes.parquet").toPandas().set_index("node_id").loc[vectors.index]
+    x = np.hstack([np.stack(vectors["alice"]), np.stack(vectors["bob"])])
+    assert x.shape == (len(papers), 512) and (x >= 0).all()
+    train, test = (papers["split"] == "train").to_numpy(), (papers["split"] == "test").to_numpy()
+    labels = papers["label"].to_numpy()
+    topics = np.unique(labels[train])
+    means = np.stack([x[train & (labels == t)].mean(axis=0) for t in topics])
+    nearest = topics[((x[test][:, None] - means) ** 2).sum(axis=2).argmin(axis=1)]
+    frequent = np.bincount(labels[train]).argmax()
+    assert (nearest == labels[test]).mean() >= (labels[test] == frequent).mean() + 0.3
