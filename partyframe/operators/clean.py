@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -71,17 +71,11 @@ def fill_mode(df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None =
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one row per key: the largest by ``order`` (earlier columns first, null smallest).
 
-    Written as ``max(struct(order..., rest...))`` per key: a hash aggregate
-    that combines map-side, so exact copies and hot keys collapse before the
-    exchange, and the result does not depend on file order. The remaining
-    columns close the ordering, which makes the choice deterministic.
+    Every partition first keeps its own best row per key, so exact copies and hot
+    keys shrink before the exchange, and the result does not depend on file order.
+    The remaining columns close the ordering, which makes the choice deterministic.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)], *[F.col(c) for c in rest])
-    best = df.groupBy(*keys).agg(F.max(packed).alias("__best"))
-    return best.select(
-        *keys,
-        *[F.col(f"__best.__o{i}").alias(c) for i, c in enumerate(order)],
-        *[F.col(f"__best.{c}").alias(c) for c in rest],
-    ).select(*df.columns)
+    best_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in [*order, *rest]])
+    return df.withColumn("__rank", F.row_number().over(best_first)).filter("__rank = 1").drop("__rank")

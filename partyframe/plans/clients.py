@@ -92,7 +92,8 @@ def aligned_clients(profiles: DataFrame, contacts: DataFrame, contact_time: str
     left = current_profiles(profiles).drop("loaded_at")
     right = current_contacts(contacts)
     right = right.withColumnRenamed("loaded_at", contact_time) if contact_time else right.drop("loaded_at")
-    return align_on_key(left, right, "uid").select(*ALIGNED_COLUMNS, *([contact_time] if contact_time else []))
+    # Both sides have one row per uid by construction.
+    return align_on_key(left, right, "uid", validate=False).select(*ALIGNED_COLUMNS, *([contact_time] if contact_time else []))
 
 
 def read_aligned(spark: SparkSession, base_dir: str, contact_time: str | None = None) -> DataFrame:
