@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from partyframe.llm.decontamination import benchmark_hits, content_key
 from partyframe.llm.document_jobs import PACKING_END_ID, SEQUENCE_TOKENS, documents
-from partyframe.llm.language import UNKNOWN, fit_languages, predict_languages
+from partyframe.llm.language import ANY_LANGUAGE, UNKNOWN, fit_languages, predict_languages
 from partyframe.llm.packing import cut_pieces, pack
 from partyframe.llm.pii import find_personal_data, redact
 from partyframe.llm.simhash import near_duplicate_components
@@ -20,8 +20,10 @@ from partyframe.llm.tokens import vocabulary
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told, having no letters."""
+    """Drop documents whose language can't be told, having no letters. Where no document has a label, all with letters stay."""
     model = fit_languages(docs, "text", "lang", "doc_id")
+    if not model.languages:
+        model = ANY_LANGUAGE
     return predict_languages(docs, model, "text").where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

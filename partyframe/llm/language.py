@@ -33,6 +33,10 @@ class LanguageModel:
     weights: np.ndarray
 
 
+#: Gives every text with a letter the ISO 639 code for a language without a code of its own.
+ANY_LANGUAGE = LanguageModel(("mis",), np.zeros((BUCKETS, 1), np.float32))
+
+
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     return np.array([chr(c).isalpha() for c in range(0x110000)])
