@@ -131,6 +131,16 @@ def test_personal_data_matches_the_plain_patterns(spark):
     assert [r[0] for r in made_up.select(redact(F.col("t"), find_personal_data(F.col("t")))).collect()] == ["my ssn is [SSN], not [SSN]x; [IBAN]", None]
 
 
+def test_account_numbers_end_where_their_country_ends_them(spark):
+    # sample numbers from the public description of the format, beside made-up words
+    numbers = ["BE68 5390 0754 7034", "AT611904300234573201", "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
+    texts = [f"{before}{number}{after}" for number in numbers for before in ("", "to AB12 3456 7890 ") for after in ("", " BIC GKCCBEBB", " GKCC BE BB", " SWIFT", ", BIC", f" {numbers[0]}")]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for text, found in df.select("t", find_personal_data(F.col("t"))).collect():
+        expected = sorted({(m.start(), m.end()) for n in numbers for m in re.finditer(n, text)})
+        assert [(s["start"], s["end"]) for s in found if s["kind"] == "iban"] == expected, text
+
+
 def test_benchmark_hits_match_a_scan_of_all_windows(spark, docs, no_docs):
     texts = [r["text"] for r in docs.collect()]
     items = [(1, texts[0]), (2, "ember willow"), (3, None), (4, "..."), (5, " ".join((texts[1] + " of and the river").split()[:12])), (1, "quiet")]
