@@ -1,7 +1,7 @@
 """Personal data in texts, found with SQL functions alone.
 
-Patterns propose spans, checksums and ranges confirm them, and words just before
-a span raise its score. Spans count in characters, the end exclusive.
+Patterns propose spans, checksums and ranges confirm them, and words close to a
+span, on either side, raise its score. Spans count in characters, the end exclusive.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def _iban_pattern() -> str:
     rest = lambda n: rf"(?: ?[A-Z0-9]{{4}}){{{n // 4}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
     known = "(?:" + "|".join(f"(?:{codes})[0-9]{{2}}{rest(length - 4)}" for length, codes in _IBAN_LENGTHS.items()) + ")(?![A-Za-z0-9])"
     gap = f"(?: (?!{known}))?"
-    return rf"(?<![A-Za-z0-9])(?:{known}|[A-Z]{{2}}[0-9]{{2}}(?:{gap}[A-Z0-9]{{4}}){{2,7}}(?:{gap}[A-Z0-9]{{1,3}})?(?![A-Za-z0-9]))"
+    return rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?:{known}|[A-Z]{{2}}[0-9]{{2}}(?:{gap}[A-Z0-9]{{4}}){{2,7}}(?:{gap}[A-Z0-9]{{1,3}})?(?![A-Za-z0-9]))"
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,8 @@ def _spans(text: Column, kind: Kind) -> Column:
 
     def scored(span: Column) -> Column:
         first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.lower(F.substr(text, first + 1, span["start"] - first)).rlike(rf"\b({kind.context})")
+        around = F.concat(F.substr(text, first + 1, span["start"] - first), F.lit("\n"), F.substr(text, span["end"] + 1, F.lit(CONTEXT_CHARS)))
+        near = F.lower(around).rlike(rf"\b({kind.context})")
         score = F.when(near, F.least(F.lit(1.0), F.lit(kind.score + 0.4))).otherwise(F.lit(kind.score))
         return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"), span["value"].alias("value"), score.alias("score"))
 

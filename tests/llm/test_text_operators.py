@@ -131,6 +131,13 @@ def test_personal_data_matches_the_plain_patterns(spark):
     assert [r[0] for r in made_up.select(redact(F.col("t"), find_personal_data(F.col("t")))).collect()] == ["my ssn is [SSN], not [SSN]x; [IBAN]", None]
 
 
+def test_context_counts_on_both_sides(spark):
+    # made-up numbers
+    texts = ["123-45-6789 is my SSN", "SSN: 123-45-6789", "123-45-6789 is a part", "123-45-6789" + " " * 40 + "ssn", "123-45-6789 (tax id), 123-45-6780"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [[s["start"] for s in r[0]] for r in df.select(find_personal_data(F.col("t"))).collect()] == [[0], [5], [], [], [0, 22]]
+
+
 def test_account_numbers_end_where_their_country_ends_them(spark):
     # sample numbers from the public description of the format, beside made-up words
     numbers = ["BE68 5390 0754 7034", "AT611904300234573201", "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
