@@ -26,7 +26,8 @@ class WordCachingEncoder:
     """Encodes texts by a byte-level BPE of the tokenizers library.
 
     Words repeat, and so do their parts. Each goes through the library once and its
-    ids are kept, for up to ``keep`` of both. The ids are those of the whole text.
+    ids are kept, for up to ``keep`` of both. The ids are those of the whole text,
+    where an added token such as an end mark has its own id. Added tokens hold no space.
     """
 
     def __init__(self, path: str, keep: int = 150_000):
@@ -34,7 +35,7 @@ class WordCachingEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.keep = keep
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
@@ -58,7 +59,7 @@ class WordCachingEncoder:
         for word in words:
             if word.isascii() and word.isalpha():
                 found[word] = parts.get(" " + word) or self._part(" " + word)
-            elif _PLAIN.fullmatch(word):
+            elif _PLAIN.fullmatch(word) and not any(token in word for token in self.added):
                 found[word] = b"".join([parts.get(p) or self._part(p) for p in _PARTS.findall(" " + word)])
             else:
                 other.append(word)

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from partyframe.llm import simple8b
 from partyframe.llm.chunking import chunk_sets, edited, fingerprint_with_edits, likeness
@@ -53,17 +54,18 @@ def test_simple8b_round_trip():
 def test_cached_words_give_the_ids_of_the_whole_text():
     rng, letters = random.Random(2), "aB1'sdé ß\n\t  .,- ×日\x1c\x85́½"
     texts = ["".join(rng.choices(letters, k=rng.randint(0, 40))) for _ in range(3000)] + ["<|endoftext|> a", None]
+    texts += [f"{a}<|endoftext|>{b}" for a in ("a ", "a  ", "a b", "a 1\n", "a \n ") for b in ("", " b", "  b", "b c", "<|endoftext|> d")]
     own = encoder(vocabulary())
-    whole = own.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    whole = Tokenizer.from_file(vocabulary()).encode_batch([t or "" for t in texts], add_special_tokens=False)
     assert [np.frombuffer(i, "<u4").tolist() for i in own.encode(texts)] == [e.ids for e in whole]
 
 
 def test_token_files_return_what_was_written(spark, docs, no_docs):
     files = write_token_files(spark, docs, "doc_id", "text", vocabulary(), 2, scratch_path(spark, "ids"))
     got = sorted(map(tuple, read_token_files(spark, files).collect()))
-    at, expected = 0, []
+    at, expected, fresh = 0, [], Tokenizer.from_file(vocabulary())
     for row in docs.orderBy("doc_id").collect():
-        ids = encoder(vocabulary()).tokenizer.encode(row["text"] or "", add_special_tokens=False).ids + [2]
+        ids = fresh.encode(row["text"] or "", add_special_tokens=False).ids + [2]
         expected.append((row["doc_id"], at, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         at += len(ids)
     assert got == expected
