@@ -35,9 +35,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that share ten successive words with a benchmark item, or all words of a shorter one."""
+    """Drop documents that share ten successive words with a benchmark item, or all words of a shorter one, or hold an edited item."""
     hits = benchmark_hits(spark, docs, "doc_id", "text", spark.read.parquet(f"{folder}/benchmark.parquet"), "item_id", "text")
-    dropped = materialise(spark, hits.where("n_hit > 0").select("content").distinct(), "contaminated")
+    dropped = materialise(spark, hits.where("n_hit > 0 or n_near > 0").select("content").distinct(), "contaminated")
     return docs.withColumn("content", content_key("doc_id", "text")).join(broadcast_if_small(dropped), "content", "left_anti").select(docs.columns)
 
 

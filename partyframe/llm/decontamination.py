@@ -4,6 +4,9 @@ The index holds where each benchmark word stands in each document. A window of
 an item can only occur where its two rarest words stand at their distance, so
 their lists are shifted by their place in the item and intersected first. Only
 what is left is compared with the lists of the item's other words.
+
+Edited passages are found in the same lists: where at most some words of an item
+are missing, a few of its rarest words still stand about as far apart as in the item.
 """
 
 from __future__ import annotations
@@ -14,6 +17,11 @@ from pyspark.sql import functions as F
 from partyframe.llm.storage import broadcast_if_small, materialise
 
 WINDOW = 10
+#: The share of an item's words that an edited passage may lack, for items of a window or more.
+MISSING = 0.3
+#: So many of an item's rarest words, at least, must lie close together before its other words are looked at.
+_ANCHORS = 3
+_CHUNK = 64
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Stands behind the last word of each document; no word has this character.
@@ -30,14 +38,60 @@ def content_key(key: str, text: str) -> Column:
     return F.xxhash64(F.col(key), F.col(text))
 
 
+def _longest_chain(pairs: Column) -> Column:
+    """How many of the (place, back) pairs, sorted and with places of the item counted backwards, follow each other in text and item."""
+
+    def add(ends: Column, pair: Column) -> Column:
+        at = -pair["back"]
+        before = F.filter(ends, lambda e: e < at)
+        return F.concat(before, F.array(at), F.slice(ends, F.size(before) + 2, F.size(ends)))
+
+    return F.size(F.aggregate(pairs, F.array().cast("array<int>"), add))
+
+
+def _near_passages(spark: SparkSession, postings: DataFrame, places: DataFrame, counts: DataFrame, window: int) -> DataFrame:
+    """The (content, passage, item) where most words of an item stand in order and close together.
+
+    A word's shift is its place in the document less that in the item. The shifts of
+    a match lie in one band of two blocks, each one wider than the number of words that may be missing.
+    """
+    missing = F.when(F.col("size") >= window, F.floor(F.col("size") * MISSING)).otherwise(0).cast("int")
+    sizes = places.groupBy("passage").agg(F.count(F.lit(1)).cast("int").alias("size")).withColumn("missing", missing)
+    sized = places.withColumn("term", F.xxhash64("word")).join(counts, "term", "left").join(sizes, "passage")
+    ranked = sized.withColumn("rank", F.row_number().over(Window.partitionBy("passage").orderBy(F.coalesce("n", F.lit(0)), "place")))
+    rare = ranked.where(F.col("rank") <= F.col("missing") + _ANCHORS).select("passage", "term", F.col("place").alias("at"), "missing", F.least(F.lit(_ANCHORS), F.col("size") - F.col("missing")).alias("needed"))
+    rare = materialise(spark, rare, "near-terms")
+
+    block = F.floor((F.col("place") - F.col("at")) / (F.col("missing") + 1)).cast("int")
+    banded = postings.join(broadcast_if_small(rare), "term").withColumn("band", F.explode(F.array(block - 1, block)))
+    close = banded.groupBy("content", "passage", "band").agg(F.countDistinct("at").alias("met"), F.max("needed").alias("needed"))
+    likely = materialise(spark, close.where("met >= needed").select("content", "passage", "band"), "near-likely")
+
+    first = F.col("at") + F.col("band") * (F.col("missing") + 1)
+    words = places.join(sizes, "passage").select("passage", "item", F.xxhash64("word").alias("term"), F.col("place").alias("at"), "size", "missing")
+    expected = likely.join(broadcast_if_small(words), "passage").withColumn("first", first).withColumn("last", first + 2 * F.col("missing") + 1)
+    expected = expected.withColumn("chunk", F.explode(F.sequence(F.floor(F.col("first") / _CHUNK), F.floor(F.col("last") / _CHUNK))))
+    there = postings.join(broadcast_if_small(likely.select("content").distinct()), "content", "left_semi").distinct().withColumn("chunk", F.floor(F.col("place") / _CHUNK))
+    met = expected.join(there, ["content", "term", "chunk"]).where(F.col("place").between(F.col("first"), F.col("last")))
+    found = met.groupBy("content", "passage", "band").agg(
+        F.first("item").alias("item"), F.max(F.col("size") - F.col("missing")).alias("needed"), F.countDistinct("at").alias("met"), F.sort_array(F.collect_list(F.struct("place", (-F.col("at")).alias("back")))).alias("pairs")
+    )
+    enough = F.when(F.col("met") >= F.col("needed"), _longest_chain(F.col("pairs")) >= F.col("needed")).otherwise(False)
+    return found.where(enough).select("content", "passage", "item").distinct()
+
+
 def benchmark_hits(spark: SparkSession, docs: DataFrame, key: str, text: str, benchmark: DataFrame, item: str, item_text: str, window: int = WINDOW) -> DataFrame:
-    """For every document its (content, key, n_words, n_hit, items).
+    """For every document its (content, key, n_words, n_hit, items, n_near, near_items).
 
     A window is ``window`` successive words of an item, or all words of a shorter
     one. ``n_hit`` counts the document's words that lie in an occurrence of a window,
     and ``items`` lists the items that have one, sorted as strings. ``content`` is the
     document's ``content_key``. Null texts have no words; an item without an id is looked for, but
     not listed.
+
+    ``n_near`` counts the benchmark's passages that the document has whole or edited, and
+    ``near_items`` lists their items: at least 70% of an item's words in order, or all of an
+    item shorter than a window, with few words between them.
     """
     passages = benchmark.select(F.monotonically_increasing_id().alias("passage"), F.col(item).cast("string").alias("item"), F.filter(split_words(F.col(item_text)), lambda w: w != "").alias("words"))
     places = passages.select("passage", "item", F.posexplode("words").alias("place", "word"))
@@ -70,5 +124,8 @@ def benchmark_hits(spark: SparkSession, docs: DataFrame, key: str, text: str, be
     runs = met.withColumn("run", F.col("at") - F.row_number().over(line.orderBy("at")))
     hits = runs.withColumn("long", F.count(F.lit(1)).over(Window.partitionBy("content", "passage", "shift", "run"))).where("long >= length")
     found = hits.groupBy("content").agg(F.countDistinct("place").alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items"))
+    near_found = _near_passages(spark, postings, places, counts, window).groupBy("content").agg(F.count(F.lit(1)).alias("n_near"), F.array_sort(F.collect_set("item")).alias("near_items"))
     all_docs = index.where("term is null").select("content", "key", F.col("place").cast("long").alias("n_words"))
-    return all_docs.join(found, "content", "left").select("content", "key", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+    number = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    listed_items = lambda name: F.coalesce(name, F.array().cast("array<string>")).alias(name)
+    return all_docs.join(found, "content", "left").join(near_found, "content", "left").select("content", "key", "n_words", number("n_hit"), listed_items("items"), number("n_near"), listed_items("near_items"))

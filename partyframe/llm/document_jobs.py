@@ -68,10 +68,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document is in the benchmark, by windows of ten words, and which items it holds."""
+    """How much of every document is in the benchmark, by windows of ten words, which items it holds, and which it holds whole or edited."""
     hits = benchmark_hits(spark, documents(spark, folder), "doc_id", "text", spark.read.parquet(f"{folder}/benchmark.parquet"), "item_id", "text")
     return hits.select(
-        F.col("key").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+        F.col("key").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "n_near", F.array_join("near_items", ",").alias("near_items")
     )
 
 

@@ -173,6 +173,20 @@ def test_benchmark_hits_match_a_scan_of_all_windows(spark, docs, no_docs):
     assert benchmark_hits(spark, docs, "doc_id", "text", benchmark.where("false"), "item_id", "text").where("n_hit > 0").count() == 0
 
 
+def test_edited_benchmark_passages_are_near_hits(spark):
+    # made-up words, each once in the item
+    item = [f"w{i}" for i in range(40)]
+    every = lambda n, edit: [w for i, word in enumerate(item) for w in (edit(word) if i % n == n - 1 else [word])]
+    filler = ["and"] * 500
+    near = [item, every(8, lambda w: [w, "new"]), every(8, lambda w: []), every(5, lambda w: ["other"]), filler + every(9, lambda w: ["and"]) + filler]
+    far = [item[::-1], item[:20], every(2, lambda w: ["other"]), [w for word in item for w in (word, *["and"] * 9)], item[20:] + item[:20]]
+    texts = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(near + far)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, "w90 w91 w92")], "item_id long, text string")
+    rows = sorted(benchmark_hits(spark, texts, "doc_id", "text", benchmark, "item_id", "text").collect(), key=lambda r: r["key"])
+    assert [(r["n_near"], r["near_items"]) for r in rows] == [(1, ["7"])] * len(near) + [(0, [])] * len(far)
+    assert [r["n_hit"] for r in rows[:5]] == [40, 0, 0, 0, 0]
+
+
 def test_classifiers_on_held_out_rows(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = fit_languages(docs.where("doc_id % 2 = 0"), "text", "lang", "doc_id")
