@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,3 +46,24 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     powers[1:] = _INVERSE
     np.multiply.accumulate(powers, out=powers)
     return mix((sums[ends] - sums[starts]) * powers[starts] + (ends - starts).astype(np.uint64))
+
+
+def lowering_table(blanks: Iterable[int], breaks: Iterable[int] = ()) -> bytes:
+    """A table for ``bytes.translate`` that lower-cases A-Z and turns ``blanks`` into spaces and ``breaks`` into full stops."""
+    table = bytearray(range(256))
+    table[65:91] = range(97, 123)
+    for b in blanks:
+        table[b] = 32
+    for b in breaks:
+        table[b] = 46
+    return bytes(table)
+
+
+def word_chunks(data: bytes, limit: int = 4 << 20) -> Iterator[list[bytes]]:
+    """The words of ``data``, in lists of about ``limit`` bytes of text each; a longer word stays whole."""
+    start = 0
+    while start < len(data):
+        stop = data.find(b" ", start + limit)
+        stop = len(data) if stop < 0 else stop
+        yield data[start:stop].split()
+        start = stop

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyframe.llm.chunking import fingerprint_with_edits
+from partyframe.llm.collocations import collocations
 from partyframe.llm.decontamination import benchmark_hits
+from partyframe.llm.divergence import source_divergence
 from partyframe.llm.language import fit_languages, id_remainder, predict_languages
+from partyframe.llm.licenses import scan_licenses
 from partyframe.llm.packing import cut_pieces, pack
 from partyframe.llm.pii import find_personal_data
 from partyframe.llm.quality import fit_quality, score_quality
@@ -82,3 +85,28 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_quality(docs, labels.where(~held_out), "doc_id", "text", "n_chars", "quality")
     scored = score_quality(docs.select("doc_id", "text", "n_chars"), model, "text", "n_chars")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, pair by pair, and the words most typical of each."""
+    return source_divergence(spark, documents(spark, folder), "text", "lang", "source")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words of each language that stand together most, from ten occurrences on."""
+    return collocations(spark, documents(spark, folder), "text", "lang")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or carries, with the places of three short notices.
+
+    ``score`` rises with the rarity of the best passage's words and is 0 without any.
+    """
+    found = scan_licenses(documents(spark, folder).select("doc_id", "text"), "text")
+    notices = F.filter("licenses", lambda l: l["notice"])
+    starts = F.transform(notices, lambda l: l["start"].cast("long"))
+    labels = lambda of: F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda l: l["label"]))), ",")
+    best = F.coalesce(F.array_max(F.transform("licenses", lambda l: l["evidence"])), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", F.size(notices).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"), labels(notices).alias("base_labels"), labels(F.col("licenses")).alias("labels"), (best / (best + 10)).alias("score")
+    )
