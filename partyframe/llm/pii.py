@@ -71,29 +71,59 @@ KINDS = (
 )
 LEAST_SCORE = 0.5
 CONTEXT_CHARS = 40
+CHUNK_CHARS = 512
+_BLOCK = 128
 _FOUND = "array<struct<kind:string,start:int,end:int,value:string,score:double>>"
 
 
-def _spans(text: Column, kind: Kind) -> Column:
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The results of combining numbers from the first on, after each of them, starting at 0.
+
+    Adding to an array copies it, so the results grow in blocks and the time stays close to linear.
+    """
+    grow = lambda numbers, start: F.aggregate(numbers, F.array(start), lambda done, v: F.array_append(done, combine(F.element_at(done, -1), v)))
+
+    def in_blocks(numbers: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(_BLOCK)), lambda at: F.slice(numbers, at, _BLOCK))
+        starts = grow(F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine)), F.lit(0))
+        return _bound(starts, lambda start: F.flatten(F.transform(blocks, lambda block, i: F.slice(grow(block, F.get(start, i)), 2, _BLOCK))))
+
+    return _bound(values, in_blocks)
+
+
+def _cut(chunks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text given in chunks, without a walk through all of it."""
+    first = F.floor(start / CHUNK_CHARS).cast("int")
+    part = F.array_join(F.slice(chunks, first + 1, F.floor(end / CHUNK_CHARS).cast("int") - first + 1), "")
+    return F.substr(part, start - first * CHUNK_CHARS + 1, F.greatest(end - start, F.lit(0)))
+
+
+def _chunks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK_CHARS}}}"), F.lit(0))
+
+
+def _spans(text: Column, chunks: Column, kind: Kind) -> Column:
     """Leftmost matches with their places: what lies between matches tells how far along each is."""
     pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("value"))
+    matches = F.filter(pairs, lambda p: p["value"].isNotNull())
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        return F.struct(end.alias("at"), F.array_append(done["found"], F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))).alias("found"))
-
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    found = F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda done: done["found"])
+    def placed(found: Column) -> Column:
+        ends = _running(F.transform(found, lambda p: F.length(p["gap"]) + F.length(p["value"])), lambda a, b: a + b)
+        return F.zip_with(found, ends, lambda p, end: F.struct((end - F.length(p["value"])).alias("start"), end.alias("end"), p["value"].alias("value")))
 
     def scored(span: Column) -> Column:
-        first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        around = F.concat(F.substr(text, first + 1, span["start"] - first), F.lit("\n"), F.substr(text, span["end"] + 1, F.lit(CONTEXT_CHARS)))
+        around = F.concat(_cut(chunks, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"]), F.lit("\n"), _cut(chunks, span["end"], span["end"] + CONTEXT_CHARS))
         near = F.lower(around).rlike(rf"\b({kind.context})")
         score = F.when(near, F.least(F.lit(1.0), F.lit(kind.score + 0.4))).otherwise(F.lit(kind.score))
         return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"), span["value"].alias("value"), score.alias("score"))
 
-    kept = F.filter(F.transform(F.filter(found, lambda s: kind.check(s["value"])), scored), lambda s: s["score"] >= LEAST_SCORE)
+    spans = _bound(matches, placed)
+    kept = F.filter(F.transform(F.filter(spans, lambda s: kind.check(s["value"])), scored), lambda s: s["score"] >= LEAST_SCORE)
     return F.when(text.contains(kind.sign), kept.cast(_FOUND)).otherwise(F.array().cast(_FOUND)) if kind.sign else kept.cast(_FOUND)
 
 
@@ -103,17 +133,17 @@ def find_personal_data(text: Column) -> Column:
     Spans of one kind never overlap; those of different kinds can.
     """
     whole = F.coalesce(text, F.lit(""))
-    return F.concat(*[_spans(whole, kind) for kind in KINDS])
+    return _bound(_chunks(whole), lambda chunks: F.concat(*[_spans(whole, chunks, kind) for kind in KINDS]))
 
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets, and overlapping spans by that of the first; null stays null."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def add(done: Column, s: Column) -> Column:
-        parts = F.concat(done["parts"], F.array(F.substr(text, done["at"] + 1, s["start"] - done["at"]), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] >= done["at"], parts).otherwise(done["parts"]).alias("parts"))
+    def replaced(found: Column, chunks: Column) -> Column:
+        reached = F.concat(F.array(F.lit(0)), _running(F.transform(found, lambda s: s["end"]), lambda a, b: F.greatest(a, b)))  # how far the spans before each one go
+        parts = F.zip_with(found, F.slice(reached, 1, F.size(found)), lambda s, at: F.when(s["start"] >= at, F.concat(_cut(chunks, at, s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(""))
+        return F.concat(F.array_join(parts, ""), _bound(F.element_at(reached, -1), lambda at: _cut(chunks, at, F.size(chunks) * CHUNK_CHARS)))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    whole = F.aggregate(ordered, start, add, lambda done: F.concat(F.array_join(done["parts"], ""), F.substr(text, done["at"] + 1, F.length(text))))
+    whole = _bound(ordered, lambda found: _bound(_chunks(text), lambda chunks: replaced(found, chunks)))
     return F.when(F.size(spans) > 0, whole).otherwise(text)
