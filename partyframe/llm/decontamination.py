@@ -22,6 +22,8 @@ MISSING = 0.3
 #: So many of an item's rarest words, at least, must lie close together before its other words are looked at.
 _ANCHORS = 3
 _CHUNK = 64
+#: A longer passage is looked for in pieces of so many words, which overlap by a window less one word.
+PIECE = 100
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Stands behind the last word of each document; no word has this character.
@@ -50,7 +52,9 @@ def _longest_chain(pairs: Column) -> Column:
 
 
 def _near_passages(spark: SparkSession, postings: DataFrame, places: DataFrame, counts: DataFrame, window: int) -> DataFrame:
-    """The (content, passage, item) where most words of an item stand in order and close together.
+    """The (content, whole, item) where most words of an item stand in order and close together.
+
+    A long item is there if the pieces found have most of its words.
 
     A word's shift is its place in the document less that in the item. The shifts of
     a match lie in one band of two blocks, each one wider than the number of words that may be missing.
@@ -68,16 +72,19 @@ def _near_passages(spark: SparkSession, postings: DataFrame, places: DataFrame,
     likely = materialise(spark, close.where("met >= needed").select("content", "passage", "band"), "near-likely")
 
     first = F.col("at") + F.col("band") * (F.col("missing") + 1)
-    words = places.join(sizes, "passage").select("passage", "item", F.xxhash64("word").alias("term"), F.col("place").alias("at"), "size", "missing")
+    words = places.join(sizes, "passage").select("passage", "whole", "item", F.xxhash64("word").alias("term"), F.col("place").alias("at"), "size", "missing")
     expected = likely.join(broadcast_if_small(words), "passage").withColumn("first", first).withColumn("last", first + 2 * F.col("missing") + 1)
     expected = expected.withColumn("chunk", F.explode(F.sequence(F.floor(F.col("first") / _CHUNK), F.floor(F.col("last") / _CHUNK))))
     there = postings.join(broadcast_if_small(likely.select("content").distinct()), "content", "left_semi").distinct().withColumn("chunk", F.floor(F.col("place") / _CHUNK))
     met = expected.join(there, ["content", "term", "chunk"]).where(F.col("place").between(F.col("first"), F.col("last")))
     found = met.groupBy("content", "passage", "band").agg(
-        F.first("item").alias("item"), F.max(F.col("size") - F.col("missing")).alias("needed"), F.countDistinct("at").alias("met"), F.sort_array(F.collect_list(F.struct("place", (-F.col("at")).alias("back")))).alias("pairs")
+        F.first("whole").alias("whole"), F.first("item").alias("item"), F.first("size").alias("size"), F.max(F.col("size") - F.col("missing")).alias("needed"), F.countDistinct("at").alias("met"), F.sort_array(F.collect_list(F.struct("place", (-F.col("at")).alias("back")))).alias("pairs")
     )
     enough = F.when(F.col("met") >= F.col("needed"), _longest_chain(F.col("pairs")) >= F.col("needed")).otherwise(False)
-    return found.where(enough).select("content", "passage", "item").distinct()
+    pieces = found.where(enough).select("content", "passage", "whole", "item", "size").distinct()
+    totals = sizes.join(places.select("passage", "whole").distinct(), "passage").groupBy("whole").agg(F.count(F.lit(1)).alias("pieces"), F.sum("size").alias("total"))
+    whole = pieces.groupBy("content", "whole").agg(F.first("item").alias("item"), F.sum("size").alias("there")).join(broadcast_if_small(totals), "whole")
+    return whole.where((F.col("pieces") == 1) | (F.col("there") >= (1 - MISSING) * F.col("total"))).select("content", "whole", "item")
 
 
 def benchmark_hits(spark: SparkSession, docs: DataFrame, key: str, text: str, benchmark: DataFrame, item: str, item_text: str, window: int = WINDOW) -> DataFrame:
@@ -93,8 +100,10 @@ def benchmark_hits(spark: SparkSession, docs: DataFrame, key: str, text: str, be
     ``near_items`` lists their items: at least 70% of an item's words in order, or all of an
     item shorter than a window, with few words between them.
     """
-    passages = benchmark.select(F.monotonically_increasing_id().alias("passage"), F.col(item).cast("string").alias("item"), F.filter(split_words(F.col(item_text)), lambda w: w != "").alias("words"))
-    places = passages.select("passage", "item", F.posexplode("words").alias("place", "word"))
+    wholes = benchmark.select(F.monotonically_increasing_id().alias("whole"), F.col(item).cast("string").alias("item"), F.filter(split_words(F.col(item_text)), lambda w: w != "").alias("words"))
+    piece = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)), F.lit(PIECE))).alias("first")
+    passages = wholes.select("whole", "item", "words", piece).select(F.monotonically_increasing_id().alias("passage"), "whole", "item", F.slice("words", F.col("first"), PIECE + window - 1).alias("words"))
+    places = passages.select("passage", "whole", "item", F.posexplode("words").alias("place", "word"))
     places = materialise(spark, places, "benchmark-words")
     terms = materialise(spark, places.select("word", F.xxhash64("word").alias("term")).distinct(), "benchmark-terms")
 
