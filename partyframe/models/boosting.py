@@ -13,6 +13,9 @@ Gains follow Chen and Guestrin (2016): ``gain = 1/2 [G_L^2/(H_L+l) + G_R^2/(H_R+
 leaf ``-eta * T(G) / (H + l)`` with T soft-thresholding by ``alpha``. Gains are
 rounded before comparison and ties go to the lowest feature, then bin, so the
 summation order of the aggregate never changes a split.
+
+Several models can be fitted side by side over the same features, each with its
+own label column, rows and sampling. They share every pass over the table.
 """
 
 from __future__ import annotations
@@ -33,6 +36,41 @@ from partyframe.operators.features import approx_split_points, bin_by_cuts
 from partyframe.session import checkpoint_root
 
 
+@dataclass(frozen=True)
+class Loss:
+    """``gradients`` (of margins and labels, rows x classes) gives first and second derivatives, ``outputs`` turns margins into predictions."""
+
+    gradients: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    outputs: Callable[[np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class Sampling:
+    """Shares drawn without replacement: of rows and of columns for each tree, and of the tree's columns for each level.
+
+    Draws depend on the seed, the tree and the row's key or the column's place, never on partitions. A share of 1 takes all.
+    """
+
+    rows: float = 1.0
+    tree_columns: float = 1.0
+    level_columns: float = 1.0
+    seed: int = 1234
+
+    def columns(self, n: int, tree: tuple[int, int], depth: int) -> np.ndarray:
+        """Which of ``n`` columns a level of a tree may split on."""
+        draw = lambda chosen, share, *at: np.random.default_rng([self.seed, *tree, *at]).permutation(chosen)[: max(1, round(share * len(chosen)))]
+        level = draw(np.sort(draw(np.arange(n), self.tree_columns)), self.level_columns, depth + 1)
+        return np.isin(np.arange(n), level)
+
+    def drawn(self, keys: np.ndarray, tree: tuple[int, int]) -> np.ndarray:
+        """Which rows a tree is grown on, from their hashed keys."""
+        salt = np.random.default_rng([self.seed, *tree, 0]).integers(0, 1 << 63, dtype=np.uint64)
+        x = keys.view(np.uint64) ^ salt
+        for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+            x = (x ^ (x >> np.uint64(30))) * np.uint64(factor)
+        return (x >> np.uint64(11)) * 2.0**-53 < self.rows
+
+
 @dataclass
 class BoostParams:
     rounds: int = 3
@@ -62,12 +100,16 @@ class BoostedTrees:
     its feature is null or at most the split value.
     """
 
-    base_margin: float
+    base_margin: float | Sequence[float]
     num_class: int = 1
     trees: list[list[dict]] = field(default_factory=list)
+    loss: Loss | None = None
+    #: How many rows each tree was grown on.
+    rows: list[list[int]] = field(default_factory=list)
 
     def scored(self, df: DataFrame, keep: Sequence[str], out: str = "prob") -> DataFrame:
-        """``keep`` plus the class probabilities (an array for several classes), one Arrow batch at a time."""
+        """``keep`` plus the class probabilities or other predictions (an array for several classes or models), one Arrow batch at a time."""
+        loss = self.loss or default_loss(self.num_class)
         used = sorted({kind[1] for classes in self.trees for tree in classes for kind in tree.values() if kind[0] == "split"})
         several = self.num_class > 1
         kept = df.select(*keep).schema
@@ -77,11 +119,11 @@ class BoostedTrees:
             for batch in batches:
                 # A null goes left at every split, as the smallest value would.
                 values = {c: pc.fill_null(batch.column(f"__f{i}"), -math.inf).to_numpy(zero_copy_only=False) for i, c in enumerate(used)}
-                margins = np.full((batch.num_rows, self.num_class), self.base_margin)
+                margins = np.full((batch.num_rows, self.num_class), self.base_margin, np.float64)
                 for classes in self.trees:
                     for k, tree in enumerate(classes):
                         margins[:, k] += _leaf_values(tree, values, batch.num_rows)
-                p = _probabilities(margins)
+                p = loss.outputs(margins)
                 result = pa.array(list(p), pa.list_(pa.float64())) if several else pa.array(p[:, 0])
                 yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], result], names=schema.names)
 
@@ -111,14 +153,43 @@ class BoostedTrees:
         return cls(base_margin, num_class, trees)
 
 
-def _probabilities(margins: np.ndarray) -> np.ndarray:
-    """Rows x classes; a single column is the probability of class 1."""
-    if margins.shape[1] == 1:
-        return 1.0 / (1.0 + np.exp(-margins))
+def _logistic(margins: np.ndarray) -> np.ndarray:
+    return 1.0 / (1.0 + np.exp(-margins))
+
+
+def _softmax(margins: np.ndarray) -> np.ndarray:
     e = np.exp(margins - margins.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)
 
 
+def _logistic_gradients(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    p = _logistic(margins)
+    return p - labels, p * (1.0 - p)
+
+
+def _softmax_gradients(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    p = _softmax(margins)
+    return p - (labels == np.arange(margins.shape[1])), 2.0 * p * (1.0 - p)
+
+
+def _squared_gradients(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return margins - labels, np.ones_like(margins)
+
+
+def _same(margins: np.ndarray) -> np.ndarray:
+    return margins
+
+
+#: For 0/1 labels, for classes from 0, and for numbers, whose leaves then hold shrunken mean residuals.
+LOGISTIC = Loss(_logistic_gradients, _logistic)
+SOFTMAX = Loss(_softmax_gradients, _softmax)
+SQUARED_ERROR = Loss(_squared_gradients, _same)
+
+
+def default_loss(num_class: int) -> Loss:
+    return LOGISTIC if num_class == 1 else SOFTMAX
+
+
 def _soft(g: np.ndarray, alpha: float) -> np.ndarray:
     return np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0)
 
@@ -136,10 +207,10 @@ def candidate_bins(h: np.ndarray, eps: float) -> np.ndarray:
     return np.diff(passed, axis=1, prepend=0.0) > 0
 
 
-def best_split(g: np.ndarray, h: np.ndarray, p: BoostParams, eps: float | None = None) -> tuple[int, int] | None:
+def best_split(g: np.ndarray, h: np.ndarray, p: BoostParams, eps: float | None = None, columns: np.ndarray | None = None) -> tuple[int, int] | None:
     """Feature and last left bin of a node's best split, from its sums per feature and bin; None if no split gains.
 
-    With ``eps`` only the node's locally proposed candidates are tried.
+    With ``eps`` only the node's locally proposed candidates are tried, and with ``columns`` only these features.
     """
     left_g, left_h = np.cumsum(g, axis=1), np.cumsum(h, axis=1)
     total_g, total_h = left_g[:, -1:], left_h[:, -1:]
@@ -148,6 +219,8 @@ def best_split(g: np.ndarray, h: np.ndarray, p: BoostParams, eps: float | None =
     allowed = (left_h >= p.min_child_weight) & (right_h >= p.min_child_weight)
     if eps is not None:
         allowed &= candidate_bins(h, eps)
+    if columns is not None:
+        allowed &= columns[:, None]
     gain = np.where(allowed, np.round(gain, 9), 0.0)
     gain[:, -1] = 0.0
     best = int(np.argmax(gain))
@@ -172,16 +245,9 @@ def _leaf_values(tree: dict, values: Mapping | np.ndarray, rows: int) -> np.ndar
     return leaves[_place(tree, values, rows)]
 
 
-def _gradients(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Gradients and hessians (rows x classes) of the log loss."""
-    p = _probabilities(margins)
-    if margins.shape[1] == 1:
-        return p - labels[:, None], p * (1.0 - p)
-    return p - (labels[:, None] == np.arange(margins.shape[1])), 2.0 * p * (1.0 - p)
-
-
-def _stack(batch: pa.RecordBatch, prefix: str, n: int) -> np.ndarray:
-    return np.stack([batch.column(f"{prefix}{i}").to_numpy() for i in range(n)])
+def _stack(batch: pa.RecordBatch, prefix: str, n: int, missing: float | None = None) -> np.ndarray:
+    columns = [batch.column(f"{prefix}{i}") for i in range(n)]
+    return np.stack([(c if missing is None else pc.fill_null(c, missing)).to_numpy() for c in columns])
 
 
 def _add_trees(table: DataFrame, n_features: int, trees: list[dict]) -> DataFrame:
@@ -197,10 +263,10 @@ def _add_trees(table: DataFrame, n_features: int, trees: list[dict]) -> DataFram
     return table.mapInArrow(run, table.schema)
 
 
-def _level_histograms(table: DataFrame, n_features: int, trees: list[dict], open_nodes: list[tuple[int, int]], n_bins: int) -> dict:
-    """Gradient and hessian sums per feature and bin: {(class, open node): (g, h)}.
+def _level_histograms(table: DataFrame, n_features: int, trees: list[dict], open_nodes: list[tuple[int, int]], n_bins: int, loss: Loss, sampling: Sequence[Sampling], round_no: int) -> dict:
+    """Gradient and hessian sums per feature and bin, and the rows: {(class, open node): (g, h, n)}.
 
-    Each partition adds its Arrow batches into dense histograms, sized by open
+    Rows without a label and rows that the tree didn't draw are left out. Each partition adds its Arrow batches into dense histograms, sized by open
     nodes, features and bins, never by rows; a tree reduce adds these. Nodes
     that no row reaches are left out.
     """
@@ -208,6 +274,7 @@ def _level_histograms(table: DataFrame, n_features: int, trees: list[dict], open
     slots: dict[int, dict[int, int]] = {}
     for i, (k, node) in enumerate(open_nodes):
         slots.setdefault(k, {})[node] = i
+    labels = sum(c.startswith("__y") for c in table.columns)
 
     def partial(batches):
         g_hist, h_hist, count = np.zeros(shape), np.zeros(shape), np.zeros(len(open_nodes))
@@ -215,35 +282,47 @@ def _level_histograms(table: DataFrame, n_features: int, trees: list[dict], open
             if not batch.num_rows:
                 continue
             bins = _stack(batch, "__b", n_features)
-            g, h = _gradients(_stack(batch, "__m", len(trees)).T, batch.column("__y").to_numpy())
+            g, h = loss.gradients(_stack(batch, "__m", len(trees)).T, _stack(batch, "__y", labels, np.nan).T)
             for k, nodes in slots.items():
-                placed = _place(trees[k], bins, batch.num_rows)
-                for node, i in nodes.items():
-                    rows = np.flatnonzero(placed == node)
-                    count[i] += len(rows)
-                    for f in range(n_features):
-                        b = bins[f, rows]
-                        g_hist[i, f] += np.bincount(b, weights=g[rows, k], minlength=n_bins)
-                        h_hist[i, f] += np.bincount(b, weights=h[rows, k], minlength=n_bins)
+                number = np.full(2 * max(nodes) + 3, -1)
+                number[list(nodes)] = np.arange(len(nodes))
+                at = np.where(np.isnan(g[:, k]), -1, number[_place(trees[k], bins, batch.num_rows)])
+                if sampling[k].rows < 1:
+                    at[~sampling[k].drawn(batch.column("__key").to_numpy(), (round_no, k))] = -1
+                rows = np.flatnonzero(at >= 0)
+                slot, size = list(nodes.values()), len(nodes) * n_features * n_bins
+                count[slot] += np.bincount(at[rows], minlength=len(nodes))
+                cells = ((at[rows] * n_features + np.arange(n_features)[:, None]) * n_bins + bins[:, rows]).ravel()
+                for hist, part in ((g_hist, g), (h_hist, h)):
+                    hist[slot] += np.bincount(cells, np.tile(part[rows, k], n_features), size).reshape(len(nodes), n_features, n_bins)
         yield pa.RecordBatch.from_pydict({"sums": [g_hist.tobytes() + h_hist.tobytes() + count.tobytes()]})
 
     parts = table.mapInArrow(partial, "sums binary").rdd.map(lambda r: np.frombuffer(bytes(r["sums"])))
     total = parts.treeReduce(np.add, depth=2)
     size = math.prod(shape)
     g_all, h_all, n_all = total[:size].reshape(shape), total[size : 2 * size].reshape(shape), total[2 * size :]
-    return {key: (g_all[i], h_all[i]) for i, key in enumerate(open_nodes) if n_all[i] > 0}
+    return {key: (g_all[i], h_all[i], int(n_all[i])) for i, key in enumerate(open_nodes) if n_all[i] > 0}
 
 
 def fit_boosted_trees(
     df: DataFrame,
     features: Sequence[str],
-    label: str,
+    label: str | Sequence[str],
     params: BoostParams,
     known_cuts: Mapping[str, Sequence[float]] | None = None,
     keep_going: Callable[[BoostedTrees], bool] | None = None,
+    loss: Loss | None = None,
+    base: Sequence[float] | None = None,
+    key: str | None = None,
+    sampling: Sampling | Sequence[Sampling] = Sampling(),
+    barred: Mapping[int, Sequence[str]] | None = None,
 ) -> BoostedTrees:
     """Fit boosted trees; ``label`` is 0/1 for one class, or 0..K-1 with ``params.num_class = K``.
 
+    Several labels give as many models, fitted side by side, and their predictions as an array. Each
+    leaves out the rows where its own label is null, has its own ``base`` margin and may have its own
+    ``sampling``, and ``barred`` names features that a model may not use. Rows are sampled by their ``key``.
+
     ``known_cuts`` gives the cut points of features that need no sketch, such
     as 0/1 flags. After each round ``keep_going`` sees the trees so far and
     may end the fit. The table of bins and margins is written to the
@@ -257,13 +336,23 @@ def fit_boosted_trees(
     cuts = [sorted(set(known[c] if c in known else found[c])) for c in features]
     local_eps = params.sketch_eps if params.max_bin is None else None
     n_bins = 2 + max((len(v) for v in cuts), default=0)
-    K = params.num_class
-    base = math.log(params.base_score / (1 - params.base_score)) if K == 1 else 0.0
-    model = BoostedTrees(base, K)
+    labels = [label] if isinstance(label, str) else list(label)
+    K = params.num_class if isinstance(label, str) else len(labels)
+    loss = loss or (default_loss(K) if isinstance(label, str) else LOGISTIC)
+    samplings = [sampling] * K if isinstance(sampling, Sampling) else list(sampling)
+    if key is None and any(s.rows < 1 for s in samplings):
+        raise ValueError("rows are sampled by their key: name its column")
+    start = math.log(params.base_score / (1 - params.base_score)) if loss is LOGISTIC else 0.0
+    bases = [start] * K if base is None else [float(b) for b in base]
+    usable = [np.array([c not in (barred or {}).get(k, ()) for c in features]) for k in range(K)]
+    model = BoostedTrees(bases[0] if base is None else bases, K, loss=loss)
     checkpoint_root(df.sparkSession)
     # Bin 0 holds nulls; the others follow in value order.
     bins = [F.coalesce(bin_by_cuts(F.col(c).cast("double"), v) + 1, F.lit(0)).cast("smallint").alias(f"__b{i}") for i, (c, v) in enumerate(zip(features, cuts))]
-    table = df.select(F.col(label).cast("int").alias("__y"), *bins, *[F.lit(base).alias(f"__m{k}") for k in range(K)])
+    table = df.select(
+        *[F.col(c).cast("double").alias(f"__y{i}") for i, c in enumerate(labels)], *bins, *[F.lit(b).alias(f"__m{k}") for k, b in enumerate(bases)],
+        *([F.xxhash64(key).alias("__key")] if any(s.rows < 1 for s in samplings) else []),
+    )
     table = table.persist(StorageLevel.MEMORY_AND_DISK)
     for r in range(params.rounds):
         trees: list[dict] = [{} for _ in range(K)]
@@ -271,13 +360,16 @@ def fit_boosted_trees(
             open_nodes = [(k, n) for k in range(K) for n in _open_nodes(trees[k], depth)]
             if not open_nodes:
                 break
-            hists = _level_histograms(table, len(cuts), trees, open_nodes, n_bins)
+            hists = _level_histograms(table, len(cuts), trees, open_nodes, n_bins, loss, samplings, r)
+            if not depth:
+                model.rows.append([hists[k, 0][2] if (k, 0) in hists else 0 for k in range(K)])
+            columns = [usable[k] & samplings[k].columns(len(features), (r, k), depth) for k in range(K)]
             for k, node in open_nodes:
                 if (k, node) not in hists:
                     trees[k][node] = ("leaf", 0.0)
                     continue
-                g, h = hists[k, node]
-                split = best_split(g, h, params, local_eps) if depth < params.max_depth else None
+                g, h, _ = hists[k, node]
+                split = best_split(g, h, params, local_eps, columns[k]) if depth < params.max_depth else None
                 if split is None:
                     trees[k][node] = ("leaf", float(-params.eta * _soft(g[0].sum(), params.alpha) / (h[0].sum() + params.reg_lambda)))
                 else:

@@ -309,17 +309,17 @@ DIGIT_CLASSES = 10
 DIGIT_RATE = 0.01
 DIGIT_BATCH = 32
 DIGIT_EPOCHS = 20
-DIGIT_TRAIN_SHARE = 0.7
+DIGIT_TRAIN_TENTHS = 7
 POOLED = ((DIGIT_SIDE - CONV_KERNEL + 1) // CONV_POOL) ** 2 * CONV_FILTERS
 
 
-def _pixels(rows: pd.DataFrame) -> np.ndarray:
+def digit_pixels(rows: pd.DataFrame) -> np.ndarray:
     flat = np.frombuffer(b"".join(bytes(p) for p in rows["pixels"]), dtype=np.uint8)
     return flat.reshape(len(rows), DIGIT_SIDE, DIGIT_SIDE).astype(np.float64) / 255.0
 
 
 def _digit_epoch(params, rows, epoch):
-    x = _pixels(rows)
+    x = digit_pixels(rows)
     y = rows["label"].to_numpy(dtype=np.int64)
     for sl in _batches(len(rows), DIGIT_BATCH):
         probs, cache = nets.conv_forward(params, x[sl], CONV_KERNEL, CONV_POOL)
@@ -335,7 +335,7 @@ def labelled_digit_split(spark: SparkSession, base_dir: str) -> DataFrame:
     images = complete_images(spark, base_dir).filter(F.col("label").isNotNull()).select("image_id", "party", "pixels", "label")
     sizes = {r["party"]: r["count"] for r in images.groupBy("party").count().collect()}
     positioned = global_positions(images, ["image_id"], partition_by=["party"])
-    cutoff = F.element_at(F.create_map(*[x for p, n in sizes.items() for x in (F.lit(p), F.lit(int(DIGIT_TRAIN_SHARE * n)))]), F.col("party"))
+    cutoff = F.element_at(F.create_map(*[x for p, n in sizes.items() for x in (F.lit(p), F.lit(DIGIT_TRAIN_TENTHS * n // 10))]), F.col("party"))
     return positioned.withColumn("split", F.when(F.col("position") < cutoff, "train").otherwise("test")).drop("position")
 
 
@@ -350,7 +350,7 @@ def fit_digit_classifier(spark: SparkSession, base_dir: str, shards: int = SHARD
 
 
 def _digit_scores(p, rows):
-    probs, _ = nets.conv_forward(p, _pixels(rows), CONV_KERNEL, CONV_POOL)
+    probs, _ = nets.conv_forward(p, digit_pixels(rows), CONV_KERNEL, CONV_POOL)
     return pd.DataFrame({"image_id": rows["image_id"], "scores": list(probs), "pred": probs.argmax(axis=1).astype("int32")})
 
 
