@@ -13,13 +13,13 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
-def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with up to ``limit`` bytes of text each; a longer text stands alone, whole."""
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with up to ``limit`` bytes of text and ``rows`` rows each; a longer text stands alone, whole."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(ends):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
+        stop = min(max(start + 1, int(np.searchsorted(ends, before + limit, "right"))), start + rows)
         yield batch.slice(start, stop - start)
         start = stop
 
@@ -59,11 +59,11 @@ def lowering_table(blanks: Iterable[int], breaks: Iterable[int] = ()) -> bytes:
     return bytes(table)
 
 
-def word_chunks(data: bytes, limit: int = 4 << 20) -> Iterator[list[bytes]]:
-    """The words of ``data``, in lists of about ``limit`` bytes of text each; a longer word stays whole."""
+def blank_chunks(data: bytes, limit: int = 4 << 20) -> Iterator[bytes]:
+    """Parts of about ``limit`` bytes, cut only at spaces; a longer word stays whole."""
     start = 0
     while start < len(data):
         stop = data.find(b" ", start + limit)
         stop = len(data) if stop < 0 else stop
-        yield data[start:stop].split()
+        yield data[start:stop]
         start = stop

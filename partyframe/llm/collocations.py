@@ -16,17 +16,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from partyframe.llm.batches import lowering_table, mix, text_slices, word_chunks
+from partyframe.llm.batches import blank_chunks, lowering_table, mix, text_slices
 from partyframe.llm.storage import broadcast_if_small, materialise
 
 SHARDS = 3
 LONGEST = 3
 UNKNOWN = "und"
+#: Parts of a language that are ranked on their own before their best phrases meet.
+SALTS = 200
 #: Sizes of the candidates' bit map, as powers of two. A full one lets more phrases into the exact count, and never fewer.
 LEAST_BITS, MOST_BITS = 20, 29
 
@@ -45,46 +48,47 @@ def _language_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, by
                 yield lang, b".".join(held).translate(_PHRASE_BYTES).replace(b".", b" . ")
 
 
-def _phrases(lang: str, text: bytes) -> Iterator[tuple[int, list[bytes], np.ndarray, np.ndarray, np.ndarray]]:
-    """(size, words, first, n, hashes) for each part of a text and each phrase size.
+def _phrases(lang: str, text: bytes) -> Iterator[tuple[list[bytes], list[np.ndarray], np.ndarray, np.ndarray]]:
+    """(words, phrases, n, hashes) of the distinct phrases of one size in one part of a text.
 
-    ``first`` says where in ``words`` each distinct phrase starts, and ``n`` how often it
-    occurs. A part begins with the last words of the one before, so no phrase is cut or counted twice.
+    ``phrases`` has the places in ``words`` of their first words, their second words and so on, and
+    ``n`` says how often each occurs. A part begins with the last words of the one before, so no phrase is cut or counted twice.
     """
-    before: list[bytes] = []
-    for chunk in word_chunks(text, _SLICE):
-        words = before + chunk
-        number = {w: i for i, w in enumerate(set(words))}
-        codes = np.fromiter(map(number.__getitem__, words), np.uint64, len(words))
-        hashed = np.fromiter(map(xxhash.xxh64_intdigest, number), np.uint64, len(number))
-        stops = np.concatenate([[0], np.cumsum(codes == number.get(b".", len(number)))])
-        phrase = np.zeros(len(words), np.uint64)
+    kept = b""
+    for chunk in blank_chunks(text, _SLICE):
+        chunk = b" ".join([kept, chunk]).strip()
+        if not chunk:
+            continue
+        row = pc.ascii_split_whitespace(pa.array([chunk], pa.binary()).cast(pa.large_string())).flatten().dictionary_encode()
+        words, codes, before = row.dictionary.cast(pa.large_binary()).to_pylist(), row.indices.to_numpy().astype(np.int64), len(kept.split())
+        hashed = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+        stops = np.concatenate([[0], np.cumsum(codes == (words.index(b".") if b"." in words else -1))])
         for size in range(1, LONGEST + 1):
-            starts = np.arange(max(0, len(before) - size + 1), len(words) - size + 1)
-            starts = starts[stops[starts + size] == stops[starts]]
-            phrase = np.zeros(len(starts), np.uint64)
-            for i in range(size):  # a slice has fewer than 2**21 words, so three numbers fit
-                phrase = phrase << np.uint64(21) | codes[starts + i]
-            _, first, n = np.unique(phrase, return_index=True, return_counts=True)
-            first = starts[first]
-            hashes = np.full(len(first), xxhash.xxh64_intdigest(lang), np.uint64)
-            for i in range(size):
-                hashes = mix(hashes * np.uint64(31) + hashed[codes[first + i]])
-            yield size, words, first, n, hashes >> np.uint64(2)
-        before = words[1 - LONGEST :]
+            first, last = max(0, before - size + 1), max(0, len(codes) - size + 1)
+            packed = np.zeros(max(0, last - first), np.int64)
+            for i in range(size):  # a part has fewer than 2**21 words, so three numbers fit
+                packed = packed << 21 | codes[first + i : last + i]
+            packed, n = np.unique(packed[stops[first + size : last + size] == stops[first:last]], return_counts=True)
+            phrases = [packed >> 21 * i & (1 << 21) - 1 for i in reversed(range(size))]
+            hashes = np.full(len(packed), xxhash.xxh64_intdigest(lang), np.uint64)
+            for word in phrases:
+                hashes = mix(hashes * np.uint64(31) + hashed[word])
+            yield words, phrases, n, hashes >> np.uint64(2)
+        kept = b" ".join([words[i] for i in codes[1 - LONGEST :].tolist()])
 
 
 def _mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The number of each phrase's hash in the shard that the task belongs to."""
     shard = np.uint64(TaskContext.get().partitionId() % SHARDS << 62)
     for lang, text in _language_texts(batches):
-        for _, _, _, n, hashes in _phrases(lang, text):
+        for _, _, n, hashes in _phrases(lang, text):
             yield pa.RecordBatch.from_arrays([pa.array((hashes | shard).view(np.int64)), pa.array(n, pa.int64())], names=["hash", "n"])
 
 
 def _candidate_map(spark: SparkSession, texts: DataFrame, support: int) -> np.ndarray:
     """A bit map with the hashes of all phrases that are frequent in some shard."""
-    in_shards = texts.mapInArrow(_mine, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    # counts are summed after the exchange alone: each slice has summed its own already
+    in_shards = texts.mapInArrow(_mine, "hash long, n long").repartition("hash").groupBy("hash").agg(F.sum("n").alias("n"))
     frequent = in_shards.where(F.col("n") > (support - 1) // SHARDS)  # at or below this in every shard, a phrase can't reach the support
     frequent = materialise(spark, frequent.select("hash"), "frequent-phrases")
     size = min(max((16 * frequent.count()).bit_length(), LEAST_BITS), MOST_BITS)
@@ -107,11 +111,12 @@ def phrase_counts(spark: SparkSession, docs: DataFrame, text: str, lang: str, su
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = candidates.value
         for lang, text in _language_texts(batches):
-            for size, words, first, n, hashes in _phrases(lang, text):
+            for words, phrases, n, hashes in _phrases(lang, text):
                 place = hashes & np.uint64(64 * len(bits) - 1)
                 chosen = (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-                phrases = [b" ".join(words[i : i + size]) for i in first[chosen].tolist()]
-                sizes, counts = np.full(len(phrases), size), n[chosen]
+                size, counts = len(phrases), n[chosen]
+                phrases = [b" ".join([words[i] for i in p]) for p in zip(*(w[chosen].tolist() for w in phrases))]
+                sizes = np.full(len(phrases), size)
                 if size == 1:
                     phrases, sizes, counts = [*phrases, b""], np.append(sizes, 0), np.append(counts, n.sum())
                 yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())], names=["lang", "phrase", "size", "n"])
@@ -145,7 +150,7 @@ def collocations(spark: SparkSession, docs: DataFrame, text: str, lang: str, sup
     inner = F.explode(F.array(part(F.lit(1), F.lit(2)), part(F.lit(2), F.lit(2)))).alias("phrase")
     around = counts.where("size = 3").select("lang", inner, "n").groupBy("lang", "phrase").agg(F.max("n").alias("longer"))
     free = weakest.join(around, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longer") < within * F.col("a"), F.lit(True)))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = free.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    best = lambda rows, *group: rows.withColumn("rank", F.row_number().over(Window.partitionBy("lang", *group).orderBy(F.desc("score"), F.desc("a"), "phrase"))).where(F.col("rank") <= top)
+    ranked = best(best(free, F.pmod(F.xxhash64("phrase"), F.lit(SALTS))))  # a language's phrases are not all ranked in one task
     totals = counts.where("size = 0").select("lang", "n")
     return ranked.join(F.broadcast(totals), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

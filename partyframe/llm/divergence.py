@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from partyframe.llm.batches import lowering_table, text_slices, word_chunks
+from partyframe.llm.batches import blank_chunks, lowering_table, text_slices
 from partyframe.llm.storage import broadcast_if_small, materialise
 
 #: Sources and terms on one edge of a cell, on average.
@@ -42,9 +42,10 @@ def term_counts(docs: DataFrame, text: str, lang: str, source: str) -> DataFrame
                 words, held = {}, {}
                 for group, data in zip(zip(part["lang"].to_pylist(), part["source"].to_pylist()), part["t"].to_pylist()):
                     once = {b""}
-                    for chunk in word_chunks(data.translate(_TERM_BYTES)):
-                        words.setdefault(group, Counter()).update(chunk)
-                        once.update(chunk)
+                    for chunk in blank_chunks(data.translate(_TERM_BYTES)):
+                        terms = chunk.split()
+                        words.setdefault(group, Counter()).update(terms)
+                        once.update(terms)
                     held.setdefault(group, Counter()).update(once)
                 for (lang_of, source_of), rows in held.items():
                     counts = words.get((lang_of, source_of), {})

@@ -23,6 +23,8 @@ from partyframe.llm.batches import text_slices
 UNKNOWN = "und"
 BUCKETS = 1 << 14
 LONGEST_GRAM = 3
+#: Texts whose n-grams are held at once, for texts of any length.
+SLICE_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ def fit_languages(docs: DataFrame, text: str, lang: str, key: str, per_language:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "t"):
+            for part in text_slices(batch, "t", rows=SLICE_ROWS):
                 bits = np.packbits(presence(part["t"].to_pylist()), axis=1)
                 yield pa.RecordBatch.from_arrays([part["l"], pa.array([b.tobytes() for b in bits], pa.binary())], names=["l", "bits"])
 
@@ -116,7 +118,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str) -> DataF
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, text, 512 << 10):
+            for part in text_slices(batch, text, 512 << 10, SLICE_ROWS):
                 found = presence(part[text].to_pylist())
                 margins = _normalised(found) @ model.weights
                 known = found.any(axis=1) & (len(model.languages) > 0)

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from partyframe.llm import collocations as mining
-from partyframe.llm.batches import word_chunks
+from partyframe.llm.batches import blank_chunks
 from partyframe.llm.collocations import collocations
 from partyframe.llm.divergence import source_divergence
 from partyframe.llm.licenses import KNOWN, scan_licenses
@@ -84,7 +84,7 @@ def _collocations(rows, support, within, top):
 
 @pytest.mark.parametrize("chunk", [4 << 20, 40])
 def test_collocations_equal_a_full_count(spark, monkeypatch, chunk):
-    monkeypatch.setattr(mining, "word_chunks", lambda data, limit: word_chunks(data, chunk))  # small parts cut texts between the words of phrases
+    monkeypatch.setattr(mining, "blank_chunks", lambda data, limit: blank_chunks(data, chunk))  # small parts cut texts between the words of phrases
     rows = _rows(2, ["River", "stone", "é", "x-1", "cloud a", "maple", "the", "of"], [" ", " ", "\t ", ". ", "\n"])
     docs = spark.createDataFrame(rows, SCHEMA).repartition(7)
     got = collocations(spark, docs, "text", "lang", support=10, top=40)
