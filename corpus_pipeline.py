@@ -18,6 +18,9 @@ from partyframe.llm.simhash import near_duplicate_components
 from partyframe.llm.storage import broadcast_if_small, materialise
 from partyframe.llm.tokens import vocabulary
 
+#: The workers of earlier stages still hold memory when texts are tokenised.
+KEPT_WORDS = 75_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told, having no letters. Where no document has a label, all with letters stay."""
@@ -28,10 +31,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. Documents without an id stay."""
-    groups = near_duplicate_components(spark, docs, "doc_id", "text", shingle=3, max_bits=3)
-    dropped = materialise(spark, groups.where("component != key").select(F.col("key").alias("doc_id")).distinct(), "duplicates")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, that with the smallest id, and one of rows that repeat it.
+
+    Documents are told apart by id and text, so where two texts have one id, only the duplicate goes.
+    """
+    keyed = docs.withColumn("content", content_key("doc_id", "text"))
+    groups = near_duplicate_components(spark, keyed, "content", "text", shingle=3, max_bits=3).select(F.col("key").alias("content"), "component")
+    ids = keyed.groupBy("content").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("rows"))
+    first = F.min_by("content", F.struct(F.col("id").isNull(), "id", "content"))
+    found = materialise(spark, ids.join(groups.distinct(), "content"), "duplicate-groups")
+    kept = found.groupBy("component").agg(first.alias("content"))
+    dropped = materialise(spark, found.join(kept, "content", "left_anti").select("content"), "duplicates")
+    left = keyed.join(broadcast_if_small(dropped), "content", "left_anti")
+    repeated = found.where("rows > 1").join(kept, "content", "left_semi").select("content")
+    if not repeated.isEmpty():
+        repeated = broadcast_if_small(repeated)
+        left = left.join(repeated, "content", "left_anti").unionByName(keyed.join(repeated, "content", "left_semi").dropDuplicates(["content"]))
+    return left.select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,7 +65,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenise all documents and pack them into sequences of 2048 tokens."""
-    pieces = cut_pieces(docs, "doc_id", "text", vocabulary(), PACKING_END_ID, SEQUENCE_TOKENS)
+    pieces = cut_pieces(docs, "doc_id", "text", vocabulary(), PACKING_END_ID, SEQUENCE_TOKENS, keep_words=KEPT_WORDS)
     return pack(spark, pieces.withColumnRenamed("key", "doc_id"), SEQUENCE_TOKENS)
 
 
