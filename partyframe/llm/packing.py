@@ -10,7 +10,6 @@ to the next island between epochs.
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,17 +20,20 @@ from pyspark.sql import functions as F
 
 from partyframe.llm.batches import text_slices
 from partyframe.llm.storage import materialise
-from partyframe.llm.tokens import encoder
+from partyframe.llm.tokens import KEPT_WORDS, encoder
 
 #: Pieces in one group, on average.
 GROUP = 8192
 
 
-def cut_pieces(docs: DataFrame, key: str, text: str, vocabulary: str, end_id: int, length: int) -> DataFrame:
-    """(key, piece, start, length, ids_crc32): the token ids of each text and ``end_id``, cut from the end into pieces of ``length``; only the first may be shorter."""
+def cut_pieces(docs: DataFrame, key: str, text: str, vocabulary: str, end_id: int, length: int, keep_words: int = KEPT_WORDS) -> DataFrame:
+    """(key, piece, start, length, ids_crc32): the token ids of each text and ``end_id``, cut from the end into pieces of ``length``; only the first may be shorter.
+
+    ``keep_words``: how many words each Python worker remembers, for speed alone.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = encoder(vocabulary), np.array([end_id], "<u4").tobytes()
+        tokens, end = encoder(vocabulary, keep_words), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in text_slices(batch, "t"):
                 rows = []
@@ -46,28 +48,64 @@ def cut_pieces(docs: DataFrame, key: str, text: str, vocabulary: str, end_id: in
     return rows.mapInArrow(encode, "key long, piece int, start long, length long, ids_crc32 long")
 
 
-def best_fit(sizes: np.ndarray, items: np.ndarray, free: list[int], capacity: int) -> list[int]:
-    """Put ``items``, largest first, where the least room is left; ``free`` grows with new bins. Returns each item's bin."""
-    room = sorted((f, b) for b, f in enumerate(free) if f)
-    bins = []
-    for size in sizes[items].tolist():
-        at = bisect_left(room, (size, -1))
-        if at < len(room):
-            left, b = room.pop(at)
-        else:
-            left, b = capacity, len(free)
-            free.append(capacity)
-        free[b] = left - size
-        if free[b]:
-            insort(room, (free[b], b))
-        bins.append(b)
-    return bins
+class _Stock:
+    """Items by size, to take the one or two that fill a room best."""
+
+    def __init__(self, sizes: np.ndarray, items: np.ndarray, capacity: int):
+        order = items[np.argsort(sizes[items], kind="stable")]
+        self.items, ends = order.tolist(), np.cumsum(np.bincount(sizes[items], minlength=capacity + 1))
+        self.ends, self.left = ends.tolist(), np.diff(ends, prepend=0)
+        self._count()
+
+    def _count(self) -> None:
+        """``below``: the largest size in stock up to each size, 0 for none."""
+        self.below = np.maximum.accumulate(np.where(self.left > 0, np.arange(len(self.left)), 0))
+
+    def take(self, size: int) -> int:
+        self.left[size] -= 1
+        if not self.left[size]:
+            self._count()
+        return self.items[self.ends[size] - 1 - int(self.left[size])]
 
+    def best(self, room: int) -> list[int]:
+        """The sizes of the one or two items that leave the least room; one alone where it is as good."""
+        one = int(self.below[room])
+        if one in (0, room):
+            return [one] if one else []
+        sizes = np.flatnonzero(self.left[: one + 1])
+        second = self.below[np.minimum(room - sizes, sizes)]
+        second[(second == sizes) & (self.left[sizes] < 2)] = 0
+        at = int(np.argmax(np.where(second > 0, sizes + second, 0)))
+        return [int(sizes[at]), int(second[at])] if second[at] and sizes[at] + second[at] > one else [one]
 
-def _fresh(sizes: np.ndarray, order: np.ndarray, capacity: int) -> np.ndarray:
-    bins = np.empty(len(sizes), np.int64)
-    bins[order] = best_fit(sizes, order, [], capacity)
-    return bins
+
+def best_fit(sizes: np.ndarray, items: np.ndarray, free: list[int], capacity: int, rng: np.random.Generator | None = None) -> np.ndarray:
+    """Put ``items`` where they leave the least room: first in the bins with ``free`` room, then in new ones, each begun with the largest item left.
+
+    Every room is filled with the best one or two items until none fits. ``rng`` lets some new bins begin with any item, so
+    that packings differ. Returns each item's bin.
+    """
+    whole = items[sizes[items] == capacity]  # each fills a bin
+    stock, placed = _Stock(sizes, items[sizes[items] < capacity], capacity), dict(zip(whole.tolist(), range(len(free), len(free) + len(whole))))
+
+    def fill(b: int, room: int) -> None:
+        while room and (found := stock.best(room)):
+            for size in found:
+                placed[stock.take(size)] = b
+                room -= size
+
+    for b in sorted(range(len(free)), key=free.__getitem__):
+        if len(placed) < len(items):
+            fill(b, free[b])
+    b = len(free) + len(whole)
+    while len(placed) < len(items):
+        lead = int(stock.below[-1])
+        if rng is not None and rng.random() < 0.1:
+            lead = int(rng.choice(np.flatnonzero(stock.left)))
+        placed[stock.take(lead)] = b
+        fill(b, capacity - lead)
+        b += 1
+    return np.array([placed[i] for i in items.tolist()], np.int64)
 
 
 def _quality(sizes: np.ndarray, bins: np.ndarray, capacity: int) -> tuple[int, float]:
@@ -78,16 +116,19 @@ def _quality(sizes: np.ndarray, bins: np.ndarray, capacity: int) -> tuple[int, f
 
 
 def crossover(sizes: np.ndarray, one: np.ndarray, other: np.ndarray, capacity: int, rng: np.random.Generator) -> np.ndarray:
-    """A child of ``one`` with some of the fullest bins of ``other``."""
-    fill = np.bincount(other, weights=sizes)
+    """A child of ``one`` with some of the fullest bins of ``other``.
+
+    What these hold twice breaks up bins of ``one``. The emptiest bins and a few others break up too,
+    and all displaced items are fitted in anew.
+    """
+    fill, own = np.bincount(other, weights=sizes), np.bincount(one, weights=sizes)
     full = np.flatnonzero(fill >= np.quantile(fill[fill > 0], 0.5))
     taken = np.isin(other, rng.choice(full, max(1, len(full) // 20), replace=False))
-    broken = np.isin(one, np.unique(one[taken]))  # these bins hold documents that are now there twice
-    worst = np.bincount(one, weights=sizes)
-    broken |= np.isin(one, np.argsort(np.where(worst > 0, worst, np.inf))[:2])
+    used = np.flatnonzero(own)
+    emptiest = used[np.argsort(own[used])][: max(2, len(used) // 20)]
+    broken = np.isin(one, np.concatenate([one[taken], emptiest, rng.choice(used, max(1, len(used) // 20))]))
     displaced = np.flatnonzero(broken & ~taken)
-    displaced = displaced[np.argsort(-sizes[displaced], kind="stable")]
-    child = np.where(taken, other + len(fill) + len(worst), one)
+    child = np.where(taken, other + len(own), one)
     kept = ~broken | taken
     _, numbers = np.unique(child[kept], return_inverse=True)
     child[kept] = numbers
@@ -96,14 +137,14 @@ def crossover(sizes: np.ndarray, one: np.ndarray, other: np.ndarray, capacity: i
     return child
 
 
-def evolve(sizes: np.ndarray, elite: np.ndarray | None, capacity: int, seed: int, generations: int = 12, population: int = 4) -> np.ndarray:
+def evolve(sizes: np.ndarray, elite: np.ndarray | None, capacity: int, seed: int, generations: int = 200, population: int = 6) -> np.ndarray:
     """The best packing (a bin for each item) after some generations, or as soon as no packing can have fewer bins."""
-    rng = np.random.default_rng(seed)
+    rng, items = np.random.default_rng(seed), np.arange(len(sizes))
     least = -(-int(sizes.sum()) // capacity)
-    people = [_fresh(sizes, np.argsort(-sizes, kind="stable"), capacity)] if elite is None else [elite]
+    people = [best_fit(sizes, items, [], capacity) if elite is None else elite]
     ranked = [(_quality(sizes, people[0], capacity), 0)]
     while -ranked[0][0][0] > least and len(people) < population:
-        people.append(_fresh(sizes, np.argsort(-sizes * rng.uniform(0.8, 1, len(sizes)), kind="stable"), capacity))
+        people.append(best_fit(sizes, items, [], capacity, rng))
         ranked = sorted(((_quality(sizes, p, capacity), i) for i, p in enumerate(people)), reverse=True)
     for _ in range(generations):
         if -ranked[0][0][0] <= least:
@@ -120,11 +161,12 @@ def evolve(sizes: np.ndarray, elite: np.ndarray | None, capacity: int, seed: int
 def pack(spark: SparkSession, pieces: DataFrame, length: int, islands: int = 2, epochs: int = 2) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: which sequence of ``length`` tokens each lies in, and where, without gaps.
 
-    Needs a column ``length`` of 1 to ``length``; the other columns pass through.
+    Needs a column ``length`` of 1 to ``length``. Columns named ``row_id``, ``sequence_id`` or ``offset`` are
+    replaced; the other columns pass through.
     An empty table gives an empty result. Repeated rows are packed as often as they
     occur.
     """
-    rows = materialise(spark, pieces.withColumn("row_id", F.monotonically_increasing_id()), "pieces")
+    rows = materialise(spark, pieces.drop("sequence_id", "offset").withColumn("row_id", F.monotonically_increasing_id()), "pieces")
     groups = max(1, round(rows.count() / GROUP))
     state = rows.select("row_id", F.col("length").alias("size"), F.pmod(F.xxhash64("row_id"), F.lit(groups)).alias("group"), F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"), F.lit(None).cast("long").alias("bin"))
 

@@ -13,6 +13,8 @@ import numpy as np
 _CUT = re.compile(r"(?<=\S) ")
 _WHITE_RUN = re.compile(r"\s ")
 _LONGEST_KEPT = 64
+#: Words whose ids a job keeps unless it has little memory: about 200 MB in each Python worker.
+KEPT_WORDS = 500_000
 #: Words of these characters alone are split here as the vocabulary's own pattern splits them: ASCII and Latin letters, digits, signs, white space.
 _PLAIN = re.compile(r"[\n!-~À-ÖØ-öø-ɏ]+")
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[^\sA-Za-zÀ-ÖØ-öø-ɏ0-9]+|\s+(?!\S)|\s+")
@@ -26,11 +28,12 @@ class WordCachingEncoder:
     """Encodes texts by a byte-level BPE of the tokenizers library.
 
     Words repeat, and so do their parts. Each goes through the library once and its
-    ids are kept, for up to ``keep`` of both. The ids are those of the whole text,
+    ids are kept. When ``keep`` words or parts are held, they become the older ones: those that
+    come up again move back, and the rest go at the next change. So up to twice ``keep`` are held. The ids are those of the whole text,
     where an added token such as an end mark has its own id. Added tokens hold no space.
     """
 
-    def __init__(self, path: str, keep: int = 150_000):
+    def __init__(self, path: str, keep: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -39,6 +42,7 @@ class WordCachingEncoder:
         self.keep = keep
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.model = self.tokenizer.model
 
     def _fresh(self, pieces: list[str]) -> list[bytes]:
@@ -69,11 +73,13 @@ class WordCachingEncoder:
         """The ids of each text as little-endian 32-bit integers; none for a null or empty text."""
         rows = [_CUT.split(t) if _WHITE_RUN.search(t) else t.split(" ") for t in (t or "" for t in texts)]
         if len(self.known) > self.keep:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         words: set[str] = set()
         for row in rows:
             words.update(row[1:])
-        ids = self._words([w for w in words if w not in self.known])
+        new = [w for w in words if w not in self.known]
+        again = {w: self.older[w] for w in new if w in self.older}
+        ids = again | self._words([w for w in new if w not in again])
         self.known.update((w, i) for w, i in ids.items() if len(w) <= _LONGEST_KEPT)
         known = self.known
         long = {w: i for w, i in ids.items() if len(w) > _LONGEST_KEPT}
@@ -83,10 +89,10 @@ class WordCachingEncoder:
         return [h + b"".join([known[w] for w in row[1:]]) for h, row in zip(heads, rows)]
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> WordCachingEncoder:
+@lru_cache(maxsize=1)
+def encoder(path: str, keep: int = KEPT_WORDS) -> WordCachingEncoder:
     """The encoder of a vocabulary file, one for each Python worker."""
-    return WordCachingEncoder(path)
+    return WordCachingEncoder(path, keep)
 
 
 def vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ from partyframe.llm import simple8b
 from partyframe.llm.chunking import chunk_sets, edited, fingerprint_with_edits, likeness
 from partyframe.llm.decontamination import benchmark_hits
 from partyframe.llm.language import fit_languages, predict_languages
-from partyframe.llm.packing import cut_pieces, pack
+from partyframe.llm.packing import best_fit, cut_pieces, evolve, pack
 from partyframe.llm.pii import find_personal_data, redact
 from partyframe.llm.quality import fit_quality, score_quality
 from partyframe.llm.simhash import fingerprint, near_duplicate_components, plan_masks
@@ -200,3 +201,47 @@ def test_classifiers_on_held_out_rows(spark, sf_dir):
     good, bad = (scored[scored["quality"] == q]["score"].to_numpy() for q in (1, 0))
     assert (good[:, None] > bad[None, :]).mean() >= 0.8
     assert 0 <= score_quality(empty.withColumn("n_chars", F.lit(None).cast("long")), fitted, "text", "n_chars").first()["score"] <= 1
+
+
+def _plain_redaction(text, spans):
+    out, at = [], 0
+    for start, end, kind in sorted((s["start"], s["end"], s["kind"]) for s in spans):
+        if start >= at:
+            out += [text[at:start], f"[{kind.upper()}]"]
+        at = max(at, end)
+    return "".join([*out, text[at:]])
+
+
+def test_many_matches_in_one_text_take_linear_time(spark):
+    # made-up addresses
+    rng = random.Random(5)
+    texts = [" ".join(f"{rng.choice(['é', 'ip', 'x'])} 10.{i % 200}.{i % 7}.{i % 250} a{i}@b.cd +1 555 {i:07d}" for i in range(n)) for n in (1, 100, 129, 300, 30_000)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("found", find_personal_data(F.col("t")))
+    began = time.monotonic()
+    for text, found, new in df.select("t", "found", redact(F.col("t"), F.col("found"))).collect():
+        assert [(s["kind"], text[s["start"] : s["end"]]) for s in found] == [(s["kind"], s["value"]) for s in found]
+        assert len(found) == 3 * text.count("@") and new == _plain_redaction(text, found)
+    assert time.monotonic() - began < 120  # 90,000 matches; copying all earlier ones for each takes many minutes
+
+
+def test_long_benchmark_items(spark):
+    rng = random.Random(6)
+    item = [f"w{rng.randint(0, 3000)}" for _ in range(20_000)]
+    edited = [w if rng.random() < 0.9 else "other" for w in item]
+    docs = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(edited)), (3, " ".join(item[:9000])), (4, " ".join(rng.sample(item, 9000)))], "doc_id long, text string")
+    rows = benchmark_hits(spark, docs, "doc_id", "text", spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"), "item_id", "text").collect()
+    hits = {r["key"]: (r["n_hit"], r["n_near"]) for r in rows}
+    assert hits[1] == (20_000, 1) and hits[2][1] == 1 and hits[3] == (9000, 0) and hits[4] == (0, 0)
+
+
+def test_packing_comes_close_to_full_sequences():
+    rng = np.random.default_rng(5)
+    cuts = np.sort(np.stack([rng.choice(np.arange(1, 2048), 2, replace=False) for _ in range(1000)]), axis=1)
+    exact = np.concatenate([cuts[:, 0], cuts[:, 1] - cuts[:, 0], 2048 - cuts[:, 1]])  # these fill 1,000 sequences
+    bins = evolve(exact, None, 2048, seed=1, generations=5)
+    assert np.bincount(bins, weights=exact).max() <= 2048 and len(np.unique(bins)) <= 1010
+    large = rng.integers(780, 1000, 300)
+    middle = rng.integers(520, (2048 - large) // 2)
+    hard = np.concatenate([large, middle, 2048 - large - middle])  # three to a sequence, none to spare
+    plain = best_fit(hard, np.arange(900), [], 2048)
+    assert len(np.unique(evolve(hard, None, 2048, seed=1))) < len(np.unique(plain))
