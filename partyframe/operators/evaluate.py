@@ -202,7 +202,7 @@ def shift_parts(expected: Sequence[int], actual: Sequence[int]) -> list[float]:
 
 
 def ranking_by_group(df: DataFrame, group: str, score: str, label: str, edges: Sequence[float], expected: Sequence[int]) -> DataFrame:
-    """Per group: rows, positives, mean score, actual rate, AUC, area under precision and recall, and score shift.
+    """Per group: rows, positives, mean score, actual rate, AUC, KS, F1 at score > 0.5, area under precision and recall, and score shift.
 
     The shift compares the group's scores, binned by ``edges``, with the
     ``expected`` counts per bin; it is null if those are all 0. Running totals go
@@ -221,11 +221,15 @@ def ranking_by_group(df: DataFrame, group: str, score: str, label: str, edges: S
         (F.sum(F.col("s") * n) / F.sum(n)).alias("mean_score"),
         F.min(F.col("pos_cum") - F.col("pos")).alias("pos_before"),
         F.min(F.col("neg_cum") - F.col("neg")).alias("neg_before"),
+        F.sum(F.when(F.col("s") > 0.5, F.col("pos")).otherwise(0)).alias("hits"),
+        F.sum(F.when(F.col("s") > 0.5, n).otherwise(0)).alias("called"),
         F.array(*[F.sum(F.when(bins == b, n).otherwise(0)) for b in range(1, len(expected) + 1)]).alias("bins"),
     )
     tp, fp = F.col("pos_cum") - F.col("pos_before"), F.col("neg_cum") - F.col("neg_before")
-    areas = cum.join(groups.select(group, "pos_before", "neg_before"), group).groupBy(group).agg(
-        F.sum(F.col("neg") * (tp - F.col("pos") / 2)).alias("pairs"), F.sum(tp / (tp + fp) * F.col("pos")).alias("precision")
+    areas = cum.join(groups.select(group, "P", "N", "pos_before", "neg_before"), group).groupBy(group).agg(
+        F.sum(F.col("neg") * (tp - F.col("pos") / 2)).alias("pairs"),
+        F.sum(tp / (tp + fp) * F.col("pos")).alias("precision"),
+        F.max(F.abs(F.try_divide(tp, F.col("P")) - F.try_divide(fp, F.col("N")))).alias("ks"),
     )
     shift = F.lit(None).cast("double")
     if sum(expected):
@@ -239,6 +243,8 @@ def ranking_by_group(df: DataFrame, group: str, score: str, label: str, edges: S
         "mean_score",
         (F.col("P") / (F.col("P") + F.col("N"))).alias("actual_rate"),
         F.try_divide("pairs", F.col("P").cast("double") * F.col("N")).alias("auc"),
+        "ks",
+        F.coalesce(F.try_divide(2.0 * F.col("hits"), F.col("called") + F.col("P")), F.lit(0.0)).alias("f1"),
         F.try_divide("precision", F.col("P").cast("double")).alias("pr_area"),
         shift.alias("stability_index"),
     )

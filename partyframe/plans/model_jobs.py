@@ -266,28 +266,40 @@ def _split_net_epoch(params, rows, epoch):
     return params
 
 
-def split_network_fit(spark: SparkSession, base_dir: str, shards: int = SHARDS) -> DataFrame:
-    """Two towers (alice's profile columns, bob's contact columns; dense 100, 64) fused by a dense 64 head.
+def split_network_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """uid, u, label y and both parties' features of the aligned clients.
 
-    Categories are label-encoded and every column min-max scaled with levels
-    and ranges fitted on training clients; Adam on binary cross-entropy in
-    batches of 128 for 10 epochs. Returns test clients' probabilities.
+    Categories are label-encoded and every column min-max scaled, with levels and
+    ranges fitted on training clients; a missing value becomes the training minimum.
     """
     aligned = read_aligned(spark, base_dir).withColumn("u", seeded_uniform("uid", SPLIT_SEED))
     train = aligned.filter(F.col("u") < F.lit(TRAIN_SHARE))
     coded = fe.encode_labels(aligned, fe.label_codes(train, CLIENT_CATEGORIES), {c: c for c in CLIENT_CATEGORIES})
     columns = [*ALICE_COLUMNS, *BOB_COLUMNS]
     scaler = fe.fit_minmax(coded.filter(F.col("u") < F.lit(TRAIN_SHARE)), columns)
-    scaled = coded.select("uid", "u", F.col("y").cast("double").alias("y"),
-                          *[F.coalesce(scaler.column(c), F.lit(0.0)).alias(c) for c in columns])
-    sharded = shard_rows(scaled.filter(F.col("u") < F.lit(TRAIN_SHARE)), "uid", shards=shards)
+    return coded.select("uid", "u", F.col("y").cast("double").alias("y"),
+                        *[F.coalesce(scaler.column(c), F.lit(0.0)).alias(c) for c in columns])
+
+
+def init_split_network() -> nets.Params:
+    """A tower for each party (dense 100, 64) and a head of dense 64 and one output."""
     rng = np.random.default_rng(NET_SEED)
-    params = {
+    return {
         **nets.init_dense(rng, [len(ALICE_COLUMNS), *TOWER_WIDTHS], "alice."),
         **nets.init_dense(rng, [len(BOB_COLUMNS), *TOWER_WIDTHS], "bob."),
         **nets.init_dense(rng, [2 * TOWER_WIDTHS[-1], *HEAD_WIDTHS], "head."),
     }
-    params = fit_by_averaging(sharded, params, _split_net_epoch, SPLIT_NET_EPOCHS)
+
+
+def split_network_fit(spark: SparkSession, base_dir: str, shards: int = SHARDS) -> DataFrame:
+    """Train the two-party network on training clients; test clients' probabilities.
+
+    Alice's tower reads her profile columns, Bob's his contact columns. Adam on
+    binary cross-entropy in batches of 128 for 10 epochs.
+    """
+    scaled = split_network_clients(spark, base_dir)
+    sharded = shard_rows(scaled.filter(F.col("u") < F.lit(TRAIN_SHARE)), "uid", shards=shards)
+    params = fit_by_averaging(sharded, init_split_network(), _split_net_epoch, SPLIT_NET_EPOCHS)
     sharded.unpersist()
     weights = {k: v for k, v in params.items() if not k.startswith("opt.")}
 
@@ -296,7 +308,7 @@ def split_network_fit(spark: SparkSession, base_dir: str, shards: int = SHARDS)
         return pd.DataFrame({"uid": rows["uid"], "prob": nets.sigmoid(logit)})
 
     test = scaled.filter(F.col("u") >= F.lit(TRAIN_SHARE))
-    return score_partitions(test, ["uid", *columns], weights, scorer, "uid long, prob double")
+    return score_partitions(test, ["uid", *ALICE_COLUMNS, *BOB_COLUMNS], weights, scorer, "uid long, prob double")
 
 
 # ---- convolutional digit classifier trained by federated averaging --------------------------------
