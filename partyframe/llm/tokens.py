@@ -22,13 +22,58 @@ _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _UNPRINTED = [b for b in range(256) if b not in _PRINTED]
 _BYTE_NAMES = [chr(b if b in _PRINTED else 256 + _UNPRINTED.index(b)) for b in range(256)]
+_NAME_OF_BYTE = dict(enumerate(_BYTE_NAMES))
+
+
+class _WordIds(dict):
+    """The ids of words that each follow a space, found when first asked for."""
+
+    def __init__(self, tokenizer, added: list[str], older: dict[str, bytes]):
+        self.tokenizer, self.model, self.added, self.older = tokenizer, tokenizer.model, added, older
+        self.parts: dict[str, bytes] = {}  # signs and endings within words, which follow no space
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._find(word)
+        if len(word) <= _LONGEST_KEPT:
+            self[word] = ids
+        return ids
+
+    def _find(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return self._part(_BYTE_NAMES[32] + word)
+        if not _PLAIN.fullmatch(word) or any(token in word for token in self.added):
+            return whole_ids(self.tokenizer, [" " + word])[0]
+        first, *rest = _PARTS.findall(" " + word)
+        if not rest:
+            return self._part(_byte_names(first))
+        return self[first[1:]] + b"".join([self.parts.get(part) or self._ending(part) for part in rest])
+
+    def _ending(self, part: str) -> bytes:
+        ids = self._part(_byte_names(part))
+        if len(part) <= _LONGEST_KEPT:
+            self.parts[part] = ids
+        return ids
+
+    def _part(self, named: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(named)]).tobytes()
+
+
+def _byte_names(part: str) -> str:
+    return part.encode().decode("latin-1").translate(_NAME_OF_BYTE)
+
+
+def whole_ids(tokenizer, texts: list[str]) -> list[bytes]:
+    """The ids of texts that the library encodes as they are."""
+    return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 class WordCachingEncoder:
     """Encodes texts by a byte-level BPE of the tokenizers library.
 
     Words repeat, and so do their parts. Each goes through the library once and its
-    ids are kept. When ``keep`` words or parts are held, they become the older ones: those that
+    ids are kept. When ``keep`` words and parts are held, they become the older ones: those that
     come up again move back, and the rest go at the next change. So up to twice ``keep`` are held. The ids are those of the whole text,
     where an added token such as an end mark has its own id. Added tokens hold no space.
     """
@@ -40,53 +85,17 @@ class WordCachingEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.keep = keep
-        self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.model = self.tokenizer.model
-
-    def _fresh(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    def _part(self, part: str) -> bytes:
-        named = part.replace(" ", _BYTE_NAMES[32]).replace("\n", _BYTE_NAMES[10]) if part.isascii() else "".join([_BYTE_NAMES[b] for b in part.encode()])
-        ids = array("I", [t.id for t in self.model.tokenize(named)]).tobytes()
-        if len(part) <= _LONGEST_KEPT:
-            self.parts[part] = ids
-        return ids
-
-    def _words(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of words that each follow a space."""
-        if len(self.parts) > self.keep:
-            self.parts.clear()
-        parts, other, found = self.parts, [], {}
-        for word in words:
-            if word.isascii() and word.isalpha():
-                found[word] = parts.get(" " + word) or self._part(" " + word)
-            elif _PLAIN.fullmatch(word) and not any(token in word for token in self.added):
-                found[word] = b"".join([parts.get(p) or self._part(p) for p in _PARTS.findall(" " + word)])
-            else:
-                other.append(word)
-        return found | dict(zip(other, self._fresh([" " + w for w in other])))
+        self.words = _WordIds(self.tokenizer, self.added, {})
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers; none for a null or empty text."""
+        if len(self.words) > self.keep:
+            self.words.older = {}
+            self.words = _WordIds(self.tokenizer, self.added, self.words)
         rows = [_CUT.split(t) if _WHITE_RUN.search(t) else t.split(" ") for t in (t or "" for t in texts)]
-        if len(self.known) > self.keep:
-            self.known, self.older = {}, self.known
-        words: set[str] = set()
-        for row in rows:
-            words.update(row[1:])
-        new = [w for w in words if w not in self.known]
-        again = {w: self.older[w] for w in new if w in self.older}
-        ids = again | self._words([w for w in new if w not in again])
-        self.known.update((w, i) for w, i in ids.items() if len(w) <= _LONGEST_KEPT)
-        known = self.known
-        long = {w: i for w, i in ids.items() if len(w) > _LONGEST_KEPT}
-        heads = self._fresh([row[0] for row in rows])
-        if long:
-            return [h + b"".join([known[w] if w in known else long[w] for w in row[1:]]) for h, row in zip(heads, rows)]
-        return [h + b"".join([known[w] for w in row[1:]]) for h, row in zip(heads, rows)]
+        heads = whole_ids(self.tokenizer, [row.pop(0) for row in rows])
+        ids_of = self.words.__getitem__
+        return [head + b"".join(map(ids_of, row)) for head, row in zip(heads, rows)]
 
 
 @lru_cache(maxsize=1)
