@@ -1,6 +1,7 @@
 """Small rows made up for the tests: empty text in CSV files, tied cut points, and labels of one class."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from partyframe.operators.features import approx_split_points, woe_table
 from partyframe.session import scratch_path
@@ -39,3 +40,28 @@ def test_stream_and_batch_merges_keep_every_row(spark):
     table.merge(row(3), batch=1)
     table.merge(row(4), batch=1)  # a replay
     assert sorted(r["id"] for r in table.read().collect()) == [1, 2, 3]
+
+
+def test_a_merge_writes_only_the_buckets_of_its_keys(spark):
+    table = CurrentTable(spark, scratch_path(spark, "current"), "id", ["at"], buckets=8)
+    everyone = spark.range(500).select("id", F.lit(1).cast("long").alias("at"), F.lit("old").alias("note"))
+    table.merge(everyone)
+    before = set(table.read().inputFiles())
+    table.merge(spark.createDataFrame([(7, 2, "new"), (7, 0, "late")], "id long, at long, note string"))
+    after = set(table.read().inputFiles())
+    assert len({f.rsplit("/", 1)[0] for f in before}) == 8 and len({f.rsplit("/", 1)[0] for f in after - before}) == 1
+    assert {r["id"]: r["note"] for r in table.read().collect()} == {i: "new" if i == 7 else "old" for i in range(500)}
+    reopened = CurrentTable(spark, table.root, "id", ["at"], buckets=3)  # keeps its eight buckets
+    reopened.merge(spark.createDataFrame([(7, 3, "newer"), (None, 1, "no id")], "id long, at long, note string"))
+    assert {r["note"] for r in reopened.read().filter("id = 7 or id is null").collect()} == {"newer", "no id"}
+
+
+def test_a_table_without_rows_keeps_its_columns(spark):
+    table = CurrentTable(spark, scratch_path(spark, "current"), "id", ["at"])
+    none = spark.createDataFrame([], "id long, at long")
+    assert table.read() is None
+    table.merge(none, batch=0)
+    assert table.read().columns == ["id", "at"] and table.read().count() == 0
+    table.merge(spark.createDataFrame([(1, 1)], "id long, at long"), batch=1)
+    table.merge(none, batch=2)
+    assert table.latest_version() == 2 and table.read().count() == 1
