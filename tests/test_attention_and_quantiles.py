@@ -64,3 +64,38 @@ def test_split_candidates_have_equal_weight_between_them(spark, sf_dir):
 def test_attention_export_covers_all_citations(spark, data_root):
     shares = topic_jobs.citation_attention_export(spark, f"{data_root}/sf0.001").toPandas()
     assert np.allclose(shares.groupby("src")["attention"].sum(), 1) and not shares.duplicated(["src", "dst"]).any()
+
+
+def _made_up_graph(spark):
+    """Papers with words of their own; paper 0 has many neighbours and paper 29 none."""
+    rng = np.random.default_rng(6)
+    nodes = spark.createDataFrame([(i, sorted(rng.choice(9, 3, replace=False).tolist()), i % 3, "train" if i % 2 else "test") for i in range(30)], "node_id long, word_ids array<int>, label int, split string")
+    pairs = {(int(a), int(b)) for a, b in rng.integers(0, 29, (60, 2)) if a != b} | {(0, i) for i in range(1, 29)}
+    return nodes, spark.createDataFrame(sorted(pairs), "src long, dst long")
+
+
+def _lists(attended):
+    return {r["node_id"]: (r["neighbours"], {w: tuple(s) for w, s in zip(r["words"], np.round(r["shares"], 9).reshape(-1, 2).tolist())}) for r in attended.collect() if r["neighbours"]}
+
+
+def test_an_edge_is_exchanged_once_with_its_words(spark):
+    nodes, edges = _made_up_graph(spark)
+    attended = ga.attend_words(nodes, "word_ids", edges, [ga.attention_weights(range(9), 2, 4, 1)], 2, 4)
+    assert "Generate" not in attended._jdf.queryExecution().toString()
+
+
+def test_hubs_have_the_same_sums_as_other_papers(spark, monkeypatch):
+    nodes, edges = _made_up_graph(spark)
+    parts = [ga.attention_weights(range(0, 5), 2, 4, 1), ga.attention_weights(range(5, 9), 2, 4, 2)]
+    whole = _lists(ga.attend_words(nodes, "word_ids", edges, parts, 2, 4))
+    monkeypatch.setattr(ga, "HUB_NEIGHBOURS", 5)
+    assert _lists(ga.attend_words(nodes, "word_ids", edges, parts, 2, 4)) == whole and whole[0][0] == 28
+
+
+def test_chosen_papers_are_all_returned(spark):
+    nodes, edges = _made_up_graph(spark)
+    parts = [ga.attention_weights(range(9), 2, 4, 1)]
+    chosen = ga.attend_words(nodes, "word_ids", edges, parts, 2, 4, nodes.filter("split = 'train'"))
+    assert {r["node_id"]: r["label"] for r in chosen.collect()} == {i: i % 3 for i in range(1, 30, 2)}
+    whole = _lists(ga.attend_words(nodes, "word_ids", edges, parts, 2, 4))
+    assert _lists(chosen) == {k: v for k, v in whole.items() if k % 2}
