@@ -99,3 +99,25 @@ def test_chosen_papers_are_all_returned(spark):
     assert {r["node_id"]: r["label"] for r in chosen.collect()} == {i: i % 3 for i in range(1, 30, 2)}
     whole = _lists(ga.attend_words(nodes, "word_ids", edges, parts, 2, 4))
     assert _lists(chosen) == {k: v for k, v in whole.items() if k % 2}
+
+
+def test_training_passes_exchange_no_citations(graph):
+    cited = ca.bring_together(graph)
+    cited.near.persist().count()
+    plan = ca._near_sums(cited.near, ca.init_attention(9, 3, 1))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan.split("InMemoryRelation")[0] and "Exchange" not in plan.split("InMemoryRelation")[0]
+
+
+def test_papers_that_cite_very_many_are_trained_alike(graph, monkeypatch):
+    rng = np.random.default_rng(5)
+    params = {k: v + rng.normal(size=v.shape) for k, v in ca.init_attention(9, 3, 1).items()}
+    def found():
+        loss, grads = ca.attention_gradients(graph, params)
+        shares = {(r["src"], r["dst"]): r["attention"] for r in ca.attention_shares(graph, params).collect()}
+        return loss, grads, shares, {tuple(r) for r in ca.predicted_topics(graph, params).collect()}
+
+    loss, grads, shares, topics = found()
+    monkeypatch.setattr(ga, "HUB_NEIGHBOURS", 3)
+    loss_2, grads_2, shares_2, topics_2 = found()
+    assert loss_2 == pytest.approx(loss) and shares_2 == pytest.approx(shares) and topics_2 == topics
+    assert all(np.allclose(grads[k], grads_2[k]) for k in grads)
