@@ -5,7 +5,8 @@ rows). For every tree level one pass over the stored bins and margins sums
 gradients and hessians per (class, node, feature, bin) with NumPy; only these
 small histograms are exchanged. Split finding over them runs on the driver. A
 row's node follows from its bins and the splits so far, so nothing is stored
-between levels. Fitted trees name features and values, not bins: any table
+between levels. 0/1 features of which a row has at most one, such as the flags of a
+category, are stored and summed up as one column. Fitted trees name features and values, not bins: any table
 with the feature columns can be scored in one pass, and the trees can be
 saved as a table of nodes.
 
@@ -71,6 +72,10 @@ class Sampling:
         return (x >> np.uint64(11)) * 2.0**-53 < self.rows
 
 
+#: Tasks per core in which a level's sums are taken.
+PASS_TASKS = 4
+
+
 @dataclass
 class BoostParams:
     rounds: int = 3
@@ -227,7 +232,7 @@ def best_split(g: np.ndarray, h: np.ndarray, p: BoostParams, eps: float | None =
     return divmod(best, g.shape[1]) if gain.flat[best] > 0 else None
 
 
-def _place(tree: dict, values: Mapping | np.ndarray, rows: int) -> np.ndarray:
+def _place(tree: dict, values: Mapping | _FeatureBins, rows: int) -> np.ndarray:
     """The node of each row under the splits so far; ``values`` gives a column per feature."""
     node = np.zeros(rows, np.int64)
     for n in sorted(tree):
@@ -237,7 +242,7 @@ def _place(tree: dict, values: Mapping | np.ndarray, rows: int) -> np.ndarray:
     return node
 
 
-def _leaf_values(tree: dict, values: Mapping | np.ndarray, rows: int) -> np.ndarray:
+def _leaf_values(tree: dict, values: Mapping | _FeatureBins, rows: int) -> np.ndarray:
     leaves = np.zeros(max(tree) + 1)
     for n, kind in tree.items():
         if kind[0] == "leaf":
@@ -245,16 +250,50 @@ def _leaf_values(tree: dict, values: Mapping | np.ndarray, rows: int) -> np.ndar
     return leaves[_place(tree, values, rows)]
 
 
+@dataclass(frozen=True)
+class _Places:
+    """Where features are stored: each has a column of bins, or as a flag a level of a column that it shares."""
+
+    at: list[tuple[int, int | None]]
+    columns: int
+
+    def bins(self, stored: np.ndarray) -> _FeatureBins:
+        return _FeatureBins(self, stored)
+
+    def spread(self, sums: np.ndarray) -> np.ndarray:
+        """Sums by node, feature and bin from those by node, column and bin. A flag is 0 in bin 1 and 1 in bin 2."""
+        out = np.zeros((len(sums), len(self.at), sums.shape[2]))
+        for i, (column, level) in enumerate(self.at):
+            if level is None:
+                out[:, i] = sums[:, column]
+            else:
+                out[:, i, 1] = np.delete(sums[:, column], level, axis=1).sum(axis=1)
+                out[:, i, 2] = sums[:, column, level]
+        return out
+
+
+@dataclass(frozen=True)
+class _FeatureBins:
+    """The bins of each feature over some rows."""
+
+    places: _Places
+    stored: np.ndarray
+
+    def __getitem__(self, feature: int) -> np.ndarray:
+        column, level = self.places.at[feature]
+        return self.stored[column] if level is None else 1 + (self.stored[column] == level)
+
+
 def _stack(batch: pa.RecordBatch, prefix: str, n: int, missing: float | None = None) -> np.ndarray:
     columns = [batch.column(f"{prefix}{i}") for i in range(n)]
     return np.stack([(c if missing is None else pc.fill_null(c, missing)).to_numpy() for c in columns])
 
 
-def _add_trees(table: DataFrame, n_features: int, trees: list[dict]) -> DataFrame:
+def _add_trees(table: DataFrame, places: _Places, trees: list[dict]) -> DataFrame:
     """The table with each row's margins moved by the leaves it falls into."""
     def run(batches):
         for batch in batches:
-            bins = _stack(batch, "__b", n_features)
+            bins = places.bins(_stack(batch, "__b", places.columns))
             for k, tree in enumerate(trees):
                 moved = batch.column(f"__m{k}").to_numpy() + _leaf_values(tree, bins, batch.num_rows)
                 batch = batch.set_column(batch.schema.get_field_index(f"__m{k}"), f"__m{k}", pa.array(moved))
@@ -263,14 +302,15 @@ def _add_trees(table: DataFrame, n_features: int, trees: list[dict]) -> DataFram
     return table.mapInArrow(run, table.schema)
 
 
-def _level_histograms(table: DataFrame, n_features: int, trees: list[dict], open_nodes: list[tuple[int, int]], n_bins: int, loss: Loss, sampling: Sequence[Sampling], round_no: int) -> dict:
+def _level_histograms(table: DataFrame, places: _Places, trees: list[dict], open_nodes: list[tuple[int, int]], n_bins: int, loss: Loss, sampling: Sequence[Sampling], round_no: int) -> dict:
     """Gradient and hessian sums per feature and bin, and the rows: {(class, open node): (g, h, n)}.
 
     Rows without a label and rows that the tree didn't draw are left out. Each partition adds its Arrow batches into dense histograms, sized by open
-    nodes, features and bins, never by rows; a tree reduce adds these. Nodes
+    nodes, columns and bins, never by rows; a tree reduce adds these. Nodes
     that no row reaches are left out.
     """
-    shape = (len(open_nodes), n_features, n_bins)
+    shape = (len(open_nodes), places.columns, n_bins)
+    width = places.columns * n_bins
     slots: dict[int, dict[int, int]] = {}
     for i, (k, node) in enumerate(open_nodes):
         slots.setdefault(k, {})[node] = i
@@ -281,7 +321,8 @@ def _level_histograms(table: DataFrame, n_features: int, trees: list[dict], open
         for batch in batches:
             if not batch.num_rows:
                 continue
-            bins = _stack(batch, "__b", n_features)
+            stored = _stack(batch, "__b", places.columns)
+            bins, cell = places.bins(stored), stored + np.arange(0, width, n_bins)[:, None]
             g, h = loss.gradients(_stack(batch, "__m", len(trees)).T, _stack(batch, "__y", labels, np.nan).T)
             for k, nodes in slots.items():
                 number = np.full(2 * max(nodes) + 3, -1)
@@ -290,17 +331,17 @@ def _level_histograms(table: DataFrame, n_features: int, trees: list[dict], open
                 if sampling[k].rows < 1:
                     at[~sampling[k].drawn(batch.column("__key").to_numpy(), (round_no, k))] = -1
                 rows = np.flatnonzero(at >= 0)
-                slot, size = list(nodes.values()), len(nodes) * n_features * n_bins
+                slot = list(nodes.values())
                 count[slot] += np.bincount(at[rows], minlength=len(nodes))
-                cells = ((at[rows] * n_features + np.arange(n_features)[:, None]) * n_bins + bins[:, rows]).ravel()
+                cells = (at[rows] * width + cell[:, rows]).ravel()
                 for hist, part in ((g_hist, g), (h_hist, h)):
-                    hist[slot] += np.bincount(cells, np.tile(part[rows, k], n_features), size).reshape(len(nodes), n_features, n_bins)
+                    hist[slot] += np.bincount(cells, np.tile(part[rows, k], places.columns), len(nodes) * width).reshape(-1, *shape[1:])
         yield pa.RecordBatch.from_pydict({"sums": [g_hist.tobytes() + h_hist.tobytes() + count.tobytes()]})
 
     parts = table.mapInArrow(partial, "sums binary").rdd.map(lambda r: np.frombuffer(bytes(r["sums"])))
     total = parts.treeReduce(np.add, depth=2)
     size = math.prod(shape)
-    g_all, h_all, n_all = total[:size].reshape(shape), total[size : 2 * size].reshape(shape), total[2 * size :]
+    g_all, h_all, n_all = places.spread(total[:size].reshape(shape)), places.spread(total[size : 2 * size].reshape(shape)), total[2 * size :]
     return {key: (g_all[i], h_all[i], int(n_all[i])) for i, key in enumerate(open_nodes) if n_all[i] > 0}
 
 
@@ -316,6 +357,7 @@ def fit_boosted_trees(
     key: str | None = None,
     sampling: Sampling | Sequence[Sampling] = Sampling(),
     barred: Mapping[int, Sequence[str]] | None = None,
+    flags: Sequence[Sequence[str]] = (),
 ) -> BoostedTrees:
     """Fit boosted trees; ``label`` is 0/1 for one class, or 0..K-1 with ``params.num_class = K``.
 
@@ -323,19 +365,23 @@ def fit_boosted_trees(
     leaves out the rows where its own label is null, has its own ``base`` margin and may have its own
     ``sampling``, and ``barred`` names features that a model may not use. Rows are sampled by their ``key``.
 
-    ``known_cuts`` gives the cut points of features that need no sketch, such
-    as 0/1 flags. After each round ``keep_going`` sees the trees so far and
+    ``known_cuts`` gives the cut points of features that need no sketch. ``flags`` lists groups of
+    features that are 0 or 1, of which a row has at most one, as a category's one-hot columns are:
+    a group costs no more than one other feature. After each round ``keep_going`` sees the trees so far and
     may end the fit. The table of bins and margins is written to the
     checkpoint folder once a round, which cuts the lineage.
     """
     # Fine base bins from one global sketch; with sketch_eps each node then proposes about 1 / eps
     # candidates from its own hessian-weighted quantiles (the local proposal), while max_bin fixes the bins.
-    known = known_cuts or {}
+    known = {**(known_cuts or {}), **{c: [0.0] for group in flags for c in group}}
     sketched = [c for c in features if c not in known]
     found = approx_split_points(df, sketched, 1.0 / (params.max_bin or params.base_bins)) if sketched else {}
     cuts = [sorted(set(known[c] if c in known else found[c])) for c in features]
     local_eps = params.sketch_eps if params.max_bin is None else None
-    n_bins = 2 + max((len(v) for v in cuts), default=0)
+    level = {c: (g, i) for g, group in enumerate(flags) for i, c in enumerate(group, start=1)}
+    single = [i for i, c in enumerate(features) if c not in level]
+    places = _Places([(len(single) + level[c][0], level[c][1]) if c in level else (single.index(i), None) for i, c in enumerate(features)], len(single) + len(flags))
+    n_bins = max([2 + max((len(v) for v in cuts), default=0), *[1 + len(group) for group in flags]])
     labels = [label] if isinstance(label, str) else list(label)
     K = params.num_class if isinstance(label, str) else len(labels)
     loss = loss or (default_loss(K) if isinstance(label, str) else LOGISTIC)
@@ -347,20 +393,22 @@ def fit_boosted_trees(
     usable = [np.array([c not in (barred or {}).get(k, ()) for c in features]) for k in range(K)]
     model = BoostedTrees(bases[0] if base is None else bases, K, loss=loss)
     checkpoint_root(df.sparkSession)
-    # Bin 0 holds nulls; the others follow in value order.
-    bins = [F.coalesce(bin_by_cuts(F.col(c).cast("double"), v) + 1, F.lit(0)).cast("smallint").alias(f"__b{i}") for i, (c, v) in enumerate(zip(features, cuts))]
+    # Bin 0 holds nulls; the others follow in value order. In a group's column it holds rows without a flag.
+    bins = [F.coalesce(bin_by_cuts(F.col(features[i]).cast("double"), cuts[i]) + 1, F.lit(0)) for i in single]
+    bins += [F.coalesce(*[F.when(F.col(c) > 0, i) for i, c in enumerate(group, start=1)], F.lit(0)) for group in flags]
     table = df.select(
-        *[F.col(c).cast("double").alias(f"__y{i}") for i, c in enumerate(labels)], *bins, *[F.lit(b).alias(f"__m{k}") for k, b in enumerate(bases)],
+        *[F.col(c).cast("double").alias(f"__y{i}") for i, c in enumerate(labels)], *[b.cast("smallint").alias(f"__b{i}") for i, b in enumerate(bins)], *[F.lit(b).alias(f"__m{k}") for k, b in enumerate(bases)],
         *([F.xxhash64(key).alias("__key")] if any(s.rows < 1 for s in samplings) else []),
     )
-    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    # Every level passes over the table, so a few tasks per core do, each with more rows.
+    table = table.coalesce(PASS_TASKS * df.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
     for r in range(params.rounds):
         trees: list[dict] = [{} for _ in range(K)]
         for depth in range(params.max_depth + 1):
             open_nodes = [(k, n) for k in range(K) for n in _open_nodes(trees[k], depth)]
             if not open_nodes:
                 break
-            hists = _level_histograms(table, len(cuts), trees, open_nodes, n_bins, loss, samplings, r)
+            hists = _level_histograms(table, places, trees, open_nodes, n_bins, loss, samplings, r)
             if not depth:
                 model.rows.append([hists[k, 0][2] if (k, 0) in hists else 0 for k in range(K)])
             columns = [usable[k] & samplings[k].columns(len(features), (r, k), depth) for k in range(K)]
@@ -378,7 +426,7 @@ def fit_boosted_trees(
         if keep_going is not None and not keep_going(model):
             break
         if r + 1 < params.rounds:
-            moved = _add_trees(table, len(cuts), trees).checkpoint()
+            moved = _add_trees(table, places, trees).checkpoint()
             table.unpersist()
             table = moved
     table.unpersist()

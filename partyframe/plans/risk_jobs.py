@@ -43,6 +43,8 @@ class RiskFeatures:
     clients: DataFrame
     flags: dict[str, Column]
     scaler: fe.Scaler
+    #: The flags of each category.
+    groups: list[list[str]]
     numeric: list[str] = field(default_factory=lambda: [*NUMERIC_FEATURES, *ORDINAL])
 
     @property
@@ -60,8 +62,7 @@ class RiskFeatures:
         return fit_l2_logistic(self.scaled().filter("split = 'train'"), self.names, "y", l2=L2_PENALTY / BATCH_ROWS)
 
     def fit_trees(self) -> BoostedTrees:
-        cuts = {c: [0.0] for c in self.flags}
-        return fit_boosted_trees(self.raw().filter("split = 'train'"), self.names, "y", XGB_PARAMS, known_cuts=cuts)
+        return fit_boosted_trees(self.raw().filter("split = 'train'"), self.names, "y", XGB_PARAMS, flags=self.groups)
 
 
 def risk_features(aligned: DataFrame) -> RiskFeatures:
@@ -69,14 +70,15 @@ def risk_features(aligned: DataFrame) -> RiskFeatures:
     clients = with_split(cleaned_features(aligned)).drop("u").persist(StorageLevel.MEMORY_AND_DISK)
     train = clients.filter("split = 'train'")
     scaler = fe.fit_standard(train, [*NUMERIC_FEATURES, *ORDINAL])
-    flags = {}
+    flags, groups = {}, []
     for c, counts in fe.level_counts(train, ONE_HOT).items():
         levels = [v for v in counts if v is not None]
-        flags.update(fe.one_hot_columns(c, levels))
+        groups.append([*(own := fe.one_hot_columns(c, levels))])
+        flags.update(own)
         for v in levels:  # a flag's mean and deviation follow from its share
             share = counts[v] / sum(counts.values())
             scaler.centre[f"{c}_{v}"], scaler.scale[f"{c}_{v}"] = share, math.sqrt(share * (1 - share))
-    return RiskFeatures(clients, flags, scaler)
+    return RiskFeatures(clients, flags, scaler, groups)
 
 
 def _report_row(spark: SparkSession, m: dict) -> DataFrame:

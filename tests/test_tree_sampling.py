@@ -45,6 +45,17 @@ def test_models_side_by_side_equal_single_ones(rows):
             assert _splits(alone.trees[t][0]) == _splits(both.trees[t][k])
 
 
+def test_flags_of_a_category_share_a_column(rows):
+    levels = [f"level_{v}" for v in range(5)]  # ids that end in 5 to 9 have none of them
+    flagged = rows.withColumns({c: (F.col("id") % 10 == v).cast("int") for v, c in enumerate(levels)})
+    flagged = flagged.withColumn("y", (F.col("x0") + 0.4 * F.col("level_1") + 0.3 * F.col("level_3") > 0.8).cast("int"))
+    names, cuts = ["x0", *levels, "x1"], {c: [k / 10 for k in range(1, 10)] for c in ("x0", "x1")}
+    apart = fit_boosted_trees(flagged, names, "y", PARAMS, known_cuts={**cuts, **{c: [0.0] for c in levels}})
+    shared = fit_boosted_trees(flagged, names, "y", PARAMS, known_cuts=cuts, flags=[levels])
+    assert [_splits(classes[0]) for classes in shared.trees] == [_splits(classes[0]) for classes in apart.trees]
+    assert {"level_1", "level_3"} <= {kind[1] for classes in shared.trees for kind in classes[0].values()}
+
+
 def test_squared_error_leaves_hold_shrunken_mean_residuals(rows):
     params = BoostParams(rounds=1, max_depth=1, reg_lambda=0.0, eta=0.5, max_bin=10)
     data = rows.toPandas()
