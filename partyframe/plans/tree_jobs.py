@@ -38,7 +38,7 @@ def boost_sampling_search(spark: SparkSession, base_dir: str) -> DataFrame:
     models = [(c, f) for c in CANDIDATES for f in range(1, FOLDS + 1)]
     labels = {f"without_{f}": F.when(F.col("fold") != f, F.col("y")) for f in range(1, FOLDS + 1)}
     trees = fit_boosted_trees(
-        train.withColumns(labels), rf.names, [f"without_{f}" for _, f in models], XGB_PARAMS, known_cuts={c: [0.0] for c in rf.flags}, key="uid", sampling=[c for c, _ in models]
+        train.withColumns(labels), rf.names, [f"without_{f}" for _, f in models], XGB_PARAMS, flags=rf.groups, key="uid", sampling=[c for c, _ in models]
     )
     scores = trees.scored(train, ["fold", "y"], out="scores").select("fold", "y", F.posexplode("scores").alias("model", "score"))
     held_out = scores.filter(F.col("fold") == F.col("model") % FOLDS + 1)
