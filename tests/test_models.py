@@ -1,5 +1,7 @@
 """Model pieces: gradients against finite differences, training loops against plain NumPy, fits that learn."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -83,6 +85,17 @@ def test_conv_gradients():
         assert np.allclose(grads[k], _numeric_grad(loss, params, k), atol=1e-5)
 
 
+def test_a_step_of_the_image_classifier_holds_few_numbers_for_each_pixel():
+    images = np.random.default_rng(3).uniform(size=(64, 28, 28))
+    params = nets.init_conv(np.random.default_rng(3), 3, 3, 192, 10)
+    tracemalloc.start()
+    probs, cache = nets.conv_forward(params, images, 3, 3)
+    nets.conv_backward(params, cache, probs, 3)
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert held < 16 * images.nbytes
+
+
 def test_one_shard_is_plain_sequential_training(spark):
     # Defined here so that Spark ships it by value to the Python workers.
     def _sequential_epoch(params, rows, epoch):
