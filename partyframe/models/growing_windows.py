@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ class Window:
     fill: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
+    #: Features that some earlier row lacks.
+    gaps: np.ndarray
     weights: np.ndarray = field(init=False)
 
     def __post_init__(self):
@@ -42,6 +45,21 @@ class Window:
         filled = np.where(np.isnan(part), self.fill[self.used], part)
         return np.column_stack([np.ones(len(x)), (filled - self.centre[self.used]) / self.scale[self.used]])
 
+    def shared_columns(self, x: np.ndarray) -> np.ndarray:
+        """A row of ones, one for each feature on this window's scale with 0 where it is missing, and for each of ``gaps`` one that says where."""
+        scaled = (x - self.centre[:, None]) / np.where(self.scale > 0, self.scale, 1.0)[:, None]
+        return np.concatenate([np.ones((1, x.shape[1])), np.nan_to_num(scaled, copy=False), np.isnan(x[self.gaps])])
+
+    def from_shared(self, last: Window) -> np.ndarray:
+        """The matrix that turns ``shared_columns`` of a later window into this one's design."""
+        place, scale = np.arange(1, len(self.weights)), self.scale[self.used]
+        out = np.zeros((1 + len(self.scale) + len(last.gaps), len(self.weights)))
+        out[0] = np.r_[1.0, (last.centre - self.centre)[self.used] / scale]
+        out[1 + self.used, place] = np.where(last.scale > 0, last.scale, 1.0)[self.used] / scale
+        for row, c in enumerate(last.gaps, start=1 + len(self.scale)):
+            out[row, place[self.used == c]] = (self.fill[c] - last.centre[c]) / scale[self.used == c]
+        return out
+
 
 def _add(a: tuple, b: tuple) -> tuple:
     """Count, mean and sum of squared deviations of two groups together."""
@@ -75,7 +93,7 @@ def growing_windows(df: DataFrame, period: str, features: Sequence[str], label:
                     fill[features.index(c)] = min(often, key=lambda v: (-often[v], v))
             moded = np.isin(features, by_mode) & (seen[0] > 0)
             n, mean, squares = _add(seen, (np.where(moded, rows - seen[0], 0.0), fill, np.zeros(len(features))))
-            windows.append(Window(p[period], rows, positives, fill, mean, np.sqrt(squares / np.maximum(n, 1))))
+            windows.append(Window(p[period], rows, positives, fill, mean, np.sqrt(squares / np.maximum(n, 1)), np.flatnonzero(seen[0] < rows)))
         n = np.array([s["n"] for s in p["sums"]], dtype=float)
         seen = _add(seen, (n, np.array([s["mean"] or 0.0 for s in p["sums"]]), np.array([(s["var"] or 0.0) * s["n"] for s in p["sums"]])))
         rows, positives = rows + p["rows"], positives + int(p["positives"])
@@ -83,26 +101,36 @@ def growing_windows(df: DataFrame, period: str, features: Sequence[str], label:
 
 
 def _loss_sums(df: DataFrame, period: str, features: Sequence[str], label: str, windows: list[Window]) -> list[tuple[float, np.ndarray, np.ndarray]]:
-    """Per window the sums of log loss, its gradient and its second derivatives over all earlier rows."""
-    sizes = [len(w.weights) for w in windows]
+    """Per window the sums of log loss, its gradient and its second derivatives over all earlier rows.
+
+    The windows' designs are linear in columns that all of them share. So these are built once for a
+    batch, in order of period, and each window sums over its own first rows.
+    """
+    last, sizes = windows[-1], [len(w.weights) for w in windows]
     ends = np.cumsum([1 + d + d * d for d in sizes])
+    maps = [w.from_shared(last) for w in windows]
 
     def partial(batches):
-        total = np.zeros(ends[-1])
-        for rows in batches:
-            x, y, when = rows[list(features)].to_numpy(dtype=np.float64, na_value=np.nan), rows[label].to_numpy(dtype=np.float64), rows[period].to_numpy()
-            for w, d, end in zip(windows, sizes, ends):
-                earlier = when < w.period
-                z, t = w.design(x[earlier]), y[earlier]
-                margin = z @ w.weights
+        weights = np.stack([m @ w.weights for m, w in zip(maps, windows)])
+        losses, gradients, curvatures = np.zeros(len(maps)), np.zeros(weights.shape), np.zeros((*weights.shape, weights.shape[1]))
+        for batch in batches:
+            when = batch.column(period).to_numpy(zero_copy_only=False)
+            order = np.argsort(when, kind="stable")
+            counts = np.searchsorted(when[order], [w.period for w in windows])
+            order = order[: counts[-1]]
+            x = last.shared_columns(np.stack([batch.column(c).cast(pa.float64()).to_numpy(zero_copy_only=False)[order] for c in features]))
+            y, margins = batch.column(label).to_numpy()[order].astype(np.float64), weights @ x
+            for i, n in enumerate(counts):
+                margin, t, z = margins[i, :n], y[:n], x[:, :n]
                 p = 0.5 * (1.0 + np.tanh(0.5 * margin))
-                total[end - 1 - d - d * d] += np.sum(np.logaddexp(0.0, margin) - t * margin)
-                total[end - d - d * d : end - d * d] += z.T @ (p - t)
-                total[end - d * d : end] += ((z.T * (p * (1.0 - p))) @ z).ravel()
-        yield pd.DataFrame({"sums": [total.tolist()]})
-
-    parts = df.select(period, label, *features).mapInPandas(partial, "sums array<double>")
-    total = parts.rdd.map(lambda r: np.asarray(r["sums"])).treeReduce(lambda a, b: a + b, depth=2)
+                losses[i] += np.sum(np.logaddexp(0.0, margin) - t * margin)
+                gradients[i] += z @ (p - t)
+                curvatures[i] += (z * (p * (1.0 - p))) @ z.T
+        sums = np.concatenate([np.r_[loss, m.T @ g, (m.T @ c @ m).ravel()] for m, loss, g, c in zip(maps, losses, gradients, curvatures)])
+        yield pa.RecordBatch.from_pydict({"sums": [sums.tobytes()]})
+
+    parts = df.select(period, label, *features).mapInArrow(partial, "sums binary")
+    total = parts.rdd.map(lambda r: np.frombuffer(bytes(r["sums"]))).treeReduce(np.add, depth=2)
     return [(total[e - 1 - d - d * d], total[e - d - d * d : e - d * d], total[e - d * d : e].reshape(d, d)) for d, e in zip(sizes, ends)]
 
 

@@ -86,6 +86,14 @@ def test_each_period_is_scored_by_a_model_of_earlier_ones(loans):
     assert all(p == q and abs(a - b) < 2e-4 for (p, a), (q, b) in zip(sorted(got), sorted(expected)))
 
 
+def test_all_periods_read_their_features_from_the_same_columns(loans):
+    windows = growing_windows(loans, "period", ["amount", "grade"], "y", by_mode=["grade"])
+    rows = loans.filter("period < 2").select("amount", "grade").toPandas().to_numpy(dtype=float, na_value=np.nan)
+    shared = windows[-1].shared_columns(rows.T)
+    for w in windows:
+        assert np.allclose(shared.T @ w.from_shared(windows[-1]), w.design(rows), atol=1e-12)
+
+
 def test_later_periods_and_their_categories_change_nothing(loans):
     known = loans.withColumn("late", (F.col("period") == 2).cast("int"))
     both = []
