@@ -1,7 +1,8 @@
 """Second-order gradient-boosted trees on binned features, built level by level with Spark aggregates.
 
 Each feature is cut into a few quantile bins (a sketch over the training
-rows). For every tree level one pass over the stored bins and margins sums
+rows). Bins, labels and margins are stored as NumPy blocks of some thousand rows
+each. For every tree level one pass over the blocks sums
 gradients and hessians per (class, node, feature, bin) with NumPy; only these
 small histograms are exchanged. Split finding over them runs on the driver. A
 row's node follows from its bins and the splits so far, so nothing is stored
@@ -23,17 +24,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from partyframe.operators.features import approx_split_points, bin_by_cuts
+from partyframe.operators.features import approx_split_points
 from partyframe.session import checkpoint_root
 
 
@@ -284,28 +285,52 @@ class _FeatureBins:
         return self.stored[column] if level is None else 1 + (self.stored[column] == level)
 
 
-def _stack(batch: pa.RecordBatch, prefix: str, n: int, missing: float | None = None) -> np.ndarray:
-    columns = [batch.column(f"{prefix}{i}") for i in range(n)]
-    return np.stack([(c if missing is None else pc.fill_null(c, missing)).to_numpy() for c in columns])
+@dataclass(frozen=True)
+class _Block:
+    """Some rows of the training table: bins by stored column, labels and margins by row, and hashed keys if rows are sampled."""
+
+    bins: np.ndarray
+    labels: np.ndarray
+    margins: np.ndarray
+    keys: np.ndarray
+
 
+def _bin_numbers(values: pa.Array, cuts: Sequence[float]) -> np.ndarray:
+    """Bin 0 holds nulls; the others follow in value order, each up to and with its cut."""
+    bins = 1 + np.searchsorted(cuts, values.to_numpy(zero_copy_only=False))
+    return np.where(values.is_null().to_numpy(zero_copy_only=False), 0, bins)
 
-def _add_trees(table: DataFrame, places: _Places, trees: list[dict]) -> DataFrame:
-    """The table with each row's margins moved by the leaves it falls into."""
-    def run(batches):
+
+def _blocks(table: DataFrame, cuts: Sequence[Sequence[float]], groups: int, labels: int, bases: Sequence[float], dtype: np.dtype) -> RDD:
+    """A block for each Arrow batch of a table of labels ``__y``, features ``__x``, groups' levels ``__g`` and perhaps ``__key``."""
+    def pack(batches):
         for batch in batches:
-            bins = places.bins(_stack(batch, "__b", places.columns))
-            for k, tree in enumerate(trees):
-                moved = batch.column(f"__m{k}").to_numpy() + _leaf_values(tree, bins, batch.num_rows)
-                batch = batch.set_column(batch.schema.get_field_index(f"__m{k}"), f"__m{k}", pa.array(moved))
-            yield batch
+            bins = [_bin_numbers(batch.column(f"__x{i}"), c) for i, c in enumerate(cuts)]
+            bins += [batch.column(f"__g{i}").to_numpy() for i in range(groups)]
+            y = np.stack([batch.column(f"__y{i}").to_numpy(zero_copy_only=False) for i in range(labels)], axis=1)
+            keys = batch.column("__key").to_numpy() if "__key" in batch.schema.names else np.empty(0, np.int64)
+            yield pa.RecordBatch.from_pydict({"bins": [np.stack(bins).astype(dtype).tobytes()], "labels": [y.tobytes()], "keys": [keys.tobytes()]})
+
+    def unpack(row):
+        y = np.frombuffer(row["labels"]).reshape(-1, labels)
+        return _Block(np.frombuffer(row["bins"], dtype).reshape(-1, len(y)), y, np.tile(np.array(bases, np.float64), (len(y), 1)), np.frombuffer(row["keys"], np.int64))
 
-    return table.mapInArrow(run, table.schema)
+    return table.mapInArrow(pack, "bins binary, labels binary, keys binary").rdd.map(unpack)
 
 
-def _level_histograms(table: DataFrame, places: _Places, trees: list[dict], open_nodes: list[tuple[int, int]], n_bins: int, loss: Loss, sampling: Sequence[Sampling], round_no: int) -> dict:
+def _add_trees(blocks: RDD, places: _Places, trees: list[dict]) -> RDD:
+    """The blocks with each row's margins moved by the leaves it falls into."""
+    def moved(block: _Block) -> _Block:
+        bins = places.bins(block.bins)
+        return replace(block, margins=block.margins + np.stack([_leaf_values(tree, bins, len(block.labels)) for tree in trees], axis=1))
+
+    return blocks.map(moved)
+
+
+def _level_histograms(blocks: RDD, places: _Places, trees: list[dict], open_nodes: list[tuple[int, int]], n_bins: int, loss: Loss, sampling: Sequence[Sampling], round_no: int) -> dict:
     """Gradient and hessian sums per feature and bin, and the rows: {(class, open node): (g, h, n)}.
 
-    Rows without a label and rows that the tree didn't draw are left out. Each partition adds its Arrow batches into dense histograms, sized by open
+    Rows without a label and rows that the tree didn't draw are left out. Each partition adds its blocks into dense histograms, sized by open
     nodes, columns and bins, never by rows; a tree reduce adds these. Nodes
     that no row reaches are left out.
     """
@@ -314,32 +339,27 @@ def _level_histograms(table: DataFrame, places: _Places, trees: list[dict], open
     slots: dict[int, dict[int, int]] = {}
     for i, (k, node) in enumerate(open_nodes):
         slots.setdefault(k, {})[node] = i
-    labels = sum(c.startswith("__y") for c in table.columns)
 
-    def partial(batches):
+    def partial(part):
         g_hist, h_hist, count = np.zeros(shape), np.zeros(shape), np.zeros(len(open_nodes))
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            stored = _stack(batch, "__b", places.columns)
-            bins, cell = places.bins(stored), stored + np.arange(0, width, n_bins)[:, None]
-            g, h = loss.gradients(_stack(batch, "__m", len(trees)).T, _stack(batch, "__y", labels, np.nan).T)
+        for block in part:
+            bins, cell = places.bins(block.bins), block.bins + np.arange(0, width, n_bins)[:, None]
+            g, h = loss.gradients(block.margins, block.labels)
             for k, nodes in slots.items():
                 number = np.full(2 * max(nodes) + 3, -1)
                 number[list(nodes)] = np.arange(len(nodes))
-                at = np.where(np.isnan(g[:, k]), -1, number[_place(trees[k], bins, batch.num_rows)])
+                at = np.where(np.isnan(g[:, k]), -1, number[_place(trees[k], bins, len(g))])
                 if sampling[k].rows < 1:
-                    at[~sampling[k].drawn(batch.column("__key").to_numpy(), (round_no, k))] = -1
+                    at[~sampling[k].drawn(block.keys, (round_no, k))] = -1
                 rows = np.flatnonzero(at >= 0)
                 slot = list(nodes.values())
                 count[slot] += np.bincount(at[rows], minlength=len(nodes))
                 cells = (at[rows] * width + cell[:, rows]).ravel()
-                for hist, part in ((g_hist, g), (h_hist, h)):
-                    hist[slot] += np.bincount(cells, np.tile(part[rows, k], places.columns), len(nodes) * width).reshape(-1, *shape[1:])
-        yield pa.RecordBatch.from_pydict({"sums": [g_hist.tobytes() + h_hist.tobytes() + count.tobytes()]})
+                for hist, sums in ((g_hist, g), (h_hist, h)):
+                    hist[slot] += np.bincount(cells, np.tile(sums[rows, k], places.columns), len(nodes) * width).reshape(-1, *shape[1:])
+        yield np.concatenate([g_hist.ravel(), h_hist.ravel(), count])
 
-    parts = table.mapInArrow(partial, "sums binary").rdd.map(lambda r: np.frombuffer(bytes(r["sums"])))
-    total = parts.treeReduce(np.add, depth=2)
+    total = blocks.mapPartitions(partial).treeReduce(np.add, depth=2)
     size = math.prod(shape)
     g_all, h_all, n_all = places.spread(total[:size].reshape(shape)), places.spread(total[size : 2 * size].reshape(shape)), total[2 * size :]
     return {key: (g_all[i], h_all[i], int(n_all[i])) for i, key in enumerate(open_nodes) if n_all[i] > 0}
@@ -368,7 +388,7 @@ def fit_boosted_trees(
     ``known_cuts`` gives the cut points of features that need no sketch. ``flags`` lists groups of
     features that are 0 or 1, of which a row has at most one, as a category's one-hot columns are:
     a group costs no more than one other feature. After each round ``keep_going`` sees the trees so far and
-    may end the fit. The table of bins and margins is written to the
+    may end the fit. The blocks of bins and margins are written to the
     checkpoint folder once a round, which cuts the lineage.
     """
     # Fine base bins from one global sketch; with sketch_eps each node then proposes about 1 / eps
@@ -393,22 +413,24 @@ def fit_boosted_trees(
     usable = [np.array([c not in (barred or {}).get(k, ()) for c in features]) for k in range(K)]
     model = BoostedTrees(bases[0] if base is None else bases, K, loss=loss)
     checkpoint_root(df.sparkSession)
-    # Bin 0 holds nulls; the others follow in value order. In a group's column it holds rows without a flag.
-    bins = [F.coalesce(bin_by_cuts(F.col(features[i]).cast("double"), cuts[i]) + 1, F.lit(0)) for i in single]
-    bins += [F.coalesce(*[F.when(F.col(c) > 0, i) for i, c in enumerate(group, start=1)], F.lit(0)) for group in flags]
+    # A group's column holds 0 for rows without a flag.
+    levels = [F.coalesce(*[F.when(F.col(c) > 0, i) for i, c in enumerate(group, start=1)], F.lit(0)) for group in flags]
     table = df.select(
-        *[F.col(c).cast("double").alias(f"__y{i}") for i, c in enumerate(labels)], *[b.cast("smallint").alias(f"__b{i}") for i, b in enumerate(bins)], *[F.lit(b).alias(f"__m{k}") for k, b in enumerate(bases)],
+        *[F.col(c).cast("double").alias(f"__y{i}") for i, c in enumerate(labels)],
+        *[F.col(features[f]).cast("double").alias(f"__x{i}") for i, f in enumerate(single)],
+        *[c.alias(f"__g{i}") for i, c in enumerate(levels)],
         *([F.xxhash64(key).alias("__key")] if any(s.rows < 1 for s in samplings) else []),
     )
     # Every level passes over the table, so a few tasks per core do, each with more rows.
-    table = table.coalesce(PASS_TASKS * df.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    table = table.coalesce(PASS_TASKS * df.sparkSession.sparkContext.defaultParallelism)
+    blocks = _blocks(table, [cuts[i] for i in single], len(flags), len(labels), bases, np.min_scalar_type(n_bins)).persist(StorageLevel.MEMORY_AND_DISK)
     for r in range(params.rounds):
         trees: list[dict] = [{} for _ in range(K)]
         for depth in range(params.max_depth + 1):
             open_nodes = [(k, n) for k in range(K) for n in _open_nodes(trees[k], depth)]
             if not open_nodes:
                 break
-            hists = _level_histograms(table, places, trees, open_nodes, n_bins, loss, samplings, r)
+            hists = _level_histograms(blocks, places, trees, open_nodes, n_bins, loss, samplings, r)
             if not depth:
                 model.rows.append([hists[k, 0][2] if (k, 0) in hists else 0 for k in range(K)])
             columns = [usable[k] & samplings[k].columns(len(features), (r, k), depth) for k in range(K)]
@@ -426,10 +448,12 @@ def fit_boosted_trees(
         if keep_going is not None and not keep_going(model):
             break
         if r + 1 < params.rounds:
-            moved = _add_trees(table, places, trees).checkpoint()
-            table.unpersist()
-            table = moved
-    table.unpersist()
+            moved = _add_trees(blocks, places, trees).persist(StorageLevel.MEMORY_AND_DISK)
+            moved.checkpoint()
+            moved.count()  # stores them while those they come from are still there
+            blocks.unpersist()
+            blocks = moved
+    blocks.unpersist()
     return model
 
 

@@ -43,7 +43,7 @@ def boost_sampling_search(spark: SparkSession, base_dir: str) -> DataFrame:
     scores = trees.scored(train, ["fold", "y"], out="scores").select("fold", "y", F.posexplode("scores").alias("model", "score"))
     held_out = scores.filter(F.col("fold") == F.col("model") % FOLDS + 1)
     found = {r["model"]: r for r in ranking_by_group(held_out, "model", "score", "y", [], [0]).collect()}
-    rf.clients.unpersist()
+    rf.stored.unpersist()
 
     aucs = [found[i]["auc"] if i in found else None for i in range(len(models))]
     means = [sum(a or 0.0 for a in aucs[i : i + FOLDS]) for i in range(0, len(models), FOLDS)]
