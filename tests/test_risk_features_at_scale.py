@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from partyframe.models.boosting import _bin_numbers
+from partyframe.models.mllib_logistic import fit_l2_logistic
 from partyframe.operators.features import SKETCHES, approx_split_points, bin_by_cuts
-from partyframe.plans.risk_jobs import risk_features
+from partyframe.plans.risk_jobs import BATCH_ROWS, L2_PENALTY, risk_features
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +58,16 @@ def test_bins_of_a_block_follow_the_cuts(spark):
     rows = spark.createDataFrame(list(enumerate(values)), "i int, x double")
     want = [r[0] for r in rows.orderBy("i").select(F.coalesce(bin_by_cuts("x", cuts) + 1, F.lit(0))).collect()]
     assert _bin_numbers(pa.array(values, pa.float64()), cuts).tolist() == want == [0, 1, 1, 2, 3, 3, 4, 4]
+
+
+def test_sparse_categories_give_the_weights_of_standardised_flags(aligned):
+    features = risk_features(aligned)
+    train = features.scaled().filter("split = 'train'")
+    dense = fit_l2_logistic(train, features.names, "y", l2=L2_PENALTY / BATCH_ROWS)
+    sparse = features.fit_logistic()
+    assert list(sparse.weights) == features.names and "job_clerk" in sparse.weights
+    assert [sparse.intercept, *sparse.weights.values()] == pytest.approx([dense.intercept, *dense.weights.values()], abs=1e-4)
+    looked_up = features.clients.select("uid", features.logistic_score(sparse).alias("score"))
+    summed = features.scaled().select("uid", sparse.score().alias("want"))
+    assert looked_up.join(summed, "uid").agg(F.count("uid"), F.max(F.abs(F.col("score") - F.col("want")))).first() == (2000, pytest.approx(0, abs=1e-12))
+    features.stored.unpersist()
