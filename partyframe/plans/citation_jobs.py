graph_tables: join citations once per end and in one direction

Symptom: graph_tables shuffled the citations five times: to drop repeats, to check both ends, and again to label both ends.
Evidence: over 0.03 GB of input it wrote 312 MB and read 315 MB of shuffle, in 4 sort-merge joins and 9 exchanges, on pairs already doubled by their reverses.
Fix: clean_edges can bring the labels with the joins that check the ends, and adds reversed pairs after them; labelled_edges uses labels that the edges have. Jobs that need no labels keep their plan.
Effect: at 1 GB of input CPU 625 -> 334 s, shuffle 3.37 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.26 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 549 -> 277 MB; at 6 GB of input CPU 2409 -> 1251 s, shuffle 21.50 -> 6.76 GB, spill 0.22 -> 0.05 GB, read 3.13 -> 1.57 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 640 -> 573 MB; with hot keys, at 1 GB of input CPU 525 -> 282 s, shuffle 2.63 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.24 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 510 -> 273 MB.

@@ -29,7 +29,7 @@ ARRAY_SEARCH_SQL = """SELECT node_id, CAST(coalesce(list_position(word_ids, 17),
 def graph_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Symmetric, distinct edges between known papers without self-loops, with both ends' labels."""
     nodes = read_table(spark, base_dir, "paper_nodes")
-    edges = clean_edges(nodes, read_table(spark, base_dir, "paper_citations"))
+    edges = clean_edges(nodes, read_table(spark, base_dir, "paper_citations"), label="label")
     return labelled_edges(nodes, edges)
 
 
