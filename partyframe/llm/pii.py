op2_personal_data: split texts only around matches

Symptom: the search for personal data took 301 seconds of task time per GB, 295 of them JVM CPU.
Evidence: every text was searched twice per kind, once for the matches and once to split the text around them, and cut into chunks for the context words, though most texts hold nothing to place.
Fix: a text is split only if a kind has a match in it, and cut into chunks only if any match passes its check.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 403 -> 257 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3073 -> 923 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 75 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 284 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -73,6 +73,7 @@ LEAST_SCORE = 0.5
 CONTEXT_CHARS = 40
 CHUNK_CHARS = 512
 _BLOCK = 128
+_PLACES = "array<struct<start:int,end:int,value:string>>"
 _FOUND = "array<struct<kind:string,start:int,end:int,value:string,score:double>>"
 
 
@@ -107,24 +108,36 @@ def _chunks(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK_CHARS}}}"), F.lit(0))
 
 
-def _spans(text: Column, chunks: Column, kind: Kind) -> Column:
-    """Leftmost matches with their places: what lies between matches tells how far along each is."""
-    pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("value"))
-    matches = F.filter(pairs, lambda p: p["value"].isNotNull())
+def _places(text: Column, kind: Kind) -> Column:
+    """Leftmost matches that pass the check, with their places: what lies between matches tells how far along each is.
 
-    def placed(found: Column) -> Column:
+    Only texts with a match are split around it, as most have none and a split takes as long as the search.
+    """
+
+    def placed(values: Column) -> Column:
+        pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), values.alias("value"))
+        return _bound(F.filter(pairs, lambda p: p["value"].isNotNull()), with_ends)
+
+    def with_ends(found: Column) -> Column:
         ends = _running(F.transform(found, lambda p: F.length(p["gap"]) + F.length(p["value"])), lambda a, b: a + b)
         return F.zip_with(found, ends, lambda p, end: F.struct((end - F.length(p["value"])).alias("start"), end.alias("end"), p["value"].alias("value")))
 
+    none = F.array().cast(_PLACES)
+    values = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    places = _bound(values, lambda v: F.when(F.size(v) > 0, F.filter(placed(v), lambda s: kind.check(s["value"])).cast(_PLACES)).otherwise(none))
+    return F.when(text.contains(kind.sign), places).otherwise(none) if kind.sign else places
+
+
+def _scored(places: Column, chunks: Column, kind: Kind) -> Column:
+    """The places of one kind whose score is high enough, given the words around them."""
+
     def scored(span: Column) -> Column:
         around = F.concat(_cut(chunks, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"]), F.lit("\n"), _cut(chunks, span["end"], span["end"] + CONTEXT_CHARS))
         near = F.lower(around).rlike(rf"\b({kind.context})")
         score = F.when(near, F.least(F.lit(1.0), F.lit(kind.score + 0.4))).otherwise(F.lit(kind.score))
         return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"), span["value"].alias("value"), score.alias("score"))
 
-    spans = _bound(matches, placed)
-    kept = F.filter(F.transform(F.filter(spans, lambda s: kind.check(s["value"])), scored), lambda s: s["score"] >= LEAST_SCORE)
-    return F.when(text.contains(kind.sign), kept.cast(_FOUND)).otherwise(F.array().cast(_FOUND)) if kind.sign else kept.cast(_FOUND)
+    return F.filter(F.transform(places, scored), lambda s: s["score"] >= LEAST_SCORE).cast(_FOUND)
 
 
 def find_personal_data(text: Column) -> Column:
@@ -133,7 +146,12 @@ def find_personal_data(text: Column) -> Column:
     Spans of one kind never overlap; those of different kinds can.
     """
     whole = F.coalesce(text, F.lit(""))
-    return _bound(_chunks(whole), lambda chunks: F.concat(*[_spans(whole, chunks, kind) for kind in KINDS]))
+
+    def scored(places: Column) -> Column:
+        return _bound(_chunks(whole), lambda chunks: F.concat(*[_scored(F.get(places, F.lit(i)), chunks, kind) for i, kind in enumerate(KINDS)]))
+
+    by_kind = F.array(*[_places(whole, kind) for kind in KINDS])
+    return _bound(by_kind, lambda places: F.when(F.exists(places, lambda p: F.size(p) > 0), scored(places)).otherwise(F.array().cast(_FOUND)))
 
 
 def redact(text: Column, spans: Column) -> Column:

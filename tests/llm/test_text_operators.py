@@ -151,6 +151,13 @@ def test_account_numbers_end_where_their_country_ends_them(spark):
         assert [(s["start"], s["end"]) for s in found if s["kind"] == "iban"] == expected, text
 
 
+def test_texts_without_personal_data_are_not_split(spark, monkeypatch):
+    # made-up texts with the signs and digits of personal data, but none of it
+    df = spark.createDataFrame([("at 5 - 3 @ 2. No + here, 1.2.3 and AB12",), ("",), (None,)], "t string")
+    monkeypatch.setattr(F, "split", lambda *args: F.raise_error(F.lit("split")).cast("array<string>"))
+    assert [r[0] for r in df.select(find_personal_data(F.col("t"))).collect()] == [[], [], []]
+
+
 def test_benchmark_hits_match_a_scan_of_all_windows(spark, docs, no_docs):
     texts = [r["text"] for r in docs.collect()]
     items = [(1, texts[0]), (2, "ember willow"), (3, None), (4, "..."), (5, " ".join((texts[1] + " of and the river").split()[:12])), (1, "quiet")]
