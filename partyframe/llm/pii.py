op2_personal_data: look for a digit before looking behind it

Symptom: the search for personal data still took 157 seconds of task time per GB.
Evidence: the patterns for addresses, cards and social security numbers looked back at every character of a text, digit or not; searching 0.1 GB for cards took 2.4 s that way and takes 0.8 s from the digit on.
Fix: these three patterns match a digit first and then check what stands before it. They find the same places.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 403 -> 257 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3073 -> 923 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 75 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 284 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -61,13 +61,14 @@ class Kind:
 
 
 #: A pattern starts only where a run of its characters does, and never steps back, so long runs take linear time.
+#: Those for numbers look for a digit first and then at what stands before it, which is faster than looking back everywhere.
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda v: F.lit(True), 0.9, "mail|contact|write", "@"),
-    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _octets, 0.6, "ip|address|server|host", "."),
-    Kind("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])", lambda v: F.call_function("luhn_check", _digits(v)), 0.8, "card|visa|credit|pay"),
+    Kind("ip", r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", _octets, 0.6, "ip|address|server|host", "."),
+    Kind("card", r"[0-9](?<![0-9][0-9])(?<![0-9][ -][0-9])(?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])", lambda v: F.call_function("luhn_check", _digits(v)), 0.8, "card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(9, 15), 0.6, "phone|call|tel|mobile", "+"),
     Kind("iban", _iban_pattern(), _mod_97, 0.8, "iban|account|bank"),
-    Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: ~v.rlike("^(000|666|9)|-00-|-0000$"), 0.3, "ssn|social security|tax id", "-"),
+    Kind("ssn", r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: ~v.rlike("^(000|666|9)|-00-|-0000$"), 0.3, "ssn|social security|tax id", "-"),
 )
 LEAST_SCORE = 0.5
 CONTEXT_CHARS = 40

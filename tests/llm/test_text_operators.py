@@ -15,7 +15,7 @@ from partyframe.llm.chunking import chunk_sets, edited, fingerprint_with_edits,
 from partyframe.llm.decontamination import benchmark_hits
 from partyframe.llm.language import fit_languages, predict_languages
 from partyframe.llm.packing import best_fit, cut_pieces, evolve, pack
-from partyframe.llm.pii import find_personal_data, redact
+from partyframe.llm.pii import KINDS, find_personal_data, redact
 from partyframe.llm.quality import fit_quality, score_quality
 from partyframe.llm.simhash import fingerprint, near_duplicate_components, plan_masks
 from partyframe.llm.token_files import read_token_files, write_token_files
@@ -151,6 +151,16 @@ def test_account_numbers_end_where_their_country_ends_them(spark):
         assert [(s["start"], s["end"]) for s in found if s["kind"] == "iban"] == expected, text
 
 
+def test_number_patterns_look_for_a_digit_first(spark):
+    assert all(k.pattern.startswith("[0-9]") for k in KINDS if k.name in ("ip", "card", "ssn"))
+    # made-up numbers
+    rng = random.Random(2)
+    texts = ["ssn " + "".join(rng.choice(["123-12-1234", "12", "1", "-", " ", "a"]) for _ in range(4)) for _ in range(1000)]
+    for text, found in spark.createDataFrame([(t,) for t in texts], "t string").select("t", find_personal_data(F.col("t"))).collect():
+        expected = [m.span() for m in re.finditer(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", text)]
+        assert [(s["start"], s["end"]) for s in found if s["kind"] == "ssn"] == expected, text
+
+
 def test_texts_without_personal_data_are_not_split(spark, monkeypatch):
     # made-up texts with the signs and digits of personal data, but none of it
     df = spark.createDataFrame([("at 5 - 3 @ 2. No + here, 1.2.3 and AB12",), ("",), (None,)], "t string")
